@@ -1,0 +1,34 @@
+"""Every query with a DuckDB statement must return the same rows as it."""
+
+from __future__ import annotations
+
+import importlib
+import pkgutil
+
+import pytest
+
+import platewise.jobs
+from platewise.plans import reference_sql, reference_sql_names
+from tests.compare import assert_same_rows, duckdb_result
+
+
+def find_job(name: str):
+    for info in pkgutil.iter_modules(platewise.jobs.__path__):
+        module = importlib.import_module(f"platewise.jobs.{info.name}")
+        job = getattr(module, name, None)
+        if callable(job):
+            return job
+    raise LookupError(name)
+
+
+NAMES = reference_sql_names()
+
+
+@pytest.mark.parametrize("name", NAMES)
+@pytest.mark.parametrize("folder", ["sf0.01", "odd"])
+def test_matches_reference_sql(spark, name, folder):
+    from tests.conftest import data_root
+    root = f"{data_root()}/{folder}"
+    sql = reference_sql(name)
+    result = find_job(name)(spark, root)
+    assert_same_rows(result, duckdb_result(root, sql))
