@@ -16,12 +16,13 @@ NOT_CANCELLED_MARKERS = ("", "null", "NaN")
 # Spellings of "not picked up" in the courier app, besides SQL NULL.
 NOT_PICKED_UP_MARKERS = ("null",)
 
-# A decimal distance, optionally followed by blanks and the unit "km".
-DISTANCE_PATTERN = r"^([0-9]+(?:\.[0-9]+)?) *(?:km)?$"
+# A decimal distance, optionally followed by blanks and the unit "km"
+# (\z anchors at the very end; Java's $ would also accept a final newline).
+DISTANCE_PATTERN = r"^([0-9]+(?:\.[0-9]+)?) *(?:km)?\z"
 # A whole number of minutes, optionally followed by blanks and a known unit.
-DURATION_PATTERN = r"^([0-9]+) *(?:mins|minutes|minute)?$"
+DURATION_PATTERN = r"^([0-9]+) *(?:mins|minutes|minute)?\z"
 # The courier app's pickup timestamp layout.
-PICKUP_PATTERN = r"^[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2}$"
+PICKUP_PATTERN = r"^[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2}\z"
 
 # Distances are kept as exact decimals for sums and averages.
 DISTANCE_DECIMAL = "decimal(20,6)"

@@ -37,3 +37,33 @@ def names_in_list(list_col: Column, lookup: Column) -> Column:
     """
     names = F.transform(list_pieces(list_col), lambda p: F.try_element_at(lookup, p))
     return F.filter(names, lambda x: x.isNotNull())
+
+
+def with_list_names(df: DataFrame, key: str, lists: dict[str, str], lookup: DataFrame,
+                    max_lookup_rows: int = 100_000) -> DataFrame:
+    """Add, for each ``list column -> output column``, the array of names of
+    the list's pieces that match ``lookup`` (columns ``id_text``, ``name``),
+    in list order, repeats kept.
+
+    A lookup table of checked, bounded size becomes one map evaluated once
+    and applied per row, with no shuffle.  A larger lookup table is joined
+    instead: pieces are exploded with their positions, joined, and folded
+    back per ``key`` (which must be unique) in position order.
+    """
+    if lookup.limit(max_lookup_rows + 1).count() <= max_lookup_rows:
+        mapping = lookup.select(
+            F.map_from_entries(F.collect_list(F.struct("id_text", "name")))).scalar()
+        out = df.withColumn("_lookup", mapping)
+        for src, dst in lists.items():
+            out = out.withColumn(dst, names_in_list(F.col(src), F.col("_lookup")))
+        return out.drop("_lookup")
+    out = df
+    for src, dst in lists.items():
+        pieces = explode_list(df, [key], src, "id_text", position="_pos")
+        folded = (pieces.join(lookup, "id_text").groupBy(key)
+                  .agg(F.sort_array(F.collect_list(F.struct("_pos", "name"))).alias("_named")))
+        out = (out.join(folded, key, "left")
+               .withColumn(dst, F.coalesce(F.transform("_named", lambda s: s["name"]),
+                                           F.array().cast("array<string>")))
+               .drop("_named"))
+    return out
