@@ -8,13 +8,15 @@ import pkgutil
 import pytest
 
 import platewise.jobs
+import platewise.streaming.jobs
 from platewise.plans import reference_sql, reference_sql_names
 from tests.compare import assert_same_rows, duckdb_result
 
 
 def find_job(name: str):
-    for info in pkgutil.iter_modules(platewise.jobs.__path__):
-        module = importlib.import_module(f"platewise.jobs.{info.name}")
+    modules = [importlib.import_module(f"platewise.jobs.{info.name}")
+               for info in pkgutil.iter_modules(platewise.jobs.__path__)]
+    for module in [*modules, platewise.streaming.jobs]:
         job = getattr(module, name, None)
         if callable(job):
             return job
