@@ -1,0 +1,355 @@
+-- Rows of each written delivery table and report.
+SELECT 'ratings' AS report, COUNT(*) AS row_count FROM (SELECT order_id, rating, rated_at FROM ratings) AS q0
+UNION ALL
+SELECT 'clean_order_items' AS report, COUNT(*) AS row_count FROM (WITH items AS (
+  SELECT order_id, customer_id, pizza_id, CASE WHEN exclusions IS NULL OR exclusions = 'null' THEN '' ELSE exclusions END AS exclusions,
+         CASE WHEN extras IS NULL OR extras = 'null' THEN '' ELSE extras END AS extras, order_time
+  FROM customer_orders)
+SELECT * FROM items) AS q1
+UNION ALL
+SELECT 'clean_deliveries' AS report, COUNT(*) AS row_count FROM (WITH runs AS (
+  SELECT order_id, runner_id,
+         CASE WHEN regexp_full_match(pickup_time, '[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2}')
+              THEN TRY_CAST(pickup_time AS TIMESTAMP) END AS pickup_time,
+         TRY_CAST(NULLIF(regexp_extract(trim(distance), '^([0-9]+(\.[0-9]+)?) *(km)?$', 1), '')
+                  AS DECIMAL(20,6)) AS distance,
+         TRY_CAST(NULLIF(regexp_extract(trim(duration), '^([0-9]+) *(mins|minutes|minute)?$', 1), '')
+                  AS INTEGER) AS duration,
+         CASE WHEN cancellation IN ('', 'null', 'NaN') THEN NULL ELSE cancellation END AS cancellation,
+         updated_at
+  FROM runner_orders)
+SELECT order_id, runner_id, pickup_time, CAST(distance AS DOUBLE) AS distance, duration, cancellation, updated_at
+FROM runs) AS q2
+UNION ALL
+SELECT 'explode_recipes' AS report, COUNT(*) AS row_count FROM (WITH pieces AS (
+  SELECT pizza_id, trim(unnest(string_split(toppings, ','))) AS tid FROM pizza_recipes)
+SELECT p.pizza_id, p.tid AS topping_id, t.topping_name
+FROM pieces p JOIN pizza_toppings t ON p.tid = CAST(t.topping_id AS VARCHAR)) AS q3
+UNION ALL
+SELECT 'number_order_items' AS report, COUNT(*) AS row_count FROM (WITH items AS (
+  SELECT order_id, customer_id, pizza_id, CASE WHEN exclusions IS NULL OR exclusions = 'null' THEN '' ELSE exclusions END AS exclusions,
+         CASE WHEN extras IS NULL OR extras = 'null' THEN '' ELSE extras END AS extras, order_time
+  FROM customer_orders),
+num AS (
+  SELECT ROW_NUMBER() OVER (ORDER BY order_id NULLS FIRST, pizza_id NULLS FIRST,
+           exclusions NULLS FIRST, extras NULLS FIRST, customer_id NULLS FIRST,
+           order_time NULLS FIRST) AS record_id, *
+  FROM items)
+SELECT record_id, order_id, customer_id, pizza_id, exclusions, extras, order_time FROM num) AS q4
+UNION ALL
+SELECT 'explode_extras' AS report, COUNT(*) AS row_count FROM (WITH items AS (
+  SELECT order_id, customer_id, pizza_id, CASE WHEN exclusions IS NULL OR exclusions = 'null' THEN '' ELSE exclusions END AS exclusions,
+         CASE WHEN extras IS NULL OR extras = 'null' THEN '' ELSE extras END AS extras, order_time
+  FROM customer_orders),
+num AS (
+  SELECT ROW_NUMBER() OVER (ORDER BY order_id NULLS FIRST, pizza_id NULLS FIRST,
+           exclusions NULLS FIRST, extras NULLS FIRST, customer_id NULLS FIRST,
+           order_time NULLS FIRST) AS record_id, *
+  FROM items)
+SELECT record_id, trim(unnest(string_split(extras, ','))) AS extra_id FROM num) AS q5
+UNION ALL
+SELECT 'explode_exclusions' AS report, COUNT(*) AS row_count FROM (WITH items AS (
+  SELECT order_id, customer_id, pizza_id, CASE WHEN exclusions IS NULL OR exclusions = 'null' THEN '' ELSE exclusions END AS exclusions,
+         CASE WHEN extras IS NULL OR extras = 'null' THEN '' ELSE extras END AS extras, order_time
+  FROM customer_orders),
+num AS (
+  SELECT ROW_NUMBER() OVER (ORDER BY order_id NULLS FIRST, pizza_id NULLS FIRST,
+           exclusions NULLS FIRST, extras NULLS FIRST, customer_id NULLS FIRST,
+           order_time NULLS FIRST) AS record_id, *
+  FROM items)
+SELECT record_id, trim(unnest(string_split(exclusions, ','))) AS exclusion_id FROM num) AS q6
+UNION ALL
+SELECT 'items_ordered' AS report, COUNT(*) AS row_count FROM (SELECT COUNT(*) AS pizza_count FROM customer_orders) AS q7
+UNION ALL
+SELECT 'orders_placed' AS report, COUNT(*) AS row_count FROM (SELECT COUNT(DISTINCT order_id) AS order_count FROM customer_orders) AS q8
+UNION ALL
+SELECT 'deliveries_per_courier' AS report, COUNT(*) AS row_count FROM (SELECT runner_id, COUNT(*) AS successful_orders FROM runner_orders WHERE (cancellation IS NULL OR cancellation IN ('', 'null', 'NaN')) GROUP BY runner_id) AS q9
+UNION ALL
+SELECT 'delivered_by_product_semi' AS report, COUNT(*) AS row_count FROM (SELECT n.pizza_name, COUNT(*) AS deliver_count
+FROM customer_orders c JOIN pizza_names n ON c.pizza_id = n.pizza_id
+WHERE c.order_id IN (SELECT order_id FROM runner_orders WHERE (cancellation IS NULL OR cancellation IN ('', 'null', 'NaN')))
+GROUP BY n.pizza_name) AS q10
+UNION ALL
+SELECT 'delivered_by_product_join' AS report, COUNT(*) AS row_count FROM (SELECT n.pizza_name, COUNT(*) AS deliver_count
+FROM customer_orders c JOIN pizza_names n ON c.pizza_id = n.pizza_id
+JOIN (SELECT order_id FROM runner_orders WHERE (cancellation IS NULL OR cancellation IN ('', 'null', 'NaN'))) r ON r.order_id = c.order_id
+GROUP BY n.pizza_name) AS q11
+UNION ALL
+SELECT 'customer_product_mix' AS report, COUNT(*) AS row_count FROM (SELECT customer_id,
+       CAST(SUM(CASE WHEN pizza_id = 1 THEN 1 ELSE 0 END) AS BIGINT) AS Carnivora,
+       CAST(SUM(CASE WHEN pizza_id = 2 THEN 1 ELSE 0 END) AS BIGINT) AS Greenfield
+FROM customer_orders GROUP BY customer_id) AS q12
+UNION ALL
+SELECT 'largest_delivery' AS report, COUNT(*) AS row_count FROM (SELECT MAX(cnt) AS max_count FROM (
+  SELECT c.order_id, COUNT(c.pizza_id) AS cnt
+  FROM customer_orders c JOIN (SELECT order_id FROM runner_orders WHERE (cancellation IS NULL OR cancellation IN ('', 'null', 'NaN'))) r ON r.order_id = c.order_id
+  GROUP BY c.order_id)) AS q13
+UNION ALL
+SELECT 'largest_delivery_cte' AS report, COUNT(*) AS row_count FROM (SELECT MAX(cnt) AS max_number_of_pizza_delivered FROM (
+  SELECT c.order_id, COUNT(c.pizza_id) AS cnt
+  FROM customer_orders c JOIN (SELECT order_id FROM runner_orders WHERE (cancellation IS NULL OR cancellation IN ('', 'null', 'NaN'))) r ON r.order_id = c.order_id
+  GROUP BY c.order_id)) AS q14
+UNION ALL
+SELECT 'customer_change_counts' AS report, COUNT(*) AS row_count FROM (WITH items AS (
+  SELECT order_id, customer_id, pizza_id, CASE WHEN exclusions IS NULL OR exclusions = 'null' THEN '' ELSE exclusions END AS exclusions,
+         CASE WHEN extras IS NULL OR extras = 'null' THEN '' ELSE extras END AS extras, order_time
+  FROM customer_orders)
+SELECT i.customer_id,
+       CAST(SUM(CASE WHEN exclusions <> '' OR extras <> '' THEN 1 ELSE 0 END) AS BIGINT) AS has_change,
+       CAST(SUM(CASE WHEN exclusions = '' AND extras = '' THEN 1 ELSE 0 END) AS BIGINT) AS no_change
+FROM items i JOIN (SELECT order_id FROM runner_orders WHERE (cancellation IS NULL OR cancellation IN ('', 'null', 'NaN'))) r ON r.order_id = i.order_id
+GROUP BY i.customer_id) AS q15
+UNION ALL
+SELECT 'items_with_both_changes' AS report, COUNT(*) AS row_count FROM (WITH items AS (
+  SELECT order_id, customer_id, pizza_id, CASE WHEN exclusions IS NULL OR exclusions = 'null' THEN '' ELSE exclusions END AS exclusions,
+         CASE WHEN extras IS NULL OR extras = 'null' THEN '' ELSE extras END AS extras, order_time
+  FROM customer_orders)
+SELECT CAST(SUM(CASE WHEN exclusions <> '' AND extras <> '' THEN 1 ELSE 0 END) AS BIGINT) AS change_both
+FROM items i JOIN (SELECT order_id FROM runner_orders WHERE (cancellation IS NULL OR cancellation IN ('', 'null', 'NaN'))) r ON r.order_id = i.order_id) AS q16
+UNION ALL
+SELECT 'volume_by_hour' AS report, COUNT(*) AS row_count FROM (SELECT CAST(hour(order_time) AS INTEGER) AS hour_of_day, COUNT(*) AS pizza_volume
+FROM customer_orders GROUP BY 1 ORDER BY 1 NULLS FIRST) AS q17
+UNION ALL
+SELECT 'volume_by_weekday' AS report, COUNT(*) AS row_count FROM (SELECT dayname(order_time) AS week_day, COUNT(*) AS order_volume FROM customer_orders GROUP BY 1) AS q18
+UNION ALL
+SELECT 'courier_signups_by_week' AS report, COUNT(*) AS row_count FROM (SELECT CAST((dayofyear(registration_date) + dayofweek(date_trunc('year', registration_date)) - 1) // 7 + 1
+            AS INTEGER) AS week_period,
+       COUNT(*) AS runner_count
+FROM runners GROUP BY 1) AS q19
+UNION ALL
+SELECT 'avg_pickup_minutes' AS report, COUNT(*) AS row_count FROM (WITH runs AS (
+  SELECT order_id, runner_id,
+         CASE WHEN regexp_full_match(pickup_time, '[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2}')
+              THEN TRY_CAST(pickup_time AS TIMESTAMP) END AS pickup_time,
+         TRY_CAST(NULLIF(regexp_extract(trim(distance), '^([0-9]+(\.[0-9]+)?) *(km)?$', 1), '')
+                  AS DECIMAL(20,6)) AS distance,
+         TRY_CAST(NULLIF(regexp_extract(trim(duration), '^([0-9]+) *(mins|minutes|minute)?$', 1), '')
+                  AS INTEGER) AS duration,
+         CASE WHEN cancellation IN ('', 'null', 'NaN') THEN NULL ELSE cancellation END AS cancellation,
+         updated_at
+  FROM runner_orders),
+t AS (
+  SELECT DISTINCT r.runner_id, c.order_time, r.pickup_time
+  FROM customer_orders c JOIN runs r ON c.order_id = r.order_id
+  WHERE r.cancellation IS NULL)
+SELECT runner_id, CAST(SUM(date_diff('minute', order_time, pickup_time)) // NULLIF(COUNT(date_diff('minute', order_time, pickup_time)), 0) AS BIGINT) AS time_pickup_the_order
+FROM t GROUP BY runner_id) AS q20
+UNION ALL
+SELECT 'prep_time_by_order_size' AS report, COUNT(*) AS row_count FROM (WITH runs AS (
+  SELECT order_id, runner_id,
+         CASE WHEN regexp_full_match(pickup_time, '[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2}')
+              THEN TRY_CAST(pickup_time AS TIMESTAMP) END AS pickup_time,
+         TRY_CAST(NULLIF(regexp_extract(trim(distance), '^([0-9]+(\.[0-9]+)?) *(km)?$', 1), '')
+                  AS DECIMAL(20,6)) AS distance,
+         TRY_CAST(NULLIF(regexp_extract(trim(duration), '^([0-9]+) *(mins|minutes|minute)?$', 1), '')
+                  AS INTEGER) AS duration,
+         CASE WHEN cancellation IN ('', 'null', 'NaN') THEN NULL ELSE cancellation END AS cancellation,
+         updated_at
+  FROM runner_orders),
+g AS (
+  SELECT c.order_id, c.order_time, r.pickup_time, COUNT(c.pizza_id) AS size
+  FROM customer_orders c JOIN runs r ON c.order_id = r.order_id
+  WHERE r.cancellation IS NULL
+  GROUP BY c.order_id, c.order_time, r.pickup_time)
+SELECT size AS count_pizza_of_order,
+       CAST(SUM(date_diff('minute', order_time, pickup_time)) // NULLIF(COUNT(date_diff('minute', order_time, pickup_time)), 0) AS BIGINT) AS time_to_prepare
+FROM g GROUP BY size) AS q21
+UNION ALL
+SELECT 'avg_distance_per_customer' AS report, COUNT(*) AS row_count FROM (WITH runs AS (
+  SELECT order_id, runner_id,
+         CASE WHEN regexp_full_match(pickup_time, '[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2}')
+              THEN TRY_CAST(pickup_time AS TIMESTAMP) END AS pickup_time,
+         TRY_CAST(NULLIF(regexp_extract(trim(distance), '^([0-9]+(\.[0-9]+)?) *(km)?$', 1), '')
+                  AS DECIMAL(20,6)) AS distance,
+         TRY_CAST(NULLIF(regexp_extract(trim(duration), '^([0-9]+) *(mins|minutes|minute)?$', 1), '')
+                  AS INTEGER) AS duration,
+         CASE WHEN cancellation IN ('', 'null', 'NaN') THEN NULL ELSE cancellation END AS cancellation,
+         updated_at
+  FROM runner_orders),
+p AS (
+  SELECT c.customer_id, CAST(r.distance * 1000000 AS HUGEINT) AS d
+  FROM customer_orders c JOIN runs r ON c.order_id = r.order_id
+  WHERE r.cancellation IS NULL)
+SELECT customer_id, CAST(CAST((20 * SUM(d) + COUNT(d) * 1000000) // NULLIF(2 * COUNT(d) * 1000000, 0) AS BIGINT) AS DOUBLE) / 10 AS avg_distance
+FROM p GROUP BY customer_id) AS q22
+UNION ALL
+SELECT 'delivery_time_spread' AS report, COUNT(*) AS row_count FROM (WITH runs AS (
+  SELECT order_id, runner_id,
+         CASE WHEN regexp_full_match(pickup_time, '[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2}')
+              THEN TRY_CAST(pickup_time AS TIMESTAMP) END AS pickup_time,
+         TRY_CAST(NULLIF(regexp_extract(trim(distance), '^([0-9]+(\.[0-9]+)?) *(km)?$', 1), '')
+                  AS DECIMAL(20,6)) AS distance,
+         TRY_CAST(NULLIF(regexp_extract(trim(duration), '^([0-9]+) *(mins|minutes|minute)?$', 1), '')
+                  AS INTEGER) AS duration,
+         CASE WHEN cancellation IN ('', 'null', 'NaN') THEN NULL ELSE cancellation END AS cancellation,
+         updated_at
+  FROM runner_orders)
+SELECT MAX(duration) - MIN(duration) AS time_different FROM runs) AS q23
+UNION ALL
+SELECT 'delivery_speed' AS report, COUNT(*) AS row_count FROM (WITH runs AS (
+  SELECT order_id, runner_id,
+         CASE WHEN regexp_full_match(pickup_time, '[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2}')
+              THEN TRY_CAST(pickup_time AS TIMESTAMP) END AS pickup_time,
+         TRY_CAST(NULLIF(regexp_extract(trim(distance), '^([0-9]+(\.[0-9]+)?) *(km)?$', 1), '')
+                  AS DECIMAL(20,6)) AS distance,
+         TRY_CAST(NULLIF(regexp_extract(trim(duration), '^([0-9]+) *(mins|minutes|minute)?$', 1), '')
+                  AS INTEGER) AS duration,
+         CASE WHEN cancellation IN ('', 'null', 'NaN') THEN NULL ELSE cancellation END AS cancellation,
+         updated_at
+  FROM runner_orders),
+g AS (
+  SELECT r.runner_id, r.order_id, r.distance, r.duration, COUNT(*) AS count_pizza
+  FROM customer_orders c JOIN runs r ON c.order_id = r.order_id
+  WHERE r.cancellation IS NULL
+  GROUP BY r.runner_id, r.order_id, r.distance, r.duration),
+s AS (
+  SELECT *, CAST((1200 * CAST(distance * 1000000 AS HUGEINT) + duration * 1000000) // NULLIF(2 * duration * 1000000, 0) AS BIGINT) AS t
+  FROM g)
+SELECT runner_id, order_id, CAST(distance AS DOUBLE) AS distance, duration, count_pizza,
+       COALESCE(CASE WHEN t % 10 = 0 THEN CAST(t // 10 AS VARCHAR)
+                     ELSE CAST(t // 10 AS VARCHAR) || '.' || CAST(t % 10 AS VARCHAR) END, '')
+         || ' km/h' AS avg_runner_speed_for_each_delivery
+FROM s ORDER BY runner_id NULLS FIRST, order_id NULLS FIRST) AS q24
+UNION ALL
+SELECT 'courier_success_rate' AS report, COUNT(*) AS row_count FROM (SELECT runner_id,
+       CAST(SUM(CASE WHEN (cancellation IS NULL OR cancellation IN ('', 'null', 'NaN')) THEN 1 ELSE 0 END) * 100 // NULLIF(COUNT(runner_id), 0) AS BIGINT)
+         AS percent_sucessful_delivery_order
+FROM runner_orders GROUP BY runner_id ORDER BY runner_id NULLS FIRST) AS q25
+UNION ALL
+SELECT 'standard_ingredients' AS report, COUNT(*) AS row_count FROM (WITH pieces AS (
+  SELECT pizza_id, trim(unnest(string_split(toppings, ','))) AS tid,
+         generate_subscripts(string_split(toppings, ','), 1) AS pos
+  FROM pizza_recipes)
+SELECT n.pizza_name, string_agg(t.topping_name, ', ' ORDER BY p.pizza_id, p.pos) AS topping_name
+FROM pieces p JOIN pizza_toppings t ON p.tid = CAST(t.topping_id AS VARCHAR)
+JOIN pizza_names n ON n.pizza_id = p.pizza_id
+GROUP BY n.pizza_name) AS q26
+UNION ALL
+SELECT 'extra_frequency' AS report, COUNT(*) AS row_count FROM (WITH pieces AS (
+  SELECT trim(unnest(string_split(CASE WHEN extras IS NULL OR extras = 'null' THEN '' ELSE extras END, ','))) AS tid FROM customer_orders),
+c AS (
+  SELECT t.topping_id, t.topping_name, COUNT(*) AS most_add_extra
+  FROM pieces p JOIN pizza_toppings t ON p.tid = CAST(t.topping_id AS VARCHAR)
+  GROUP BY t.topping_id, t.topping_name)
+SELECT * FROM c) AS q27
+UNION ALL
+SELECT 'exclusion_frequency' AS report, COUNT(*) AS row_count FROM (WITH pieces AS (
+  SELECT trim(unnest(string_split(CASE WHEN exclusions IS NULL OR exclusions = 'null' THEN '' ELSE exclusions END, ','))) AS tid FROM customer_orders),
+c AS (
+  SELECT t.topping_id, t.topping_name, COUNT(*) AS most_remove_exclusion
+  FROM pieces p JOIN pizza_toppings t ON p.tid = CAST(t.topping_id AS VARCHAR)
+  GROUP BY t.topping_id, t.topping_name)
+SELECT * FROM c) AS q28
+UNION ALL
+SELECT 'change_phrases' AS report, COUNT(*) AS row_count FROM (WITH items AS (
+  SELECT order_id, customer_id, pizza_id, CASE WHEN exclusions IS NULL OR exclusions = 'null' THEN '' ELSE exclusions END AS exclusions,
+         CASE WHEN extras IS NULL OR extras = 'null' THEN '' ELSE extras END AS extras, order_time
+  FROM customer_orders),
+num AS (
+  SELECT ROW_NUMBER() OVER (ORDER BY order_id NULLS FIRST, pizza_id NULLS FIRST,
+           exclusions NULLS FIRST, extras NULLS FIRST, customer_id NULLS FIRST,
+           order_time NULLS FIRST) AS record_id, *
+  FROM items),
+pieces AS (
+  SELECT record_id, 'Exclusion' AS kind, trim(unnest(string_split(exclusions, ','))) AS tid,
+         generate_subscripts(string_split(exclusions, ','), 1) AS pos FROM num
+  UNION ALL
+  SELECT record_id, 'Extra', trim(unnest(string_split(extras, ','))),
+         generate_subscripts(string_split(extras, ','), 1) FROM num),
+named AS (
+  SELECT record_id, kind, string_agg(t.topping_name, ', ' ORDER BY pos) AS names
+  FROM pieces p JOIN pizza_toppings t ON p.tid = CAST(t.topping_id AS VARCHAR)
+  GROUP BY record_id, kind)
+SELECT DISTINCT record_id, kind || ' ' || names AS record_options FROM named) AS q29
+UNION ALL
+SELECT 'order_item_labels' AS report, COUNT(*) AS row_count FROM (WITH items AS (
+  SELECT order_id, customer_id, pizza_id, CASE WHEN exclusions IS NULL OR exclusions = 'null' THEN '' ELSE exclusions END AS exclusions,
+         CASE WHEN extras IS NULL OR extras = 'null' THEN '' ELSE extras END AS extras, order_time
+  FROM customer_orders),
+num AS (
+  SELECT ROW_NUMBER() OVER (ORDER BY order_id NULLS FIRST, pizza_id NULLS FIRST,
+           exclusions NULLS FIRST, extras NULLS FIRST, customer_id NULLS FIRST,
+           order_time NULLS FIRST) AS record_id, *
+  FROM items),
+pieces AS (
+  SELECT record_id, 'Exclusion' AS kind, trim(unnest(string_split(exclusions, ','))) AS tid,
+         generate_subscripts(string_split(exclusions, ','), 1) AS pos FROM num
+  UNION ALL
+  SELECT record_id, 'Extra', trim(unnest(string_split(extras, ','))),
+         generate_subscripts(string_split(extras, ','), 1) FROM num),
+named AS (
+  SELECT record_id, kind, string_agg(t.topping_name, ', ' ORDER BY pos) AS names
+  FROM pieces p JOIN pizza_toppings t ON p.tid = CAST(t.topping_id AS VARCHAR)
+  GROUP BY record_id, kind)
+SELECT num.record_id, num.order_id, num.customer_id, num.pizza_id, num.order_time,
+       n.pizza_name || COALESCE(' - Exclusion ' || e.names, '') || COALESCE(' - Extra ' || x.names, '')
+         AS pizza_info
+FROM num JOIN pizza_names n ON num.pizza_id = n.pizza_id
+LEFT JOIN named e ON e.record_id = num.record_id AND e.kind = 'Exclusion'
+LEFT JOIN named x ON x.record_id = num.record_id AND x.kind = 'Extra'
+ORDER BY num.record_id) AS q30
+UNION ALL
+SELECT 'base_revenue' AS report, COUNT(*) AS row_count FROM (WITH base AS (
+  SELECT SUM(CASE WHEN c.pizza_id = 1 THEN 12 ELSE 10 END) AS m
+  FROM customer_orders c JOIN pizza_names n ON c.pizza_id = n.pizza_id
+  JOIN runner_orders r ON r.order_id = c.order_id
+  WHERE r.cancellation IS NULL OR r.cancellation IN ('', 'null', 'NaN'))
+SELECT CAST(m AS BIGINT) AS money_earned FROM base) AS q31
+UNION ALL
+SELECT 'revenue_with_extras' AS report, COUNT(*) AS row_count FROM (WITH base AS (
+  SELECT SUM(CASE WHEN c.pizza_id = 1 THEN 12 ELSE 10 END) AS m
+  FROM customer_orders c JOIN pizza_names n ON c.pizza_id = n.pizza_id
+  JOIN runner_orders r ON r.order_id = c.order_id
+  WHERE r.cancellation IS NULL OR r.cancellation IN ('', 'null', 'NaN')),
+fees AS (
+  SELECT SUM(CASE WHEN t.topping_id = 4 THEN 2 ELSE 1 END) AS f
+  FROM (SELECT trim(unnest(string_split(CASE WHEN extras IS NULL OR extras = 'null' THEN '' ELSE extras END, ','))) AS tid FROM customer_orders) p
+  JOIN pizza_toppings t ON p.tid = CAST(t.topping_id AS VARCHAR))
+SELECT CAST(base.m + fees.f AS BIGINT) AS updated_money FROM base, fees) AS q32
+UNION ALL
+SELECT 'delivery_report' AS report, COUNT(*) AS row_count FROM (WITH runs AS (
+  SELECT order_id, runner_id,
+         CASE WHEN regexp_full_match(pickup_time, '[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2}')
+              THEN TRY_CAST(pickup_time AS TIMESTAMP) END AS pickup_time,
+         TRY_CAST(NULLIF(regexp_extract(trim(distance), '^([0-9]+(\.[0-9]+)?) *(km)?$', 1), '')
+                  AS DECIMAL(20,6)) AS distance,
+         TRY_CAST(NULLIF(regexp_extract(trim(duration), '^([0-9]+) *(mins|minutes|minute)?$', 1), '')
+                  AS INTEGER) AS duration,
+         CASE WHEN cancellation IN ('', 'null', 'NaN') THEN NULL ELSE cancellation END AS cancellation,
+         updated_at
+  FROM runner_orders),
+t AS (
+  SELECT c.customer_id, c.order_id, r.runner_id, k.rating, c.order_time, r.pickup_time, r.duration,
+         r.distance
+  FROM customer_orders c JOIN runs r ON c.order_id = r.order_id
+  JOIN ratings k ON k.order_id = c.order_id
+  WHERE r.cancellation IS NULL)
+SELECT customer_id, order_id, runner_id, rating, order_time, pickup_time,
+       date_diff('minute', order_time, pickup_time) AS time_to_delivery, duration AS delivery_duration,
+       CAST(CAST((1200 * SUM(CAST(distance * 1000000 AS HUGEINT)) + duration * COUNT(distance) * 1000000)
+                 // NULLIF(2 * duration * COUNT(distance) * 1000000, 0) AS BIGINT) AS DOUBLE) / 10
+         AS average_speed,
+       COUNT(*) AS total_number_of_pizzas
+FROM t GROUP BY customer_id, order_id, runner_id, rating, order_time, pickup_time, duration
+ORDER BY order_id NULLS FIRST) AS q33
+UNION ALL
+SELECT 'net_profit' AS report, COUNT(*) AS row_count FROM (WITH base AS (
+  SELECT SUM(CASE WHEN c.pizza_id = 1 THEN 12 ELSE 10 END) AS m
+  FROM customer_orders c JOIN pizza_names n ON c.pizza_id = n.pizza_id
+  JOIN runner_orders r ON r.order_id = c.order_id
+  WHERE r.cancellation IS NULL OR r.cancellation IN ('', 'null', 'NaN')),
+runs AS (
+  SELECT order_id, runner_id,
+         CASE WHEN regexp_full_match(pickup_time, '[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2}')
+              THEN TRY_CAST(pickup_time AS TIMESTAMP) END AS pickup_time,
+         TRY_CAST(NULLIF(regexp_extract(trim(distance), '^([0-9]+(\.[0-9]+)?) *(km)?$', 1), '')
+                  AS DECIMAL(20,6)) AS distance,
+         TRY_CAST(NULLIF(regexp_extract(trim(duration), '^([0-9]+) *(mins|minutes|minute)?$', 1), '')
+                  AS INTEGER) AS duration,
+         CASE WHEN cancellation IN ('', 'null', 'NaN') THEN NULL ELSE cancellation END AS cancellation,
+         updated_at
+  FROM runner_orders),
+d AS (SELECT SUM(distance) AS s FROM runs)
+SELECT CAST(base.m AS BIGINT) AS revenue, CAST(ROUND(d.s * 0.3, 1) AS DOUBLE) AS runner_paid,
+       CAST(base.m - d.s * 0.3 AS DOUBLE) AS money_left
+FROM base, d) AS q34

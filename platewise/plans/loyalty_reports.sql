@@ -1,0 +1,81 @@
+-- Rows of each written loyalty report.
+SELECT 'customer_spend' AS report, COUNT(*) AS row_count FROM (SELECT p.customer_id, CAST(SUM(m.price) AS BIGINT) AS total_amt
+FROM purchases p JOIN menu m ON p.product_id = m.product_id
+GROUP BY p.customer_id) AS q0
+UNION ALL
+SELECT 'customer_visit_days' AS report, COUNT(*) AS row_count FROM (SELECT customer_id, COUNT(DISTINCT order_date) AS count_vst
+FROM purchases GROUP BY customer_id) AS q1
+UNION ALL
+SELECT 'first_purchase' AS report, COUNT(*) AS row_count FROM (WITH d AS (
+  SELECT DISTINCT p.customer_id, p.order_date, m.product_name
+  FROM purchases p JOIN menu m ON p.product_id = m.product_id
+  WHERE p.order_date IS NOT NULL)
+SELECT customer_id, order_date, product_name FROM d
+QUALIFY order_date = MIN(order_date) OVER (PARTITION BY customer_id)) AS q2
+UNION ALL
+SELECT 'best_seller' AS report, COUNT(*) AS row_count FROM (SELECT product_name, most_purchase FROM (
+  SELECT m.product_id, m.product_name, COUNT(*) AS most_purchase
+  FROM purchases p JOIN menu m ON p.product_id = m.product_id
+  GROUP BY m.product_id, m.product_name)
+ORDER BY most_purchase DESC, product_id LIMIT 1) AS q3
+UNION ALL
+SELECT 'favourite_products' AS report, COUNT(*) AS row_count FROM (WITH c AS (
+  SELECT p.customer_id, m.product_name, COUNT(*) AS count_purchase
+  FROM purchases p JOIN menu m ON p.product_id = m.product_id
+  GROUP BY p.customer_id, m.product_name)
+SELECT customer_id, product_name, count_purchase FROM c
+QUALIFY count_purchase = MAX(count_purchase) OVER (PARTITION BY customer_id)) AS q4
+UNION ALL
+SELECT 'first_member_purchase' AS report, COUNT(*) AS row_count FROM (WITH pairs AS (
+  SELECT p.customer_id, s.join_date, p.order_date, p.product_id, m.product_name
+  FROM purchases p
+  JOIN members s ON p.customer_id = s.customer_id
+  JOIN menu m ON p.product_id = m.product_id
+  WHERE p.order_date > s.join_date)
+SELECT customer_id, join_date, order_date, product_id, product_name FROM pairs
+QUALIFY order_date = MIN(order_date) OVER (PARTITION BY customer_id)) AS q5
+UNION ALL
+SELECT 'pre_member_purchases' AS report, COUNT(*) AS row_count FROM (SELECT p.customer_id, s.join_date, p.order_date, p.product_id, m.product_name
+FROM purchases p
+JOIN members s ON p.customer_id = s.customer_id
+JOIN menu m ON p.product_id = m.product_id
+WHERE p.order_date < s.join_date) AS q6
+UNION ALL
+SELECT 'pre_member_spend' AS report, COUNT(*) AS row_count FROM (SELECT p.customer_id, COUNT(*) AS total_items, CAST(SUM(m.price) AS BIGINT) AS amount_spent
+FROM purchases p
+JOIN members s ON p.customer_id = s.customer_id
+JOIN menu m ON p.product_id = m.product_id
+WHERE p.order_date < s.join_date
+GROUP BY p.customer_id) AS q7
+UNION ALL
+SELECT 'loyalty_points' AS report, COUNT(*) AS row_count FROM (SELECT p.customer_id,
+       CAST(SUM(m.price * CASE WHEN p.product_id = 1 THEN 20 ELSE 10 END) AS BIGINT) AS total_points
+FROM purchases p JOIN menu m ON p.product_id = m.product_id
+GROUP BY p.customer_id) AS q8
+UNION ALL
+SELECT 'promo_points' AS report, COUNT(*) AS row_count FROM (SELECT p.customer_id,
+       CAST(SUM(CASE WHEN p.order_date - s.join_date <= 7 THEN m.price * 2 ELSE m.price END) AS BIGINT)
+         AS total_point
+FROM purchases p
+JOIN members s ON p.customer_id = s.customer_id
+JOIN menu m ON p.product_id = m.product_id
+WHERE p.order_date <= DATE '2023-01-31' AND s.join_date IS NOT NULL
+GROUP BY p.customer_id) AS q9
+UNION ALL
+SELECT 'member_flag_report' AS report, COUNT(*) AS row_count FROM (SELECT p.customer_id, p.order_date, m.product_name, m.price,
+       CASE WHEN p.order_date >= s.join_date THEN 'Y' ELSE 'N' END AS member
+FROM purchases p
+JOIN members s ON p.customer_id = s.customer_id
+JOIN menu m ON p.product_id = m.product_id) AS q10
+UNION ALL
+SELECT 'member_rank_report' AS report, COUNT(*) AS row_count FROM (WITH f AS (
+  SELECT p.customer_id, p.order_date, m.product_name, m.price,
+         CASE WHEN p.order_date >= s.join_date THEN 'Y' ELSE 'N' END AS member
+  FROM purchases p
+  LEFT JOIN menu m ON p.product_id = m.product_id
+  LEFT JOIN members s ON p.customer_id = s.customer_id)
+SELECT customer_id, order_date, product_name, price, member,
+       CASE WHEN member = 'Y'
+            THEN CAST(RANK() OVER (PARTITION BY customer_id, member ORDER BY order_date) AS INTEGER)
+       END AS ranking
+FROM f) AS q11
