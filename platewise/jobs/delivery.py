@@ -288,3 +288,27 @@ def delivery_report(spark: SparkSession, root: str) -> DataFrame:
     t = Tables(spark, root)
     ratings = typed(load_ratings(spark, root), "ratings")
     return pricing.delivery_report(t.customer_orders, t.runner_orders, ratings)
+
+
+# Rating prediction.
+
+def rating_model(spark: SparkSession, root: str) -> DataFrame:
+    """Train the rating model on non-held-out delivered orders, keep it under
+    the shared storage root, and return predictions for held-out orders."""
+    import time
+    import uuid
+
+    from platewise.plans import rating_model as model_plan
+    from platewise.session import state_path
+
+    t = Tables(spark, root)
+    status = prep.latest_delivery_status(t.runner_orders)
+    accepted = validate_ratings(spark, root).where("status = 'accepted'")
+    features = model_plan.order_features(t.customer_orders, status)
+    labelled = save_table(model_plan.labelled_orders(features, accepted),
+                          delivery_database(root), "rating_features")
+    train, held_out = model_plan.split(labelled)
+    model = model_plan.fit(train)
+    model.write().save(state_path(spark, "models", source_tag(root), "rating_model",
+                                  f"v{time.time_ns()}_{uuid.uuid4().hex[:8]}"))
+    return model_plan.predict(model, held_out)
