@@ -246,6 +246,7 @@ def order_item_labels(spark: SparkSession, root: str) -> DataFrame:
 
 
 def order_item_labels_exclude(spark: SparkSession, root: str) -> DataFrame:
+    """Pizza labels worded 'name - Exclude a, b - Extra c', sorted by record_id."""
     t = Tables(spark, root)
     return ingredients.order_item_labels(number_order_items(spark, root), t.pizza_names,
                                          t.pizza_toppings, exclusion_prefix="Exclude ")

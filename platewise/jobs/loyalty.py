@@ -38,6 +38,7 @@ def first_member_purchase(spark: SparkSession, root: str) -> DataFrame:
 
 
 def first_member_purchase_inclusive(spark: SparkSession, root: str) -> DataFrame:
+    """Purchases on each member's first purchase day on or after joining."""
     t = Tables(spark, root)
     return plans.first_member_purchase(t.purchases, t.members, t.menu, inclusive=True)
 
@@ -78,6 +79,7 @@ def member_flag_report(spark: SparkSession, root: str) -> DataFrame:
 
 
 def member_flag_report_all(spark: SparkSession, root: str) -> DataFrame:
+    """Every guest's menu purchases, members or not, flagged 'Y' on or after joining."""
     t = Tables(spark, root)
     return plans.member_flag_report(t.purchases, t.members, t.menu, include_non_members=True)
 

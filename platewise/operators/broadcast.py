@@ -8,13 +8,23 @@ from pyspark.sql import functions as F
 # Lookup tables (menu, products, toppings, recipes) stay far below this.
 DEFAULT_MAX_ROWS = 100_000
 
+# Verdicts already reached in this process, by (plan hash, bound).  Lookup
+# tables are read by many jobs of one session; each is counted once.
+_VERDICTS: dict[tuple[int, int], bool] = {}
+
+
+def fits(df: DataFrame, max_rows: int) -> bool:
+    """True when ``df`` has at most ``max_rows`` rows (reads at most max_rows + 1)."""
+    key = (df.semanticHash(), max_rows)
+    if key not in _VERDICTS:
+        _VERDICTS[key] = df.limit(max_rows + 1).count() <= max_rows
+    return _VERDICTS[key]
+
 
 def bounded_broadcast(df: DataFrame, max_rows: int = DEFAULT_MAX_ROWS) -> DataFrame:
     """Mark ``df`` for broadcast if it has at most ``max_rows`` rows.
 
-    The check reads at most ``max_rows + 1`` rows.  A larger side is returned
-    unmarked, so Spark plans a shuffle join for it instead.
+    A larger side is returned unmarked, so Spark plans a shuffle join (and
+    adaptive execution may still broadcast it if it turns out small).
     """
-    if df.limit(max_rows + 1).count() <= max_rows:
-        return F.broadcast(df)
-    return df
+    return F.broadcast(df) if fits(df, max_rows) else df

@@ -18,6 +18,9 @@ from pyspark.sql import functions as F
 
 # Target number of rows numbered by one window task.
 ROWS_PER_RANGE = 1 << 20
+# Upper bound on ranges, which bounds the broadcast table of range offsets
+# (16 bytes per range); beyond it ranges simply hold more rows.
+MAX_RANGES = 1 << 20
 
 
 def assign_row_ids(df: DataFrame, order: Sequence[Column], lead: str,
@@ -34,7 +37,10 @@ def assign_row_ids(df: DataFrame, order: Sequence[Column], lead: str,
     if stats is None or not stats["n"]:
         return df.withColumn(id_col, F.lit(None).cast("bigint")).limit(0)
     lo, hi, n = int(stats["lo"]), int(stats["hi"]), int(stats["n"])
-    ranges = max(1, math.ceil(n / rows_per_range))
+    # At least one range per shuffle partition, so small inputs still use
+    # every core; at most MAX_RANGES.
+    parallelism = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    ranges = min(MAX_RANGES, max(parallelism, math.ceil(n / rows_per_range)))
     width = max(1, math.ceil((hi - lo + 1) / ranges))
     with_range = df.withColumn(
         "_range", F.call_function("div", F.col(lead) - F.lit(lo), F.lit(width)))

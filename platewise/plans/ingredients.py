@@ -73,8 +73,7 @@ def most_removed_exclusion(customer_orders: DataFrame, pizza_toppings: DataFrame
 
 def _named_changes(numbered: DataFrame, pizza_toppings: DataFrame) -> DataFrame:
     lookup = topping_lookup(pizza_toppings).select("id_text", "name")
-    return with_list_names(numbered, "record_id",
-                           {"exclusions": "_excluded", "extras": "_added"}, lookup)
+    return with_list_names(numbered, {"exclusions": "_excluded", "extras": "_added"}, lookup)
 
 
 def _phrase(prefix: str, names) -> F.Column:
