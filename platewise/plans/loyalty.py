@@ -49,7 +49,17 @@ def member_pairs(purchases: DataFrame, members: DataFrame, menu: DataFrame,
     NULL join_date.
     """
     matched = with_menu(compact_purchases(purchases), menu)
-    return matched.join(members.select("customer_id", "join_date"), "customer_id", how)
+    return _pair_weighted(matched, members, how)
+
+
+def _pair_weighted(matched: DataFrame, members: DataFrame, how: str) -> DataFrame:
+    """Join weighted purchases with enrolments compacted to distinct
+    (guest, join date) with their count; the pair weight is the product, so
+    repeated enrolments never multiply rows inside the join."""
+    enrolments = compact(members, ["customer_id", "join_date"], "_m")
+    pairs = matched.join(enrolments, "customer_id", how)
+    return (pairs.withColumn(WEIGHT, F.col(WEIGHT) * F.coalesce(F.col("_m"), F.lit(1)))
+            .drop("_m"))
 
 
 def member_flag(order_date: Column, join_date: Column) -> Column:
@@ -207,8 +217,8 @@ def member_flag_report(purchases: DataFrame, members: DataFrame, menu: DataFrame
 def member_rank_report(purchases: DataFrame, members: DataFrame, menu: DataFrame) -> DataFrame:
     """Every purchase with its member flag and, for 'Y' rows, the rank of its
     day among the guest's 'Y' rows (ties share a rank, gaps follow)."""
-    rows = (with_menu(compact_purchases(purchases), menu, how="left")
-            .join(members.select("customer_id", "join_date"), "customer_id", "left")
+    rows = (_pair_weighted(with_menu(compact_purchases(purchases), menu, how="left"),
+                           members, "left")
             .withColumn("member", member_flag(F.col("order_date"), F.col("join_date"))))
     # Rank = 1 + number of the guest's 'Y' purchases on strictly earlier days.
     day = F.datediff(F.col("order_date"), F.lit("1970-01-01").cast("date"))
