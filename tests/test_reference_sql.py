@@ -8,6 +8,7 @@ import pkgutil
 import pytest
 
 import platewise.jobs
+import platewise.plans.blocks
 import platewise.streaming.jobs
 from platewise.plans import reference_sql, reference_sql_names
 from tests.compare import assert_same_rows, duckdb_result
@@ -16,7 +17,7 @@ from tests.compare import assert_same_rows, duckdb_result
 def find_job(name: str):
     modules = [importlib.import_module(f"platewise.jobs.{info.name}")
                for info in pkgutil.iter_modules(platewise.jobs.__path__)]
-    for module in [*modules, platewise.streaming.jobs]:
+    for module in [*modules, platewise.streaming.jobs, platewise.plans.blocks]:
         job = getattr(module, name, None)
         if callable(job):
             return job
