@@ -9,6 +9,7 @@ read back from the written tables.
 from __future__ import annotations
 
 from collections.abc import Callable, Sequence
+from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -54,9 +55,19 @@ def load_delivery_tables(spark: SparkSession, root: str) -> DataFrame:
     return _counts(spark, database, DELIVERY_TABLES, "table_name")
 
 
+# Independent report writes submitted at once; Spark runs their jobs side by
+# side on the same executors.
+CONCURRENT_WRITES = 4
+
+
 def _write_all(database: str, jobs: dict[str, Callable[[], DataFrame]]) -> list[str]:
-    for name, build in jobs.items():
-        save_table(build(), database, name)
+    """Write each job's result as ``database.<name>``; independent jobs are
+    submitted from a few threads so their stages overlap."""
+    with ThreadPoolExecutor(max_workers=CONCURRENT_WRITES) as pool:
+        futures = [pool.submit(lambda n=name, b=build: save_table(b(), database, n))
+                   for name, build in jobs.items()]
+        for future in futures:
+            future.result()
     return list(jobs)
 
 

@@ -55,7 +55,7 @@ def fit(train: DataFrame, seed: int = 7) -> PipelineModel:
         Imputer(inputCols=FEATURES, outputCols=imputed, strategy="median"),
         VectorAssembler(inputCols=imputed, outputCol="features"),
         GBTRegressor(featuresCol="features", labelCol="label", lossType="absolute",
-                     maxIter=40, maxDepth=4, stepSize=0.2, seed=seed),
+                     maxIter=15, maxDepth=4, stepSize=0.3, seed=seed),
     ])
     return pipeline.fit(train.withColumn("label", F.col("rating").cast("double")))
 
