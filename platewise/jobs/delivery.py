@@ -144,6 +144,10 @@ def approx_orders_per_day(spark: SparkSession, root: str) -> DataFrame:
     return orders.approx_orders_per_day(Tables(spark, root).customer_orders)
 
 
+def order_feed_lateness(spark: SparkSession, root: str) -> DataFrame:
+    return orders.order_feed_lateness(Tables(spark, root).customer_orders)
+
+
 def daily_delivery_kpis(spark: SparkSession, root: str) -> DataFrame:
     t = Tables(spark, root)
     status = prep.latest_delivery_status(t.runner_orders)

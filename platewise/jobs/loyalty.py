@@ -96,3 +96,8 @@ def loyalty_customer_summary(spark: SparkSession, root: str) -> DataFrame:
 
 def approx_guests_per_month(spark: SparkSession, root: str) -> DataFrame:
     return plans.approx_guests_per_month(Tables(spark, root).purchases)
+
+
+def guest_retention_by_join_month(spark: SparkSession, root: str) -> DataFrame:
+    t = Tables(spark, root)
+    return plans.guest_retention_by_join_month(t.purchases, t.members)

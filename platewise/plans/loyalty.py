@@ -261,3 +261,25 @@ def approx_guests_per_month(purchases: DataFrame, rsd: float = 0.01) -> DataFram
             .groupBy(F.trunc("order_date", "month").alias("month_start"))
             .agg(F.approx_count_distinct("customer_id", rsd).cast("double")
                  .alias("approx_guests")))
+
+
+def guest_retention_by_join_month(purchases: DataFrame, members: DataFrame,
+                                  windows: tuple[int, ...] = (30, 60, 90)) -> DataFrame:
+    """Per month of joining the club: members, and members who bought again
+    within each of ``windows`` days after their first join date.
+
+    Purchases are reduced to distinct (guest, day) before the join, so a
+    guest's rows are bounded by the number of days.
+    """
+    joined = (members.where(F.col("join_date").isNotNull()).groupBy("customer_id")
+              .agg(F.min("join_date").alias("join_date")))
+    days = purchases.where(F.col("order_date").isNotNull()).select(
+        "customer_id", "order_date").distinct()
+    first_return = (joined.join(days, "customer_id")
+                    .where(F.col("order_date") > F.col("join_date"))
+                    .groupBy("customer_id")
+                    .agg(F.min(F.datediff("order_date", "join_date")).alias("_gap")))
+    per_member = joined.join(first_return, "customer_id", "left")
+    return per_member.groupBy(F.trunc("join_date", "month").alias("join_month")).agg(
+        F.count(F.lit(1)).alias("members"),
+        *[F.count(F.when(F.col("_gap") <= w, 1)).alias(f"returned_{w}") for w in windows])

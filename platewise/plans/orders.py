@@ -171,3 +171,32 @@ def daily_delivery_kpis(customer_orders: DataFrame, status: DataFrame,
         F.count(F.when(~F.col("delivered"), 1)).alias("cancelled_orders"),
         F.coalesce(F.sum(F.when(F.col("delivered"), F.col("_revenue"))), F.lit(0))
         .cast("bigint").alias("revenue"))
+
+
+# Arrival delay bands of the order feed, in seconds: up to 30 s, an hour, three days.
+LATENESS_BANDS = (30, 3600, 3 * 86400)
+
+
+def order_feed_lateness(customer_orders: DataFrame,
+                        bands: tuple[int, ...] = LATENESS_BANDS) -> DataFrame:
+    """Per order day, ordered-pizza rows by how long after order_time they
+    reached the platform: within each band, and beyond the last one.
+
+    The delay is the exact interval between the two zone-free timestamps,
+    compared with interval bounds, so no time zone is involved.  Sizes the
+    allowed lateness of the streaming jobs.
+    """
+    delay = F.col("received_at") - F.col("order_time")
+    rows = customer_orders.where(F.col("order_time").isNotNull()).select(
+        F.to_date("order_time").alias("order_date"), delay.alias("_delay"))
+    cols = []
+    lower = None
+    for b in bands:
+        upper = F.expr(f"INTERVAL {b} SECONDS")
+        cond = F.col("_delay") <= upper
+        if lower is not None:
+            cond = cond & (F.col("_delay") > lower)
+        cols.append(F.count(F.when(cond, 1)).alias(f"within_{b}s"))
+        lower = upper
+    cols.append(F.count(F.when(F.col("_delay") > lower, 1)).alias("later"))
+    return rows.groupBy("order_date").agg(F.count(F.lit(1)).alias("rows"), *cols)
