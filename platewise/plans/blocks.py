@@ -368,11 +368,15 @@ def top_k(spark: SparkSession, root: str, k: int = 3) -> DataFrame:
 def top_per_group(spark: SparkSession, root: str) -> DataFrame:
     """Each courier's longest deliveries, ties kept."""
     runs = prep.delivered_runs(read_table(spark, root, "runner_orders")).where(
-        F.col("duration").isNotNull())
-    w = Window.partitionBy("runner_id")
-    return (runs.withColumn("_longest", F.max("duration").over(w))
-            .where(F.col("duration") == F.col("_longest"))
-            .select("runner_id", "order_id", "duration"))
+        F.col("duration").isNotNull()).select("runner_id", "order_id", "duration")
+    # The maximum per courier is a partial aggregate; joining it back on
+    # (courier, duration) spreads even a very busy courier over many tasks.
+    # NULL couriers form a group of their own, hence the null-safe key.
+    longest = runs.groupBy("runner_id").agg(F.max("duration").alias("_longest")).alias("b")
+    r = runs.alias("r")
+    return r.join(longest, F.col("r.runner_id").eqNullSafe(F.col("b.runner_id"))
+                  & (F.col("r.duration") == F.col("b._longest")), "left_semi").select(
+        "runner_id", "order_id", "duration")
 
 
 # Set operations.

@@ -8,7 +8,7 @@ numbering, never from a window over the whole table.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from platewise.functions import cleaning as C
@@ -16,6 +16,7 @@ from platewise.operators.broadcast import bounded_broadcast
 from platewise.operators.latest import latest_per_key
 from platewise.operators.lists import explode_list, id_text
 from platewise.operators.row_ids import assign_row_ids
+from platewise.operators.weights import WEIGHT, compact, expand
 
 ITEM_COLUMNS = ["order_id", "customer_id", "pizza_id", "exclusions", "extras", "order_time"]
 RUN_COLUMNS = ["order_id", "runner_id", "pickup_time", "distance", "duration",
@@ -125,22 +126,35 @@ def status_from_raw(latest: DataFrame) -> DataFrame:
 def validate_ratings(ratings: DataFrame, customer_orders: DataFrame) -> DataFrame:
     """Every ratings row with its status: 'accepted' (one per rated known
     order: the latest, then the highest rating), or the reason it was
-    rejected: 'bad_rating', 'unknown_order' or 'superseded'."""
+    rejected: 'bad_rating', 'unknown_order' or 'superseded'.
+
+    Identical rows are compacted with their count and the best row per order
+    is a partial aggregate, so no order's rows are gathered in one task; one
+    copy of the best row is accepted and the rest of the rows are expanded
+    back with their status.
+    """
     known = (customer_orders.select("order_id").distinct()
              .withColumn("_known", F.lit(True)))
     rating = F.col("rating")
     bad = rating.isNull() | (rating < 1) | (rating > 5)
-    rows = (ratings.select("order_id", "rating", "rated_at")
+    rows = (compact(ratings.select("order_id", "rating", "rated_at"),
+                    ["order_id", "rating", "rated_at"])
             .join(known, "order_id", "left")
             .withColumn("_reason", F.when(bad, F.lit("bad_rating"))
                         .when(F.col("_known").isNull(), F.lit("unknown_order"))))
-    best_first = (Window.partitionBy("order_id", "_reason")
-                  .orderBy(F.desc("rated_at"), F.desc("rating")))
-    return (rows.withColumn("_rank", F.row_number().over(best_first))
-            .select("order_id", "rating", "rated_at",
-                    F.coalesce(F.col("_reason"),
-                               F.when(F.col("_rank") == 1, F.lit("accepted"))
-                               .otherwise(F.lit("superseded"))).alias("status")))
+    valid = rows.where(F.col("_reason").isNull())
+    best = (latest_per_key(valid, ["order_id"], ["rated_at", "rating"])
+            .withColumn("_best", F.lit(True)))
+    marked = rows.join(best, ["order_id", "rated_at", "rating"], "left")
+    is_best = F.col("_best").isNotNull() & F.col("_reason").isNull()
+    accepted = (marked.where(is_best)
+                .withColumn("status", F.lit("accepted")).withColumn(WEIGHT, F.lit(1)))
+    rest = (marked.withColumn(WEIGHT, F.col(WEIGHT) - F.when(is_best, 1).otherwise(0))
+            .where(F.col(WEIGHT) > 0)
+            .withColumn("status", F.coalesce(F.col("_reason"), F.lit("superseded"))))
+    cols = ["order_id", "rating", "rated_at", "status"]
+    both = accepted.select(*cols, WEIGHT).unionByName(rest.select(*cols, WEIGHT))
+    return expand(both, spread=["order_id", "rated_at"]).select(*cols)
 
 
 def accepted_ratings(ratings: DataFrame) -> DataFrame:

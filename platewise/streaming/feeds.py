@@ -23,9 +23,14 @@ def feed(spark: SparkSession, root: str, name: str,
     return typed(reader.parquet(f"{root.rstrip('/')}/{name}.parquet*"), name)
 
 
+# Layout version of stream state; a change to any batch-log format bumps it,
+# so new code never resumes from state it cannot read.
+STATE_VERSION = "v1"
+
+
 def stream_dir(spark: SparkSession, root: str, job: str) -> str:
     """Durable folder of one streaming job over one source folder."""
-    return state_path(spark, "streams", source_tag(root), job)
+    return state_path(spark, "streams", STATE_VERSION, source_tag(root), job)
 
 
 def run_until_caught_up(writer: DataStreamWriter, checkpoint: str) -> None:

@@ -130,3 +130,20 @@ def test_empty_tables(spark):
     assert orders.largest_delivery(co, ro).first()[0] is None
     assert orders.volume_by_hour(co).count() == 0
     assert prep.number_order_items(prep.clean_order_items(co)).count() == 0
+
+
+def test_rating_validation_accepts_exactly_one_copy(spark):
+    t1, t2 = datetime(2023, 1, 2, 10), datetime(2023, 1, 3, 10)
+    ratings = spark.createDataFrame(
+        [(1, 4, t2), (1, 4, t2), (1, 5, t1), (1, 9, t2), (1, None, t2), (2, 3, t1),
+         (7, 5, t1)], ddl("ratings"))
+    items = spark.createDataFrame(
+        [(o, 1, 1, "", "", t1, t1) for o in (1, 2)], ddl("customer_orders"))
+    def key(r):
+        return (r[0], r[1] or 0, r[2])
+
+    got = sorted(((r["order_id"], r["rating"], r["status"])
+                  for r in prep.validate_ratings(ratings, items).collect()), key=key)
+    assert got == sorted([(1, 4, "accepted"), (1, 4, "superseded"), (1, 5, "superseded"),
+                          (1, 9, "bad_rating"), (1, None, "bad_rating"), (2, 3, "accepted"),
+                          (7, 5, "unknown_order")], key=key)
