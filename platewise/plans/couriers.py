@@ -107,7 +107,8 @@ def delivery_speed(customer_orders: DataFrame, runner_orders: DataFrame) -> Data
         "duration", "count_pizza",
         F.concat(F.coalesce(tenths_to_text(tenths), F.lit("")), F.lit(" km/h"))
         .alias("avg_runner_speed_for_each_delivery"))
-        .orderBy(F.asc_nulls_first("runner_id"), F.asc_nulls_first("order_id")))
+        .orderBy(*[F.asc_nulls_first(k) for k in ("runner_id", "order_id", "distance",
+                                                  "duration")]))
 
 
 def courier_success_rate(runner_orders: DataFrame) -> DataFrame:

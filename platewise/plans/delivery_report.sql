@@ -23,4 +23,5 @@ SELECT customer_id, order_id, runner_id, rating, order_time, pickup_time,
          AS average_speed,
        COUNT(*) AS total_number_of_pizzas
 FROM t GROUP BY customer_id, order_id, runner_id, rating, order_time, pickup_time, duration
-ORDER BY order_id NULLS FIRST
+ORDER BY order_id NULLS FIRST, customer_id NULLS FIRST, runner_id NULLS FIRST, rating NULLS FIRST,
+         order_time NULLS FIRST, pickup_time NULLS FIRST, duration NULLS FIRST

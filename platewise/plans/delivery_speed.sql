@@ -22,4 +22,4 @@ SELECT runner_id, order_id, CAST(distance AS DOUBLE) AS distance, duration, coun
        COALESCE(CASE WHEN t % 10 = 0 THEN CAST(t // 10 AS VARCHAR)
                      ELSE CAST(t // 10 AS VARCHAR) || '.' || CAST(t % 10 AS VARCHAR) END, '')
          || ' km/h' AS avg_runner_speed_for_each_delivery
-FROM s ORDER BY runner_id NULLS FIRST, order_id NULLS FIRST
+FROM s ORDER BY runner_id NULLS FIRST, order_id NULLS FIRST, distance NULLS FIRST, duration NULLS FIRST

@@ -125,4 +125,6 @@ def delivery_report(customer_orders: DataFrame, runner_orders: DataFrame,
         dur.alias("delivery_duration"),
         F.when(dur != 0, speed).alias("average_speed"),
         "total_number_of_pizzas")
-        .orderBy(F.asc_nulls_first("order_id")))
+        .orderBy(*[F.asc_nulls_first(k) for k in (
+            "order_id", "customer_id", "runner_id", "rating", "order_time", "pickup_time",
+            "delivery_duration")]))

@@ -35,3 +35,16 @@ def test_matches_reference_sql(spark, name, folder):
     sql = reference_sql(name)
     result = find_job(name)(spark, root)
     assert_same_rows(result, duckdb_result(root, sql))
+
+
+# Queries whose result order is part of what they return.
+ORDERED = ["volume_by_hour", "delivery_speed", "courier_success_rate", "order_item_labels",
+           "order_item_labels_exclude", "delivery_report", "sort_rows", "top_k"]
+
+
+@pytest.mark.parametrize("name", ORDERED)
+def test_sorted_queries_keep_their_order(spark, name):
+    from tests.conftest import data_root
+    root = f"{data_root()}/sf0.01"
+    assert_same_rows(find_job(name)(spark, root), duckdb_result(root, reference_sql(name)),
+                     ordered=True)
