@@ -11,7 +11,7 @@ from platewise.operators.latest import latest_per_key
 from platewise.plans import delivery_prep as prep
 from platewise.plans.loyalty import points_per_item
 from platewise.session import source_tag
-from platewise.sources.store import save_table
+from platewise.sources.store import read_saved, save_table
 from platewise.sources.tables import ddl, read_table
 from platewise.streaming.batch_log import (BATCH, append_batch, read_deduplicated, read_log)
 from platewise.streaming.feeds import feed, run_until_caught_up, stream_dir
@@ -67,11 +67,41 @@ def upsert_delivery_status(spark: SparkSession, root: str,
 
     stream = feed(spark, root, "runner_orders", max_files_per_trigger)
     run_until_caught_up(stream.writeStream.foreachBatch(merge), checkpoint)
-    log = read_log(spark, updates, ddl("runner_orders")).drop(BATCH)
-    status = prep.status_from_raw(latest_per_key(log, ["order_id"], prep.STATUS_ORDER))
+    merged = _compact_status(spark, root, updates)
+    status = prep.status_from_raw(merged)
     return save_table(status, f"delivery_{source_tag(root)}", "delivery_status_live")
 
 
+def _compact_status(spark: SparkSession, root: str, updates: str) -> DataFrame:
+    """Merge the update batches not yet in the raw status snapshot into it.
+
+    The snapshot keeps the raw best record per order (the merge ordering
+    compares raw text) and, in a one-row table, the last batch id it covers;
+    only later batch partitions of the log are read.  Taking the maximum is
+    idempotent, so a batch merged twice changes nothing.
+    """
+    database = f"delivery_{source_tag(root)}"
+    log = read_log(spark, updates, ddl("runner_orders"))
+    newest = log.agg(F.max(BATCH)).first()[0]
+    rows = log.drop(BATCH)
+    if spark.catalog.tableExists(f"{database}.delivery_status_snapshot"):
+        base = read_saved(spark, database, "delivery_status_snapshot")
+        through = None
+        # A run stopped between the two writes leaves no progress row; the
+        # whole log is then merged again, which gives the same result.
+        if spark.catalog.tableExists(f"{database}.delivery_status_progress"):
+            through = read_saved(spark, database, "delivery_status_progress").first()["through"]
+        if through is not None and newest is not None and newest <= through:
+            return base
+        fresh = log if through is None else log.where(F.col(BATCH) > through)
+        rows = base.unionByName(fresh.drop(BATCH))
+    snapshot = save_table(latest_per_key(rows, ["order_id"], prep.STATUS_ORDER)
+                          .select(*prep.RUN_COLUMNS), database, "delivery_status_snapshot")
+    save_table(spark.createDataFrame([(newest,)], "through bigint"), database,
+               "delivery_status_progress")
+    return snapshot
+
+
 def stream_courier_deliveries(spark: SparkSession, root: str,
                               max_files_per_trigger: int | None = None) -> DataFrame:
     """Delivered and cancelled orders per courier on each order's current
