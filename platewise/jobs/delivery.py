@@ -308,7 +308,7 @@ def rating_model(spark: SparkSession, root: str) -> DataFrame:
 
     t = Tables(spark, root)
     status = prep.latest_delivery_status(t.runner_orders)
-    accepted = validate_ratings(spark, root).where("status = 'accepted'")
+    accepted = prep.validate_ratings(t.ratings, t.customer_orders).where("status = 'accepted'")
     features = model_plan.order_features(t.customer_orders, status)
     labelled = save_table(model_plan.labelled_orders(features, accepted),
                           delivery_database(root), "rating_features")
