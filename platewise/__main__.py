@@ -48,6 +48,8 @@ def main(argv: list[str] | None = None) -> None:
     parser.add_argument("--list", action="store_true", help="list the jobs and exit")
     parser.add_argument("--show", type=int, default=20, help="rows to print")
     parser.add_argument("--save", help="store the result as DATABASE.TABLE instead")
+    parser.add_argument("--large-scale", action="store_true",
+                        help="apply the settings for multi-terabyte inputs")
     args = parser.parse_args(argv)
     jobs = available_jobs()
     if args.list or not args.job:
@@ -60,7 +62,7 @@ def main(argv: list[str] | None = None) -> None:
     from platewise.session import build_session
     from platewise.sources.store import save_table
 
-    spark = build_session(f"platewise-{args.job}")
+    spark = build_session(f"platewise-{args.job}", large_scale=args.large_scale)
     result = jobs[args.job](spark, args.root)
     if args.save:
         database, table = args.save.split(".", 1)

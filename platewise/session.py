@@ -18,13 +18,34 @@ DEFAULT_CONF = {
 }
 
 
+# Settings for clusters reading tens of terabytes.  Shuffles start with many
+# partitions (a 20 TB shuffle gives ~1.2 GB each) and adaptive execution
+# coalesces them towards the advisory size; scans read 512 MB splits; a
+# partition five times the median and over 512 MB counts as skewed and is
+# split; stream state lives in RocksDB instead of executor memory.
+LARGE_SCALE_CONF = {
+    "spark.sql.shuffle.partitions": "16384",
+    "spark.sql.adaptive.advisoryPartitionSizeInBytes": "256m",
+    "spark.sql.adaptive.coalescePartitions.parallelismFirst": "false",
+    "spark.sql.files.maxPartitionBytes": "512m",
+    "spark.sql.adaptive.skewJoin.skewedPartitionFactor": "5",
+    "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "512m",
+    "spark.sql.autoBroadcastJoinThreshold": "32m",
+    "spark.sql.streaming.stateStore.providerClass":
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
+}
+
+
 def build_session(app_name: str = "platewise", master: str | None = None,
-                  conf: dict[str, str] | None = None) -> SparkSession:
-    """Create (or reuse) a session with the platewise defaults applied."""
+                  conf: dict[str, str] | None = None,
+                  large_scale: bool = False) -> SparkSession:
+    """Create (or reuse) a session with the platewise defaults applied;
+    ``large_scale`` adds LARGE_SCALE_CONF.  Explicit ``conf`` wins."""
     builder = SparkSession.builder.appName(app_name)
     if master:
         builder = builder.master(master)
-    for key, value in {**DEFAULT_CONF, **(conf or {})}.items():
+    sized = LARGE_SCALE_CONF if large_scale else {}
+    for key, value in {**DEFAULT_CONF, **sized, **(conf or {})}.items():
         builder = builder.config(key, value)
     return builder.getOrCreate()
 
