@@ -1,11 +1,12 @@
 """Gap-free row ids 1..N in a total order, without a single-partition window.
 
 A window with no PARTITION BY moves every row into one task.  Instead the
-rows are cut into ranges of the leading (integer) sort column, each range is
-numbered by its own window, and each range's offset is the running total of
-the row counts of the ranges before it.  Only the per-range counts, one row
-per range, are brought together; their number is fixed from the data's row
-count, so the broadcast of offsets has a known bound.
+rows are cut into ranges of the leading (integer) sort column at its
+approximate quantiles, each range is numbered by its own window, and each
+range's offset is the running total of the row counts of the ranges before
+it.  Only the per-range counts, one row per range, are brought together;
+their number is fixed from the data's row count and capped, so the broadcast
+of offsets has a known bound.
 """
 
 from __future__ import annotations
@@ -13,6 +14,7 @@ from __future__ import annotations
 import math
 from collections.abc import Sequence
 
+from pyspark.ml.feature import Bucketizer
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -28,22 +30,32 @@ def assign_row_ids(df: DataFrame, order: Sequence[Column], lead: str,
                    rows_per_range: int = ROWS_PER_RANGE) -> DataFrame:
     """Add ``id_col`` numbering rows 1..N in ``order``.
 
-    ``lead`` is a non-NULL integer column that is the first key of ``order``
-    (ascending).  Rows equal in every ``order`` key get distinct ids in an
-    arbitrary order.  The input should be a stored table: it is read twice.
+    ``lead`` is a non-NULL integer column (below 2^53) that is the first key
+    of ``order`` (ascending).  Ranges of ``lead`` are cut at approximate
+    quantiles, so they hold similar row counts however the values are
+    spread; rows sharing a ``lead`` value always share a range.  Rows equal
+    in every ``order`` key get distinct ids in an arbitrary order.  The input
+    should be a stored table: it is read more than once.
     """
-    stats = df.agg(F.min(lead).alias("lo"), F.max(lead).alias("hi"),
-                   F.count(F.lit(1)).alias("n")).first()
-    if stats is None or not stats["n"]:
+    spark = df.sparkSession
+    total = df.count()
+    if not total:
         return df.withColumn(id_col, F.lit(None).cast("bigint")).limit(0)
-    lo, hi, n = int(stats["lo"]), int(stats["hi"]), int(stats["n"])
+    try:
+        parallelism = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    except ValueError:
+        parallelism = spark.sparkContext.defaultParallelism
     # At least one range per shuffle partition, so small inputs still use
     # every core; at most MAX_RANGES.
-    parallelism = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    ranges = min(MAX_RANGES, max(parallelism, math.ceil(n / rows_per_range)))
-    width = max(1, math.ceil((hi - lo + 1) / ranges))
-    with_range = df.withColumn(
-        "_range", F.call_function("div", F.col(lead) - F.lit(lo), F.lit(width)))
+    ranges = min(MAX_RANGES, max(parallelism, math.ceil(total / rows_per_range)))
+    probabilities = [i / ranges for i in range(1, ranges)]
+    error = max(1e-6, 0.5 / ranges)
+    bounds = sorted(set(df.approxQuantile(lead, probabilities, error))) if probabilities else []
+    splits = [-math.inf, *[float(b) for b in bounds], math.inf]
+    bucketizer = Bucketizer(splits=splits, inputCol="_lead", outputCol="_bucket")
+    with_range = (bucketizer.transform(df.withColumn("_lead", F.col(lead).cast("double")))
+                  .withColumn("_range", F.col("_bucket").cast("int"))
+                  .drop("_lead", "_bucket"))
     counts = with_range.groupBy("_range").agg(F.count(F.lit(1)).alias("_cnt"))
     # At most `ranges` rows: the running total over them is cheap and bounded.
     offsets = counts.select(

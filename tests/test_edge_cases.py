@@ -147,3 +147,13 @@ def test_rating_validation_accepts_exactly_one_copy(spark):
     assert got == sorted([(1, 4, "accepted"), (1, 4, "superseded"), (1, 5, "superseded"),
                           (1, 9, "bad_rating"), (1, None, "bad_rating"), (2, 3, "accepted"),
                           (7, 5, "unknown_order")], key=key)
+
+
+def test_record_ids_with_unevenly_spread_order_ids(spark):
+    from platewise.operators.row_ids import assign_row_ids
+    ids = [*range(1, 2001), *(10**12 + i for i in range(5)), 7, 7]
+    df = spark.createDataFrame([(i, i % 3) for i in ids], "order_id bigint, k int")
+    got = assign_row_ids(df, [F.col("order_id"), F.col("k")], lead="order_id").collect()
+    by_id = sorted((r["record_id"], r["order_id"]) for r in got)
+    assert [i for i, _ in by_id] == list(range(1, len(ids) + 1))
+    assert [o for _, o in by_id] == sorted(ids)
