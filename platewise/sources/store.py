@@ -3,7 +3,7 @@
 A table is written to a fresh version folder under the shared storage root,
 then the catalog entry is pointed at it.  Readers see either the previous or
 the new version, never a half-written one; a run stopped part-way leaves an
-unreferenced folder and the next run simply writes another version.  Nothing
+unused folder and the next run simply writes another version.  Nothing
 is appended, so any number of reruns gives the same tables.
 """
 

@@ -10,7 +10,7 @@ import pytest
 import platewise.jobs
 import platewise.plans.blocks
 import platewise.streaming.jobs
-from platewise.plans import reference_sql, reference_sql_names
+from platewise.plans import expected_sql, expected_sql_names
 from tests.compare import assert_same_rows, duckdb_result
 
 
@@ -24,15 +24,15 @@ def find_job(name: str):
     raise LookupError(name)
 
 
-NAMES = reference_sql_names()
+NAMES = expected_sql_names()
 
 
 @pytest.mark.parametrize("name", NAMES)
 @pytest.mark.parametrize("folder", ["sf0.01", "odd"])
-def test_matches_reference_sql(spark, name, folder):
+def test_matches_its_duckdb_statement(spark, name, folder):
     from tests.conftest import data_root
     root = f"{data_root()}/{folder}"
-    sql = reference_sql(name)
+    sql = expected_sql(name)
     result = find_job(name)(spark, root)
     assert_same_rows(result, duckdb_result(root, sql))
 
@@ -46,5 +46,5 @@ ORDERED = ["volume_by_hour", "delivery_speed", "courier_success_rate", "order_it
 def test_sorted_queries_keep_their_order(spark, name):
     from tests.conftest import data_root
     root = f"{data_root()}/sf0.01"
-    assert_same_rows(find_job(name)(spark, root), duckdb_result(root, reference_sql(name)),
+    assert_same_rows(find_job(name)(spark, root), duckdb_result(root, expected_sql(name)),
                      ordered=True)

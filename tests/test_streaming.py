@@ -8,7 +8,7 @@ import tempfile
 import pyarrow.parquet as pq
 import pytest
 
-from platewise.plans import reference_sql
+from platewise.plans import expected_sql
 from platewise.streaming import jobs
 from tests.compare import assert_same_rows, duckdb_result
 from tests.conftest import data_root
@@ -49,6 +49,6 @@ def test_restart_with_small_batches_matches_batch_answer(spark, job):
     for path in paths[2:]:
         os.link(path, path.replace(staged, work))
     result = run(spark, work, max_files_per_trigger=1)
-    assert_same_rows(result, duckdb_result(src, reference_sql(job)))
+    assert_same_rows(result, duckdb_result(src, expected_sql(job)))
     # A rerun with nothing new changes nothing.
-    assert_same_rows(run(spark, work), duckdb_result(src, reference_sql(job)))
+    assert_same_rows(run(spark, work), duckdb_result(src, expected_sql(job)))
