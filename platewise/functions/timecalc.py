@@ -33,3 +33,15 @@ def anchored_week(d: Column, anchor: str) -> Column:
 def weekday_name(t: Column) -> Column:
     """Full English weekday name, 'Monday' .. 'Sunday'."""
     return F.date_format(t, "EEEE")
+
+
+def as_utc_instant(t: Column) -> Column:
+    """A zone-free timestamp as the instant with that wall-clock time in UTC.
+
+    Built from day, hour, minute and second fields, so it is monotonic and
+    ignores the session time zone (a cast would shift across daylight-saving
+    changes).  Used where Spark needs an instant, such as stream watermarks.
+    """
+    seconds = (F.datediff(F.to_date(t), F.lit("1970-01-01").cast("date")).cast("bigint") * 86400
+               + F.hour(t) * 3600 + F.minute(t) * 60 + F.second(t))
+    return F.timestamp_seconds(seconds)

@@ -6,6 +6,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from platewise.functions.timecalc import as_utc_instant
 from platewise.operators.broadcast import bounded_broadcast
 from platewise.operators.latest import latest_per_key
 from platewise.plans import delivery_prep as prep
@@ -180,7 +181,7 @@ def stream_hourly_item_counts(spark: SparkSession, root: str,
         append_batch(batch, closed, batch_id)
 
     on_time = (rows.where(~F.col("_late"))
-               .withColumn("_closes", F.col("_closes").cast("timestamp"))
+               .withColumn("_closes", as_utc_instant(F.col("_closes")))
                .withWatermark("_closes", f"{60 + lateness_minutes} minutes")
                .groupBy("window_start", "_closes").agg(F.count(F.lit(1)).alias("items"))
                .select("window_start", "items"))

@@ -157,3 +157,15 @@ def test_record_ids_with_unevenly_spread_order_ids(spark):
     by_id = sorted((r["record_id"], r["order_id"]) for r in got)
     assert [i for i, _ in by_id] == list(range(1, len(ids) + 1))
     assert [o for _, o in by_id] == sorted(ids)
+
+
+def test_utc_instant_ignores_the_session_time_zone(spark):
+    from platewise.functions.timecalc import as_utc_instant
+    df = spark.createDataFrame([(datetime(2023, 3, 12, 2, 30, 0),)], "t timestamp_ntz")
+    previous = spark.conf.get("spark.sql.session.timeZone")
+    try:
+        spark.conf.set("spark.sql.session.timeZone", "America/New_York")
+        got = df.select(F.unix_seconds(as_utc_instant(F.col("t")))).first()[0]
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", previous)
+    assert got == int((datetime(2023, 3, 12, 2, 30) - datetime(1970, 1, 1)).total_seconds())

@@ -52,3 +52,18 @@ def test_restart_with_small_batches_matches_batch_answer(spark, job):
     assert_same_rows(result, duckdb_result(src, expected_sql(job)))
     # A rerun with nothing new changes nothing.
     assert_same_rows(run(spark, work), duckdb_result(src, expected_sql(job)))
+
+
+def test_closed_hours_carry_their_final_on_time_count(spark):
+    src = f"{data_root()}/sf0.01"
+    work = tempfile.mkdtemp(prefix="platewise-feed-")
+    os.makedirs(f"{work}/customer_orders.parquet")
+    # The feed arrives in received_at order, as the order app sends it.
+    split_feed(src, work, "customer_orders", 4)
+    final = {r["window_start"]: r["items"]
+             for r in jobs.stream_hourly_item_counts(spark, work, max_files_per_trigger=1)
+             .collect()}
+    closed = {r["window_start"]: r["items"]
+              for r in jobs.closed_hourly_item_counts(spark, work).collect()}
+    assert closed and len(closed) < len(final)
+    assert all(final[w] == n for w, n in closed.items())
