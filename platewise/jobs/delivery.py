@@ -203,6 +203,11 @@ def courier_scorecard(spark: SparkSession, root: str) -> DataFrame:
     return couriers.courier_scorecard(t.runners, status, prep.accepted_ratings(t.ratings))
 
 
+def courier_shift_load(spark: SparkSession, root: str) -> DataFrame:
+    status = prep.latest_delivery_status(Tables(spark, root).runner_orders)
+    return couriers.courier_shift_load(status)
+
+
 def courier_reassignment_history(spark: SparkSession, root: str) -> DataFrame:
     return couriers.courier_reassignment_history(Tables(spark, root).runner_orders)
 

@@ -168,3 +168,17 @@ def approx_delivery_minutes_quantiles(runner_orders: DataFrame,
         F.count(F.lit(1)).alias("n"),
         F.percentile_approx("duration", 0.5, accuracy).cast("int").alias("p50"),
         F.percentile_approx("duration", 0.9, accuracy).cast("int").alias("p90"))
+
+
+def courier_shift_load(status: DataFrame) -> DataFrame:
+    """Per courier and pickup day, on each order's current status: orders
+    picked up and delivered, first and last pickup, and minutes spent on
+    delivered trips.  ``status`` is one cleaned row per order."""
+    picked = status.where(F.col("pickup_time").isNotNull())
+    return picked.groupBy("runner_id", F.to_date("pickup_time").alias("pickup_date")).agg(
+        F.count(F.lit(1)).alias("picked_up_orders"),
+        F.count(F.when(F.col("delivered"), 1)).alias("delivered_orders"),
+        F.min("pickup_time").alias("first_pickup"),
+        F.max("pickup_time").alias("last_pickup"),
+        F.sum(F.when(F.col("delivered"), F.col("duration"))).cast("bigint")
+        .alias("delivery_minutes"))
