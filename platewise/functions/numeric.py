@@ -35,3 +35,18 @@ def tenths_to_text(tenths: Column) -> Column:
     whole = F.call_function("div", tenths, F.lit(10)).cast("string")
     frac = tenths % 10
     return F.when(frac == 0, whole).otherwise(F.concat(whole, F.lit("."), frac.cast("string")))
+
+
+def speed_tenths(distance_km: Column, minutes: Column) -> Column:
+    """Speed in km/h for one trip, rounded half up to 0.1, scaled by 10.
+
+    ``distance_km`` is an exact decimal with at most six decimals.  Per row
+    this uses exact 64-bit integer arithmetic on micro-kilometres, which stays
+    in generated code (decimal division would work on arbitrary-precision
+    numbers row by row); a value too large for it gives NULL.  A zero or NULL
+    duration gives NULL.
+    """
+    micro = (distance_km * 1_000_000).try_cast("bigint")
+    den = F.when(minutes != 0, minutes.cast("bigint")) * 1_000_000
+    numerator = F.try_add(F.try_multiply(micro, F.lit(1200)), den)
+    return F.call_function("div", numerator, den * 2)

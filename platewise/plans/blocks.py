@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from platewise.functions import cleaning as C
-from platewise.functions.numeric import int_div, tenths_half_up, tenths_to_double
+from platewise.functions.numeric import int_div, speed_tenths, tenths_to_double
 from platewise.functions.timecalc import minute_boundaries, sunday_week, weekday_name
 from platewise.operators.broadcast import bounded_broadcast
 from platewise.operators.lists import explode_list, id_text
@@ -497,5 +497,5 @@ def math_int_divide(spark: SparkSession, root: str) -> DataFrame:
 def math_round(spark: SparkSession, root: str) -> DataFrame:
     """Speed of each delivered row in km/h to one decimal, halves up."""
     runs = prep.delivered_runs(read_table(spark, root, "runner_orders"))
-    speed = tenths_to_double(tenths_half_up(F.col("distance_exact") * 60, F.col("duration")))
+    speed = tenths_to_double(speed_tenths(F.col("distance_exact"), F.col("duration")))
     return runs.select("order_id", "runner_id", speed.alias("km_per_hour"))

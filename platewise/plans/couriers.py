@@ -11,8 +11,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from platewise.functions import cleaning as C
-from platewise.functions.numeric import (int_div, tenths_half_up, tenths_to_double,
-                                         tenths_to_text)
+from platewise.functions.numeric import (int_div, speed_tenths, tenths_half_up,
+                                         tenths_to_double, tenths_to_text)
 from platewise.functions.timecalc import anchored_week, minute_boundaries, sunday_week
 from platewise.plans.delivery_prep import clean_runs, delivered_runs
 
@@ -101,7 +101,7 @@ def delivery_speed(customer_orders: DataFrame, runner_orders: DataFrame) -> Data
     grouped = (runs.join(items, "order_id")
                .groupBy("runner_id", "order_id", "distance_exact", "duration")
                .agg(F.sum("_items").alias("count_pizza")))
-    tenths = tenths_half_up(F.col("distance_exact") * 60, F.col("duration"))
+    tenths = speed_tenths(F.col("distance_exact"), F.col("duration"))
     return (grouped.select(
         "runner_id", "order_id", F.col("distance_exact").cast("double").alias("distance"),
         "duration", "count_pizza",

@@ -169,3 +169,23 @@ def test_utc_instant_ignores_the_session_time_zone(spark):
     finally:
         spark.conf.set("spark.sql.session.timeZone", previous)
     assert got == int((datetime(2023, 3, 12, 2, 30) - datetime(1970, 1, 1)).total_seconds())
+
+
+def test_integer_speed_matches_exact_decimal_rounding(spark):
+    from decimal import Decimal
+
+    from platewise.functions.numeric import speed_tenths, tenths_half_up
+    # Made-up trips, including exact halves (0.25 km in 2 min is 7.5 km/h) and
+    # a distance too large for 64-bit micro-kilometres.
+    trips = [(Decimal(f"{d}.{f:02d}"), m) for d in (0, 1, 7, 23, 149) for f in (0, 5, 25, 50, 99)
+             for m in (1, 2, 3, 7, 40)]
+    trips += [(Decimal("0.25"), 2), (Decimal("12.3"), 0), (Decimal("99999999999999.0"), 5)]
+    df = spark.createDataFrame(trips, "d decimal(20,6), m int")
+    rows = df.select(speed_tenths(F.col("d"), F.col("m")).alias("fast"),
+                     tenths_half_up(F.col("d") * 60, F.col("m")).alias("exact"), "d").collect()
+    for r in rows:
+        if r["d"] > 10**9:
+            assert r["fast"] is None
+        else:
+            assert r["fast"] == r["exact"], r
+    assert [r["fast"] for r in rows if r["d"] == Decimal("0.25") and r["exact"] == 75]
