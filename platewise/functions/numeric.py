@@ -50,3 +50,22 @@ def speed_tenths(distance_km: Column, minutes: Column) -> Column:
     den = F.when(minutes != 0, minutes.cast("bigint")) * 1_000_000
     numerator = F.try_add(F.try_multiply(micro, F.lit(1200)), den)
     return F.call_function("div", numerator, den * 2)
+
+
+def micro_km(distance_km: Column) -> Column:
+    """An exact decimal distance as whole micro-kilometres (bigint); NULL when
+    it does not fit."""
+    return (distance_km * 1_000_000).try_cast("bigint")
+
+
+def mean_speed_tenths(total_micro_km: Column, trips: Column, minutes: Column) -> Column:
+    """Mean speed of ``trips`` trips of ``minutes`` each covering
+    ``total_micro_km`` in all, in km/h rounded half up to 0.1, scaled by 10.
+
+    Exact 64-bit integer arithmetic; NULL when there are no trips, the
+    duration is zero or NULL, or a value does not fit.
+    """
+    den = F.try_multiply(F.when((minutes != 0) & (trips != 0), minutes.cast("bigint")) * trips,
+                         F.lit(1_000_000))
+    numerator = F.try_add(F.try_multiply(total_micro_km, F.lit(1200)), den)
+    return F.call_function("div", numerator, den * 2)

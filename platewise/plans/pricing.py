@@ -12,7 +12,7 @@ from decimal import Decimal
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from platewise.functions.numeric import tenths_half_up, tenths_to_double
+from platewise.functions.numeric import mean_speed_tenths, micro_km, tenths_to_double
 from platewise.functions.timecalc import minute_boundaries
 from platewise.functions import cleaning as C
 from platewise.operators.broadcast import bounded_broadcast
@@ -100,10 +100,12 @@ def delivery_report(customer_orders: DataFrame, runner_orders: DataFrame,
 
     Each side is aggregated per order before the three-way join, and the
     triple count and speed sums are products of the per-side counts.
+    Distances are summed as whole micro-kilometres, so the mean speed is
+    exact integer arithmetic.
     """
     items = (customer_orders.groupBy("order_id", "customer_id", "order_time")
              .agg(F.count(F.lit(1)).alias("_ci")))
-    d = F.col("distance_exact")
+    d = micro_km(F.col("distance_exact"))
     runs = (delivered_runs(runner_orders)
             .groupBy("order_id", "runner_id", "pickup_time", "duration")
             .agg(F.count(F.lit(1)).alias("_cr"), F.sum(d).alias("_dsum"),
@@ -118,7 +120,7 @@ def delivery_report(customer_orders: DataFrame, runner_orders: DataFrame,
         F.sum(w * F.col("_dsum")).alias("_dist"),
         F.sum(w * F.col("_dn")).alias("_speeds"))
     dur = F.col("duration")
-    speed = tenths_to_double(tenths_half_up(F.col("_dist") * 60, dur * F.col("_speeds")))
+    speed = tenths_to_double(mean_speed_tenths(F.col("_dist"), F.col("_speeds"), dur))
     return (grouped.select(
         "customer_id", "order_id", "runner_id", "rating", "order_time", "pickup_time",
         minute_boundaries(F.col("order_time"), F.col("pickup_time")).alias("time_to_delivery"),
