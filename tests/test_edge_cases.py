@@ -189,3 +189,23 @@ def test_integer_speed_matches_exact_decimal_rounding(spark):
         else:
             assert r["fast"] == r["exact"], r
     assert [r["fast"] for r in rows if r["d"] == Decimal("0.25") and r["exact"] == 75]
+
+
+def test_large_lookup_fallback_names_lists_like_the_map(spark):
+    from platewise.operators.broadcast import fits
+    from platewise.operators.lists import list_names_table
+    lookup = spark.createDataFrame([("1", "Anchovy"), ("4", "Mozzarella"), ("12", "Ham")],
+                                   "id_text string, name string")
+    combos = spark.createDataFrame(
+        [("4, 1, x, 4", ""), ("", "12"), (" 12,1 ", "99, 4"), ("", "")],
+        "exclusions string, extras string")
+    lists = {"exclusions": "removed", "extras": "added"}
+    as_map = list_names_table(combos, lists, lookup, max_lookup_rows=100)
+    as_join = list_names_table(combos, lists, lookup, max_lookup_rows=0)
+    assert not fits(lookup, 0) and fits(lookup, 3)
+
+    def rows(df):
+        return sorted((r["exclusions"], r["extras"], tuple(r["removed"]), tuple(r["added"]))
+                      for r in df.collect())
+    assert rows(as_map) == rows(as_join)
+    assert ("4, 1, x, 4", "", ("Mozzarella", "Anchovy", "Mozzarella"), ()) in rows(as_join)
