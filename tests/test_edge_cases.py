@@ -209,3 +209,14 @@ def test_large_lookup_fallback_names_lists_like_the_map(spark):
                       for r in df.collect())
     assert rows(as_map) == rows(as_join)
     assert ("4, 1, x, 4", "", ("Mozzarella", "Anchovy", "Mozzarella"), ()) in rows(as_join)
+
+
+def test_weights_expand_to_exact_counts_across_chunks(spark):
+    from platewise.operators.weights import WEIGHT, compact, expand
+    df = spark.createDataFrame([("a", 2500), ("b", 1024), ("c", 1025), ("d", 1)],
+                               f"k string, {WEIGHT} bigint")
+    for spread in ((), ("k",)):
+        got = dict(expand(df, spread=spread).groupBy("k").count().collect())
+        assert got == {"a": 2500, "b": 1024, "c": 1025, "d": 1}
+    round_trip = compact(expand(df), ["k"])
+    assert sorted(tuple(r) for r in round_trip.collect()) == sorted(tuple(r) for r in df.collect())
