@@ -194,8 +194,15 @@ def stream_hourly_item_counts(spark: SparkSession, root: str,
                                               F.sum("late_items").alias("late_items"))
 
 
-def closed_hourly_item_counts(spark: SparkSession, root: str) -> DataFrame:
-    """Hours the hourly stream has closed, with their final on-time count."""
+def closed_hourly_item_counts(spark: SparkSession, root: str,
+                              max_files_per_trigger: int | None = None) -> DataFrame:
+    """Hours the hourly stream has closed, with their final on-time count.
+
+    Drains the order feed first (through ``stream_hourly_item_counts``), so
+    the result covers everything that has arrived; hours whose closing time
+    the stream has not yet passed are not listed.
+    """
+    stream_hourly_item_counts(spark, root, max_files_per_trigger=max_files_per_trigger)
     base = stream_dir(spark, root, "hourly_item_counts")
     return read_deduplicated(spark, f"{base}/closed", "window_start timestamp_ntz, items bigint",
                              ["window_start"]).drop(BATCH)
