@@ -12,13 +12,15 @@ it and hold no payload.  Smaller payloads are always stored.  A line that is no
 header of the archive's version, or a record cut off at the end, raises an error
 that names the archive and the place.
 
-Archives are read whole, one at a time, so an archive has to fit in a task's
-memory; by custom they have 100 MB.
+Archives may be compressed with gzip; those written are.  They are read whole,
+one at a time, so an archive has to fit in a task's memory; by custom they have
+100 MB.
 """
 
 from __future__ import annotations
 
 import base64
+import gzip
 import hashlib
 import re
 import uuid
@@ -91,12 +93,17 @@ def arc_records(name: str, content: bytes) -> Iterator[tuple]:
         place = end + 1 + length
 
 
+def _content(data: pa.Scalar) -> bytes:
+    raw = data.as_py()
+    return gzip.decompress(raw) if raw[:2] == b"\x1f\x8b" else raw
+
+
 def read_arc(spark: SparkSession, path: str) -> DataFrame:
     """All records of the ARC archives under ``path``."""
     def parse(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for name, content in zip(*batch.columns):
-                yield from _in_batches(arc_records(name.as_py(), content.as_py()), _NAMES,
+                yield from _in_batches(arc_records(name.as_py(), _content(content)), _NAMES,
                                        {"http", "payload"}, {"place", "payload_bytes"})
 
     files = spark.read.format("binaryFile").load(path)
@@ -147,7 +154,7 @@ def convert(records: DataFrame, rank: F.Column, least: int = LEAST_REVISIT) -> s
     rows = records.drop("_rank").join(later, ["archive", "place"], "left")
     # Text output writes the bytes as they are, with two line ends after each.
     (rows.mapInArrow(write, "record binary").select(F.col("record").cast("string"))
-     .write.option("lineSep", "\r\n\r\n").text(path))
+     .write.option("lineSep", "\r\n\r\n").option("compression", "gzip").text(path))
     return path
 
 
@@ -178,7 +185,7 @@ def read_warc(spark: SparkSession, path: str) -> DataFrame:
     def parse(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for name, content in zip(*batch.columns):
-                yield from _in_batches(warc_records(name.as_py(), content.as_py()), names, {"http", "payload"},
+                yield from _in_batches(warc_records(name.as_py(), _content(content)), names, {"http", "payload"},
                                        {"payload_bytes"})
 
     files = spark.read.format("binaryFile").load(path)

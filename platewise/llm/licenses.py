@@ -103,7 +103,7 @@ def find_notices(files: DataFrame, templates: dict[str, list[str]] = TEMPLATES,
     similarity (of the best passage that has a word of a template)."""
     vocabulary = sorted({w for texts in templates.values() for t in texts for w in _words(t.encode())})
     frequency, total = document_frequency(files, vocabulary, text), files.count()
-    # No passage can be similar without one of each template's rarer words.
+    # Compared are passages that speak of a licence or have a template's rarest word.
     names = [c for c in files.columns if c not in (text, "notice", "similarity")]
     license_file = re.compile(LICENSE_FILE)
     matcher = Matcher(templates, frequency, total)

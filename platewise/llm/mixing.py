@@ -148,11 +148,11 @@ def add_probability(docs: DataFrame, mixture: Mixture | None, seed: int = 1,
         cells = {f"{a}\t{b}": x * y / mixture.scale for a, x in mixture.languages.items()
                  for b, y in mixture.topics.items()}
         by_cell = F.create_map(*[F.lit(x) for pair in cells.items() for x in pair])
-        rows = rows.join(mixture.sources, "_source", "left")
-        probability = F.least(F.lit(1.0), F.coalesce(F.col("factor") * F.try_element_at(by_cell, "_cell"), F.lit(1.0)))
+        rows = rows.join(mixture.sources.withColumnRenamed("factor", "_factor"), "_source", "left")
+        probability = F.least(F.lit(1.0), F.coalesce(F.col("_factor") * F.try_element_at(by_cell, "_cell"), F.lit(1.0)))
     draw = F.pmod(F.xxhash64("doc_id", "text", F.lit(seed)), F.lit(1 << 40)) / float(1 << 40)
     rows = rows.withColumns({"_probability": probability, "_topic": F.split("_cell", "\t")[1]})
-    return rows.withColumn("_sampled", draw < F.col("_probability")).drop("_source", "_cell", "factor")
+    return rows.withColumn("_sampled", draw < F.col("_probability")).drop("_source", "_cell", "_factor")
 
 
 def sample_mixture(docs: DataFrame) -> DataFrame:
