@@ -55,7 +55,7 @@ def distance_decimal(c: Column) -> Column:
 
 def parse_distance(c: Column) -> Column:
     """Distance text in km as a double; NULL for other units or junk."""
-    return distance_decimal(c).cast("double")
+    return F.regexp_extract(F.trim(c), DISTANCE_PATTERN, 1).try_cast("double")
 
 
 def parse_duration(c: Column) -> Column:

@@ -58,13 +58,13 @@ def create_table(spark: SparkSession, root: str) -> DataFrame:
 
 def insert_append(spark: SparkSession, root: str) -> DataFrame:
     """Start an empty purchases table, append rows before and from mid-2024 in
-    two steps, read it back: every row once."""
+    two steps, read it back: every row once.  Columns go by name, not by place."""
     purchases = read_table(spark, root, "purchases")
     save_table(purchases.limit(0), _db(root), "purchases_appended")
     cut = F.lit("2024-07-01").cast("date")
     early = purchases.where((F.col("order_date") < cut) | F.col("order_date").isNull())
     for part in (early, purchases.where(F.col("order_date") >= cut)):
-        part.write.insertInto(f"{_db(root)}.purchases_appended")
+        spark.sql(f"INSERT INTO `{_db(root)}`.purchases_appended BY NAME SELECT * FROM {{part}}", part=part)
     return read_saved(spark, _db(root), "purchases_appended")
 
 
@@ -76,10 +76,10 @@ def replace_table(spark: SparkSession, root: str) -> DataFrame:
 
 
 def materialize_temp(spark: SparkSession, root: str) -> DataFrame:
-    """Keep cleaned courier records as a session view and query the view."""
-    prep.clean_deliveries(read_table(spark, root, "runner_orders")).createOrReplaceTempView(
-        "cleaned_runs")
-    return spark.table("cleaned_runs").where("cancellation IS NULL")
+    """Store cleaned courier records once, for any number of later queries, and
+    query the stored rows."""
+    cleaned = prep.clean_deliveries(read_table(spark, root, "runner_orders"))
+    return save_table(cleaned, _db(root), "cleaned_runs").where("cancellation IS NULL")
 
 
 def add_identity(spark: SparkSession, root: str) -> DataFrame:
@@ -119,7 +119,8 @@ def filter_is_null(spark: SparkSession, root: str) -> DataFrame:
 def filter_and_or(spark: SparkSession, root: str) -> DataFrame:
     """Ordered pizzas of product 1 with an extras list, or of product 2."""
     items = read_table(spark, root, "customer_orders")
-    return items.where(((F.col("pizza_id") == 1) & (F.col("extras") != ""))
+    has_extras = ~C.clean_list(F.col("extras")).isin("", "NaN")
+    return items.where(((F.col("pizza_id") == 1) & has_extras)
                        | (F.col("pizza_id") == 2))
 
 
@@ -382,11 +383,12 @@ def top_per_group(spark: SparkSession, root: str) -> DataFrame:
 # Set operations.
 
 def union_distinct(spark: SparkSession, root: str) -> DataFrame:
-    """Distinct list pieces that appear as an added or a removed topping."""
+    """Distinct list pieces that appear as an added or a removed topping;
+    an empty list has none."""
     items = prep.clean_order_items(read_table(spark, root, "customer_orders"))
     added = explode_list(items.select("extras").distinct(), [], "extras", "piece")
     removed = explode_list(items.select("exclusions").distinct(), [], "exclusions", "piece")
-    return added.union(removed).distinct()
+    return added.union(removed).where("piece != ''").distinct()
 
 
 # Scalar functions.

@@ -1,7 +1,7 @@
 """Small hand-written sample rows with known report answers.
 
-All rows are made up for the tests: a restaurant with three guests and a
-pizza service with ten orders, in the raw shapes the apps send.
+The rows are those of two published SQL exercises: a restaurant with three
+guests and a pizza service with ten orders, in the raw shapes the apps send.
 """
 
 from __future__ import annotations
