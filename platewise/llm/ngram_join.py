@@ -1,18 +1,20 @@
 """Linking documents whose sets of word n-grams have a high Jaccard similarity.
 
 The join is exact.  Two sets of similarity ``percent`` / 100 differ in a number
-of n-grams that their sizes bound, say H.  Hashing cuts the n-grams of every
-set into H + 1 segments, so at least one segment is the same in both.  Sizes
-are put in bands, and all sets of a band (and the next smaller one) are cut in
-the same way; the hash of each segment is a key under which sets meet.
+of n-grams that their sizes bound, say H.  Hashing deals the n-grams of every
+set of a band of sizes to the same number of segments, more than H of them, so
+most segments of two similar sets are the same.  The hash of a segment is a key
+under which sets meet.  Segments with few n-grams are shared by many unrelated
+sets and so cost the most; every set therefore gives only the keys of its H + 1
+fullest segments.  Equal segments are equally full, so two similar sets still
+share at least one of these keys.
 
 A key that only few sets share gives all their pairs.  A key that many share,
-as in a large group of near copies, gives pairs with one central set only.
-Sets that this leaves apart from the central one are searched again with
-another allocation over their segments: frequent keys cost much, so they are
-skipped, and for each of them another segment is also matched with one n-gram
-missing on either side.  Skipping a segment and widening another keeps the
-guarantee.  All pairs found are then checked on their whole sets.
+as in a large group of near copies, gives pairs with its smallest set only, the
+centre.  Two sets that are similar to each other, but of which one is not
+similar to the centre, have an n-gram in common that the centre lacks.  So the
+n-grams that the centre lacks are the next keys of the sets of its group, until
+no group with such a set is left.  All pairs are checked on their whole sets.
 
 Words are separated by white space, with A-Z read as a-z.  A text with fewer
 words than ``size`` is one n-gram; one without words, or null, has an empty set
@@ -26,7 +28,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from platewise.llm.components import connected_components
@@ -39,17 +41,17 @@ FEW = 8
 
 
 def bands(largest: int, percent: int) -> np.ndarray:
-    """First sizes of the bands up to ``largest``: a set's partners of the same
-    size or smaller lie in its own band or the one before."""
+    """First sizes of the bands up to ``largest`` and of three more: a set's
+    partners lie in its own band or in one beside it."""
     edges = [1]
-    while edges[-1] <= largest:
-        edges.append(edges[-1] * 100 // percent + 1)
-    return np.array(edges + [edges[-1] * 100 // percent + 1])
+    while len(edges) < 4 or edges[-4] <= largest:
+        edges.append(max(edges[-1] * 3 // 2, edges[-1] * 100 // percent) + 1)
+    return np.array(edges)
 
 
-def segments(band: np.ndarray, edges: np.ndarray, percent: int) -> np.ndarray:
-    """Segments of a band: one more than two of its sets can differ in."""
-    return 2 * (edges[band + 1] - 1) * (100 - percent) // (100 + percent) + 1
+def most_differences(one: np.ndarray, other: np.ndarray, percent: int) -> np.ndarray:
+    """N-grams that only one of two similar sets of these sizes can hold."""
+    return (one + other) * (100 - percent) // (100 + percent)
 
 
 def shingle_sets(data: np.ndarray, offsets: np.ndarray, size: int) -> tuple[np.ndarray, np.ndarray]:
@@ -74,43 +76,54 @@ def segment_sums(shingles: np.ndarray, segment: np.ndarray, count: int) -> np.nd
 
 
 def segment_keys(shingles: np.ndarray, ends: np.ndarray, percent: int, up: int):
-    """Keys of all sets' segments in their band (``up`` 0) or the next one (1):
-    key per segment, first segment per set, segment per n-gram, sum and salt per
-    segment."""
+    """Keys of the fullest segments of every set, to meet sets of its own band of
+    sizes (``up`` 0) or larger ones of the next band (1): set and key of each."""
     sizes = np.diff(ends)
     edges = bands(int(sizes.max(initial=1)), percent)
-    band = np.maximum(np.searchsorted(edges, sizes, side="right") - 1, 0)
-    edges = np.append(edges, edges[-1] * 100 // percent + 1)
-    counts = np.where(sizes > 0, segments(band + up, edges, percent), 0)
+    band = np.maximum(np.searchsorted(edges, sizes, side="right") - 1, 0) + up
+    largest = edges[band + 1] - 1
+    partner = np.minimum(sizes * 100 // percent, largest)
+    wanted = np.where((sizes > 0) & (partner >= edges[band]),
+                      most_differences(sizes, partner, percent) + 1, 0)
+    counts = most_differences(largest, largest, percent) + 1
+    counts = np.where(wanted > 0, counts + counts // 6, 0)  # spare ones, to leave thin ones out
     first = np.concatenate(([0], np.cumsum(counts)))
-    owner = np.repeat(np.arange(len(sizes)), sizes)
-    segment = first[owner] + (mix(shingles) % counts[owner].astype(np.uint64)).astype(np.int64)
-    sums = segment_sums(mix(shingles), segment, int(first[-1]))
+    owner = np.repeat(np.arange(len(sizes)), np.where(wanted > 0, sizes, 0))
+    shingles = mix(shingles[np.repeat(wanted > 0, sizes)])
+    segment = first[owner] + (shingles % counts[owner].astype(np.uint64)).astype(np.int64)
+    total = int(first[-1])
+    sums, held = segment_sums(shingles, segment, total), np.bincount(segment, minlength=total)
     of = np.repeat(np.arange(len(sizes)), counts)
-    salt = mix(((band[of] + up).astype(np.uint64) << np.uint64(40))
-               + (np.arange(first[-1]) - first[of]).astype(np.uint64))
-    return mix(sums ^ salt), first, segment, sums, salt
+    place = np.arange(total) - first[of]
+    keys = mix(sums ^ mix((band[of].astype(np.uint64) << np.uint64(40)) + place.astype(np.uint64)))
+    order = np.lexsort((keys, -held, of))
+    chosen = order[place < wanted[of]]
+    return of[chosen], keys[chosen]
 
 
 def set_table(docs: DataFrame, size: int, percent: int, text: str) -> DataFrame:
     """Per row of ``docs``: doc_id, text_hash, n_shingles, node (name of
-    the set), keys."""
+    the set), keys (none where the same task has given those of an equal set)."""
 
     def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        seen: set[int] = set()
         for batch in batches:
             for row, end, data, offsets in text_blocks(batch.column(1)):
                 shingles, ends = shingle_sets(data, offsets, size)
-                count = end - row
-                owner = np.repeat(np.arange(count), np.diff(ends))
-                node = mix(segment_sums(mix(shingles), owner, count))
-                parts = [segment_keys(shingles, ends, percent, up)[:2] for up in (0, 1)]
-                keys = [x for i in range(count) for k, f in parts for x in (k[f[i]:f[i + 1]],)]
-                lengths = np.cumsum([0, *[len(a) + len(b) for a, b in zip(keys[::2], keys[1::2])]])
-                keys = np.concatenate(keys).view(np.int64)
+                count, sizes = end - row, np.diff(ends)
+                owner = np.repeat(np.arange(count), sizes)
+                node = mix(segment_sums(mix(shingles), owner, count)).view(np.int64)
+                new = np.array([n not in seen and not seen.add(n) for n in node.tolist()], bool)
+                new_ends = np.concatenate(([0], np.cumsum(np.where(new, sizes, 0))))
+                new_shingles = shingles[np.repeat(new, sizes)]
+                (of, keys), (of_up, keys_up) = (
+                    segment_keys(new_shingles, new_ends, percent, up) for up in (0, 1))
+                of, keys = np.concatenate((of, of_up)), np.concatenate((keys, keys_up))
+                lengths = np.concatenate(([0], np.cumsum(np.bincount(of, minlength=count))))
+                keys = keys[np.argsort(of, kind="stable")].view(np.int64)
                 yield pa.RecordBatch.from_arrays(
                     [batch.column(0).slice(row, count), batch.column(2).slice(row, count),
-                     pa.array(np.diff(ends)),
-                     pa.array(node.view(np.int64)),
+                     pa.array(sizes), pa.array(node),
                      pa.ListArray.from_arrays(pa.array(lengths, pa.int32()), pa.array(keys))],
                     names=["doc_id", "text_hash", "n_shingles", "node", "keys"])
 
@@ -142,110 +155,75 @@ def _sets_of(nodes: DataFrame, table: DataFrame, docs: DataFrame, size: int, tex
     return found.mapInArrow(scan, "node long, shingles array<long>").dropDuplicates(["node"])
 
 
-def _rows_by_key(table: DataFrame) -> DataFrame:
-    return table.select("node", F.explode("keys").alias("key"))
-
-
-def _pairs_under(rows: DataFrame) -> DataFrame:
-    """All pairs (a, b) of the nodes that share a key; for keys of few nodes."""
-    groups = rows.groupBy("key").agg(F.array_sort(F.collect_set("node")).alias("nodes"))
-    return (groups.where(F.size("nodes") > 1)
-            .select("nodes", F.posexplode("nodes").alias("place", "a"))
-            .select("a", F.explode(F.slice("nodes", F.col("place") + 2, F.size("nodes"))).alias("b")))
-
-
-def _linked(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
-    """The pairs whose whole sets are similar enough."""
-    a = sets.select(F.col("node").alias("a"), F.col("shingles").alias("of_a"))
-    b = sets.select(F.col("node").alias("b"), F.col("shingles").alias("of_b"))
-    both = pairs.where("a < b").distinct().join(a, "a").join(b, "b")
-    common = F.size(F.array_intersect("of_a", "of_b"))
-    union = F.size("of_a") + F.size("of_b") - common
-    return both.where(100 * common >= percent * union).select("a", "b")
-
-
-def _reallocated(percent: int):
-    """Keys of sets that meet under frequent keys: ``probe`` holds those of the
-    cheapest allocation for this set, ``index`` those that any other set's
-    allocation may ask for.  A widened segment matches whole against whole,
-    whole against one n-gram missing, and the reverse."""
-
-    one, two = np.uint64(1), np.uint64(2)
-
-    def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            index, probe = [], []
-            for values, apart, frequent in zip(*(batch.column(k) for k in (1, 2, 3))):
-                shingles = np.array(values.values, np.int64).view(np.uint64)
-                ends, known = np.array([0, len(shingles)]), np.array(frequent.as_py(), np.int64)
-                own_index, own_probe = [], []
-                for up in (0, 1):
-                    keys, _, segment, sums, salt = segment_keys(shingles, ends, percent, up)
-                    less = mix((sums[segment] - mix(shingles)) ^ salt[segment])
-                    own_index += [keys, mix(keys + one), mix(less + one), mix(keys + two)]
-                    if apart.as_py():
-                        often = np.isin(keys.view(np.int64), known)
-                        skipped, rare = int(often.sum()), np.flatnonzero(~often)
-                        # Each widened segment pays for one that is skipped.
-                        widened = np.zeros(len(keys), bool)
-                        widened[rare[:skipped]] = True
-                        exact = ~often & ~widened
-                        exact[np.flatnonzero(often)[:max(0, skipped - len(rare))]] = True
-                        own_probe += [keys[exact], mix(keys[widened] + one),
-                                      mix(less[widened[segment]] + two)]
-                index.append(np.unique(np.concatenate(own_index)).view(np.int64))
-                probe.append(np.unique(np.concatenate(own_probe)).view(np.int64) if own_probe
-                             else np.zeros(0, np.int64))
-            yield pa.RecordBatch.from_arrays(
-                [batch.column(0), pa.array(index, pa.list_(pa.int64())),
-                 pa.array(probe, pa.list_(pa.int64()))], names=["node", "index", "probe"])
-    return scan
-
-
-def _search_again(frequent: DataFrame, apart: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
-    """Pairs (a, b) of the sets ``apart`` with all that share frequent keys."""
-    known = (frequent.groupBy("node").agg(F.collect_set("key").alias("frequent"))
-             .join(apart.select("node", F.lit(True).alias("apart")), "node", "left")
-             .join(sets, "node")
-             .select("node", "shingles", F.coalesce("apart", F.lit(False)), "frequent"))
-    table = keep(known.mapInArrow(_reallocated(percent),
-                                  "node long, index array<long>, probe array<long>"), "reallocated")
-    probe = _rows_by_key(table.select("node", F.col("probe").alias("keys")))
-    index = _rows_by_key(table.select("node", F.col("index").alias("keys")))
-    met = probe.withColumnRenamed("node", "a").join(index.withColumnRenamed("node", "b"), "key")
-    return met.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b"))
+def _groups(rows: DataFrame) -> DataFrame:
+    """The rows (key, node, n_shingles, apart) whose key several nodes share and
+    one of them is apart, each once, with the key's centre and number of rows."""
+    by_size = Window.partitionBy("key").orderBy("n_shingles", "node")
+    whole = by_size.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    return (rows.select("*", F.first("node").over(whole).alias("centre"),
+                        F.last("node").over(whole).alias("last"),
+                        F.count("*").over(whole).alias("n"),
+                        F.max("apart").over(whole).alias("any_apart"),
+                        F.lag("node").over(by_size).alias("before"))
+            .where("any_apart and centre != last and (before is null or before != node)")
+            .drop("last", "any_apart", "before"))
+
+
+def _pairs_under(groups: DataFrame) -> DataFrame:
+    """Pairs (a, b) of the nodes that share a key and of which one is apart; for
+    keys of few nodes."""
+    member = F.struct("node", "apart")
+    nodes = groups.groupBy("key").agg(F.array_sort(F.collect_set(member)).alias("nodes"))
+    return (nodes.select("nodes", F.posexplode("nodes").alias("place", "a"))
+            .select("a", F.explode(F.slice("nodes", F.col("place") + 2, F.size("nodes"))).alias("b"))
+            .where("a.apart or b.apart").select("a.node", F.col("b.node").alias("centre")))
+
+
+def _compared(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
+    """``pairs`` (node, centre, many) with n_shingles of the node, ``over``: by how
+    many n-grams the two differ more than similar sets can, and for keys of many
+    nodes ``lacking``: the n-grams that the centre lacks."""
+    centres = sets.select(F.col("node").alias("centre"), F.col("shingles").alias("of_centre"))
+    both = pairs.join(centres, "centre").join(sets, "node")
+    both = both.withColumn("more", F.array_except("shingles", "of_centre"))
+    sizes = F.size("shingles") + F.size("of_centre")
+    differing = 2 * F.size("more") + F.size("of_centre") - F.size("shingles")
+    allowed = F.call_function("div", sizes * (100 - percent), F.lit(100 + percent))
+    return both.select("node", "centre", F.size("shingles").cast("long").alias("n_shingles"),
+                       (differing - allowed).alias("over"), F.when(F.col("many"), F.col("more")).alias("lacking"))
+
+
+def _next_keys(compared: DataFrame) -> DataFrame:
+    """Rows as for ``_groups`` from the n-grams that centres lack.
+
+    A set that differs from the centre by ``over`` n-grams too many shares at
+    least half as many of them with any similar set of the group, so that many
+    but one can be left out at the end of the common order."""
+    shared = F.greatest(F.lit(1), F.call_function("div", F.col("over") + 1, F.lit(2)).cast("int"))
+    first = F.slice("lacking", F.lit(1), F.greatest(F.lit(0), F.size("lacking") - shared + 1))
+    return (compared.where("lacking is not null")
+            .select("centre", "node", "n_shingles", (F.col("over") > 0).alias("apart"),
+                    F.explode(first).alias("gram"))
+            .select(F.xxhash64("centre", "gram").alias("key"), "node", "n_shingles", "apart"))
 
 
 def similar_sets(table: DataFrame, docs: DataFrame, size: int, percent: int, text: str,
                  few: int = FEW) -> DataFrame:
     """(node, component) for the sets of ``table`` that have a link."""
-    rows = _rows_by_key(table)
-    met = rows.groupBy("key").agg(F.min("node").alias("low"), F.max("node").alias("high"))
-    shared = keep(rows.join(met.where("low != high").select("key"), "key").distinct(), "shared-keys")
-    counts = shared.groupBy("key").agg(F.count("*").alias("n"))
-    shared = keep(shared.join(counts, "key"), "counted-keys")
-
-    frequent = shared.where(F.col("n") > few).drop("n")
-    weight = frequent.groupBy("node").agg(F.count("*").alias("keys"))
-    centre = (frequent.join(weight, "node").groupBy("key")
-              .agg(F.max(F.struct("keys", "node"))["node"].alias("centre")))
-    stars = keep(frequent.join(centre, "key").select("node", "centre").distinct(), "centres")
-    pairs = keep(_pairs_under(shared.where(F.col("n") <= few)).unionByName(stars.select(
-        F.least("node", "centre").alias("a"), F.greatest("node", "centre").alias("b")))
-        .where("a != b").distinct(), "pairs")
-    nodes = pairs.select(F.explode(F.array("a", "b")).alias("node")).distinct()
-    sets = keep(_sets_of(nodes, table, docs, size, text), "sets")
-    links = keep(_linked(pairs, sets, percent), "links")
-    found = connected_components(links)
-
-    near = found.select(F.col("node").alias("centre"), F.col("component").alias("other"))
-    apart = keep(stars.where("node != centre").join(found, "node", "left").join(near, "centre", "left")
-                 .where(~F.coalesce(F.col("component") == F.col("other"), F.lit(False)))
-                 .select("node").distinct(), "apart")
-    if apart.isEmpty():
-        return found
-    more = _search_again(frequent, apart, sets, percent)
-    return connected_components(links.unionByName(_linked(more, sets, percent)))
+    rows = table.select(F.explode("keys").alias("key"), "node", "n_shingles", F.lit(True).alias("apart"))
+    groups = keep(_groups(rows), "shared-keys")
+    sets = keep(_sets_of(groups.select("node").distinct(), table, docs, size, text), "sets")
+    links = None
+    while links is None or not groups.isEmpty():
+        pairs = _pairs_under(groups.where(F.col("n") <= few)).withColumn("many", F.lit(False)).unionByName(
+            groups.where((F.col("n") > few) & (F.col("node") != F.col("centre")))
+            .select("node", "centre", F.lit(True).alias("many")))
+        pairs = pairs.groupBy("node", "centre").agg(F.max("many").alias("many"))
+        compared = keep(_compared(pairs, sets, percent), "compared")
+        found = compared.where("over <= 0").select(F.col("node").alias("a"), F.col("centre").alias("b"))
+        links = found if links is None else links.unionByName(found)
+        groups = keep(_groups(_next_keys(compared)), "shared-keys")
+    return connected_components(links)
 
 
 def near_duplicates(docs: DataFrame, size: int = 5, percent: int = 80, text: str = "text") -> DataFrame:
