@@ -10,11 +10,12 @@ fullest segments.  Equal segments are equally full, so two similar sets still
 share at least one of these keys.
 
 A key that only few sets share gives all their pairs.  A key that many share,
-as in a large group of near copies, gives pairs with its smallest set only, the
-centre.  Two sets that are similar to each other, but of which one is not
-similar to the centre, have an n-gram in common that the centre lacks.  So the
-n-grams that the centre lacks are the next keys of the sets of its group, until
-no group with such a set is left.  All pairs are checked on their whole sets.
+as in a large group of near copies, gives pairs with one central set only.
+Sets that this leaves apart from the central one are searched again with
+another allocation over their segments: keys that are frequent in such groups
+cost much and are skipped, and where too few others are left, some of them are
+also matched with one n-gram missing on either side, which makes up for those
+skipped.  All pairs found are then checked on their whole sets.
 
 Words are separated by white space, with A-Z read as a-z.  A text with fewer
 words than ``size`` is one n-gram; one without words, or null, has an empty set
@@ -25,6 +26,7 @@ and no links.  Sets are named by a 64-bit hash, so documents with equal sets
 from __future__ import annotations
 
 from collections.abc import Iterator
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -75,30 +77,52 @@ def segment_sums(shingles: np.ndarray, segment: np.ndarray, count: int) -> np.nd
     return total
 
 
-def segment_keys(shingles: np.ndarray, ends: np.ndarray, percent: int, up: int):
-    """Keys of the fullest segments of every set, to meet sets of its own band of
-    sizes (``up`` 0) or larger ones of the next band (1): set and key of each."""
+class Segments(NamedTuple):
+    """The segments of a block's sets, set by set: per set the number of keys it
+    must give and its first segment; per n-gram its hash and segment; per segment
+    its set, number of n-grams, sum of their hashes and salt."""
+
+    wanted: np.ndarray
+    first: np.ndarray
+    hashes: np.ndarray
+    segment: np.ndarray
+    of: np.ndarray
+    held: np.ndarray
+    sums: np.ndarray
+    salt: np.ndarray
+
+
+def segments(shingles: np.ndarray, ends: np.ndarray, percent: int, up: int) -> Segments:
+    """Deal n-grams to segments, to meet sets of the own band of sizes (``up`` 0)
+    or larger ones of the next band (1)."""
     sizes = np.diff(ends)
     edges = bands(int(sizes.max(initial=1)), percent)
     band = np.maximum(np.searchsorted(edges, sizes, side="right") - 1, 0) + up
     largest = edges[band + 1] - 1
     partner = np.minimum(sizes * 100 // percent, largest)
-    wanted = np.where((sizes > 0) & (partner >= edges[band]),
-                      most_differences(sizes, partner, percent) + 1, 0)
+    some = (sizes > 0) & (partner >= edges[band])
+    wanted = np.where(some, most_differences(sizes, partner, percent) + 1, 0)
     counts = most_differences(largest, largest, percent) + 1
-    counts = np.where(wanted > 0, counts + counts // 6, 0)  # spare ones, to leave thin ones out
+    counts = np.where(some, counts + counts // 6, 0)  # spare ones, to leave thin ones out
     first = np.concatenate(([0], np.cumsum(counts)))
-    owner = np.repeat(np.arange(len(sizes)), np.where(wanted > 0, sizes, 0))
-    shingles = mix(shingles[np.repeat(wanted > 0, sizes)])
-    segment = first[owner] + (shingles % counts[owner].astype(np.uint64)).astype(np.int64)
+    owner = np.repeat(np.arange(len(sizes)), np.where(some, sizes, 0))
+    hashes = mix(shingles[np.repeat(some, sizes)])
+    segment = first[owner] + (hashes % counts[owner].astype(np.uint64)).astype(np.int64)
     total = int(first[-1])
-    sums, held = segment_sums(shingles, segment, total), np.bincount(segment, minlength=total)
     of = np.repeat(np.arange(len(sizes)), counts)
-    place = np.arange(total) - first[of]
-    keys = mix(sums ^ mix((band[of].astype(np.uint64) << np.uint64(40)) + place.astype(np.uint64)))
-    order = np.lexsort((keys, -held, of))
-    chosen = order[place < wanted[of]]
-    return of[chosen], keys[chosen]
+    place = (np.arange(total) - first[of]).astype(np.uint64)
+    return Segments(wanted, first, hashes, segment, of, np.bincount(segment, minlength=total),
+                    segment_sums(hashes, segment, total),
+                    mix((band[of].astype(np.uint64) << np.uint64(40)) + place))
+
+
+def segment_keys(shingles: np.ndarray, ends: np.ndarray, percent: int, up: int):
+    """Keys of the fullest segments of every set: set and key of each."""
+    s = segments(shingles, ends, percent, up)
+    keys = mix(s.sums ^ s.salt)
+    order = np.lexsort((keys, -s.held, s.of))
+    chosen = order[np.arange(len(order)) - s.first[s.of] < s.wanted[s.of]]
+    return s.of[chosen], keys[chosen]
 
 
 def set_table(docs: DataFrame, size: int, percent: int, text: str) -> DataFrame:
@@ -155,75 +179,131 @@ def _sets_of(nodes: DataFrame, table: DataFrame, docs: DataFrame, size: int, tex
     return found.mapInArrow(scan, "node long, shingles array<long>").dropDuplicates(["node"])
 
 
-def _groups(rows: DataFrame) -> DataFrame:
-    """The rows (key, node, n_shingles, apart) whose key several nodes share and
-    one of them is apart, each once, with the key's centre and number of rows."""
-    by_size = Window.partitionBy("key").orderBy("n_shingles", "node")
-    whole = by_size.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
-    return (rows.select("*", F.first("node").over(whole).alias("centre"),
-                        F.last("node").over(whole).alias("last"),
-                        F.count("*").over(whole).alias("n"),
-                        F.max("apart").over(whole).alias("any_apart"),
-                        F.lag("node").over(by_size).alias("before"))
-            .where("any_apart and centre != last and (before is null or before != node)")
-            .drop("last", "any_apart", "before"))
-
-
-def _pairs_under(groups: DataFrame) -> DataFrame:
-    """Pairs (a, b) of the nodes that share a key and of which one is apart; for
-    keys of few nodes."""
-    member = F.struct("node", "apart")
-    nodes = groups.groupBy("key").agg(F.array_sort(F.collect_set(member)).alias("nodes"))
-    return (nodes.select("nodes", F.posexplode("nodes").alias("place", "a"))
-            .select("a", F.explode(F.slice("nodes", F.col("place") + 2, F.size("nodes"))).alias("b"))
-            .where("a.apart or b.apart").select("a.node", F.col("b.node").alias("centre")))
-
-
-def _compared(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
-    """``pairs`` (node, centre, many) with n_shingles of the node, ``over``: by how
-    many n-grams the two differ more than similar sets can, and for keys of many
-    nodes ``lacking``: the n-grams that the centre lacks."""
-    centres = sets.select(F.col("node").alias("centre"), F.col("shingles").alias("of_centre"))
-    both = pairs.join(centres, "centre").join(sets, "node")
-    both = both.withColumn("more", F.array_except("shingles", "of_centre"))
-    sizes = F.size("shingles") + F.size("of_centre")
-    differing = 2 * F.size("more") + F.size("of_centre") - F.size("shingles")
-    allowed = F.call_function("div", sizes * (100 - percent), F.lit(100 + percent))
-    return both.select("node", "centre", F.size("shingles").cast("long").alias("n_shingles"),
-                       (differing - allowed).alias("over"), F.when(F.col("many"), F.col("more")).alias("lacking"))
-
-
-def _next_keys(compared: DataFrame) -> DataFrame:
-    """Rows as for ``_groups`` from the n-grams that centres lack.
-
-    A set that differs from the centre by ``over`` n-grams too many shares at
-    least half as many of them with any similar set of the group, so that many
-    but one can be left out at the end of the common order."""
-    shared = F.greatest(F.lit(1), F.call_function("div", F.col("over") + 1, F.lit(2)).cast("int"))
-    first = F.slice("lacking", F.lit(1), F.greatest(F.lit(0), F.size("lacking") - shared + 1))
-    return (compared.where("lacking is not null")
-            .select("centre", "node", "n_shingles", (F.col("over") > 0).alias("apart"),
-                    F.explode(first).alias("gram"))
-            .select(F.xxhash64("centre", "gram").alias("key"), "node", "n_shingles", "apart"))
+def _shared(rows: DataFrame) -> DataFrame:
+    """The rows (key, node) whose key several nodes share, each once, with the
+    key's number of rows ``n``."""
+    by_node = Window.partitionBy("key").orderBy("node")
+    whole = by_node.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    return (rows.select("*", F.first("node").over(whole).alias("first"),
+                        F.last("node").over(whole).alias("last"), F.count("*").over(whole).alias("n"),
+                        F.lag("node").over(by_node).alias("before"))
+            .where("first != last and (before is null or before != node)").select("key", "node", "n"))
+
+
+def _pairs_under(rows: DataFrame) -> DataFrame:
+    """All pairs (a, b) of the nodes that share a key; for keys of few nodes."""
+    groups = rows.groupBy("key").agg(F.array_sort(F.collect_set("node")).alias("nodes"))
+    return (groups.select("nodes", F.posexplode("nodes").alias("place", "a"))
+            .select("a", F.explode(F.slice("nodes", F.col("place") + 2, F.size("nodes"))).alias("b")))
+
+
+def _linked(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
+    """The pairs whose whole sets are similar enough."""
+    a = sets.select(F.col("node").alias("a"), F.col("shingles").alias("of_a"))
+    b = sets.select(F.col("node").alias("b"), F.col("shingles").alias("of_b"))
+    both = pairs.where("a < b").distinct().join(a, "a").join(b, "b")
+    common = F.size(F.array_intersect("of_a", "of_b"))
+    union = F.size("of_a") + F.size("of_b") - common
+    return both.where(100 * common >= percent * union).select("a", "b")
+
+
+def _whole_keys(percent: int):
+    """Keys of all segments of each set."""
+
+    def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            keys = []
+            for values in batch.column(1):
+                shingles = np.array(values.values, np.int64).view(np.uint64)
+                parts = [segments(shingles, np.array([0, len(shingles)]), percent, up) for up in (0, 1)]
+                keys.append(np.concatenate([mix(s.sums ^ s.salt) for s in parts]).view(np.int64))
+            yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(keys, pa.list_(pa.int64()))],
+                                             names=["node", "keys"])
+    return scan
+
+
+def _reallocated(percent: int):
+    """Keys of sets in large groups: ``probe`` holds those of the cheapest
+    allocation for this set, ``index`` those that any other set's allocation may
+    ask for.  A widened segment matches whole against whole, whole against one
+    n-gram missing, and the reverse; so it differs only where two n-grams do."""
+    one, two = np.uint64(1), np.uint64(2)
+
+    def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            index, probe = [], []
+            for values, apart, frequent in zip(*(batch.column(k) for k in (1, 2, 3))):
+                shingles = np.array(values.values, np.int64).view(np.uint64)
+                known = np.array(frequent.as_py(), np.int64)
+                own_index, own_probe = [], [np.zeros(0, np.uint64)]
+                for up in (0, 1):
+                    s = segments(shingles, np.array([0, len(shingles)]), percent, up)
+                    keys = mix(s.sums ^ s.salt)
+                    less = mix((s.sums[s.segment] - s.hashes) ^ s.salt[s.segment])
+                    own_index += [keys, mix(keys + one), mix(less + one), mix(keys + two)]
+                    if apart.as_py():
+                        often, wanted = np.isin(keys.view(np.int64), known), int(s.wanted[0])
+                        # Rare keys first, the fullest segments first among them.
+                        order = np.lexsort((-s.held, often))
+                        rare = int((~often).sum())
+                        wide = order[:min(rare, max(0, wanted - rare))]
+                        exact = order[len(wide):max(wanted - len(wide), len(wide))]
+                        widened = np.zeros(len(keys), bool)
+                        widened[wide] = True
+                        own_probe += [keys[exact], mix(keys[wide] + one),
+                                      mix(less[widened[s.segment]] + two)]
+                index.append(np.unique(np.concatenate(own_index)).view(np.int64))
+                probe.append(np.unique(np.concatenate(own_probe)).view(np.int64))
+            yield pa.RecordBatch.from_arrays(
+                [batch.column(0), pa.array(index, pa.list_(pa.int64())),
+                 pa.array(probe, pa.list_(pa.int64()))], names=["node", "index", "probe"])
+    return scan
+
+
+def _search_again(members: DataFrame, apart: DataFrame, sets: DataFrame, percent: int,
+                  few: int) -> DataFrame:
+    """Pairs (a, b) of the sets ``apart`` with all ``members`` of large groups."""
+    of_members = sets.join(members, "node")
+    keys = keep(of_members.mapInArrow(_whole_keys(percent), "node long, keys array<long>")
+                .select("node", F.explode("keys").alias("key")), "member-keys")
+    often = keys.groupBy("key").count().where(F.col("count") > few).select("key")
+    frequent = keys.join(often, "key").groupBy("node").agg(F.collect_set("key").alias("frequent"))
+    known = (of_members.join(frequent, "node", "left")
+             .join(apart.select("node", F.lit(True).alias("apart")), "node", "left")
+             .select("node", "shingles", F.coalesce("apart", F.lit(False)),
+                     F.coalesce("frequent", F.array().cast("array<long>"))))
+    table = keep(known.mapInArrow(_reallocated(percent),
+                                  "node long, index array<long>, probe array<long>"), "reallocated")
+    probe = table.select(F.col("node").alias("a"), F.explode("probe").alias("key"))
+    index = table.select(F.col("node").alias("b"), F.explode("index").alias("key"))
+    return probe.join(index, "key").select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b"))
 
 
 def similar_sets(table: DataFrame, docs: DataFrame, size: int, percent: int, text: str,
                  few: int = FEW) -> DataFrame:
     """(node, component) for the sets of ``table`` that have a link."""
-    rows = table.select(F.explode("keys").alias("key"), "node", "n_shingles", F.lit(True).alias("apart"))
-    groups = keep(_groups(rows), "shared-keys")
-    sets = keep(_sets_of(groups.select("node").distinct(), table, docs, size, text), "sets")
-    links = None
-    while links is None or not groups.isEmpty():
-        pairs = _pairs_under(groups.where(F.col("n") <= few)).withColumn("many", F.lit(False)).unionByName(
-            groups.where((F.col("n") > few) & (F.col("node") != F.col("centre")))
-            .select("node", "centre", F.lit(True).alias("many")))
-        pairs = pairs.groupBy("node", "centre").agg(F.max("many").alias("many"))
-        compared = keep(_compared(pairs, sets, percent), "compared")
-        found = compared.where("over <= 0").select(F.col("node").alias("a"), F.col("centre").alias("b"))
-        links = found if links is None else links.unionByName(found)
-        groups = keep(_groups(_next_keys(compared)), "shared-keys")
-    return connected_components(links)
+    shared = keep(_shared(table.select(F.explode("keys").alias("key"), "node")), "shared-keys")
+    frequent = shared.where(F.col("n") > few).drop("n")
+    weight = frequent.groupBy("node").agg(F.count("*").alias("keys"))
+    centre = (frequent.join(weight, "node").groupBy("key")
+              .agg(F.max(F.struct("keys", "node"))["node"].alias("centre")))
+    stars = keep(frequent.join(centre, "key").select("node", "centre").distinct(), "centres")
+    pairs = keep(_pairs_under(shared.where(F.col("n") <= few)).unionByName(stars.select(
+        F.least("node", "centre").alias("a"), F.greatest("node", "centre").alias("b")))
+        .where("a != b").distinct(), "pairs")
+    nodes = pairs.select(F.explode(F.array("a", "b")).alias("node")).distinct()
+    sets = keep(_sets_of(nodes, table, docs, size, text), "sets")
+    links = keep(_linked(pairs, sets, percent), "links")
+    found = connected_components(links)
+
+    near = found.select(F.col("node").alias("centre"), F.col("component").alias("other"))
+    apart = keep(stars.where("node != centre").join(found, "node", "left").join(near, "centre", "left")
+                 .where(~F.coalesce(F.col("component") == F.col("other"), F.lit(False)))
+                 .select("node").distinct(), "apart")
+    if apart.isEmpty():
+        return found
+    more = _search_again(stars.select("node").distinct(), apart, sets, percent, few)
+    return connected_components(links.unionByName(_linked(more, sets, percent)))
 
 
 def near_duplicates(docs: DataFrame, size: int = 5, percent: int = 80, text: str = "text") -> DataFrame:
