@@ -11,11 +11,11 @@ share at least one of these keys.
 
 A key that only few sets share gives all their pairs.  A key that many share,
 as in a large group of near copies, gives pairs with one central set only.
-Sets that this leaves apart from the central one are searched again with
-another allocation over their segments: keys that are frequent in such groups
-cost much and are skipped, and where too few others are left, some of them are
-also matched with one n-gram missing on either side, which makes up for those
-skipped.  All pairs found are then checked on their whole sets.
+Sets that are not similar to the central one meet the others again under the
+n-grams in which they differ from it (see ``_difference_keys``), and so on for
+such keys that many share.  So a group costs in proportion to its size, also
+where most of its pairs are just not similar enough.  All pairs found are
+checked on their whole sets.
 
 Words are separated by white space, with A-Z read as a-z.  A text with fewer
 words than ``size`` is one n-gram; one without words, or null, has an empty set
@@ -26,6 +26,7 @@ and no links.  Sets are named by a 64-bit hash, so documents with equal sets
 from __future__ import annotations
 
 from collections.abc import Iterator
+from functools import reduce
 from typing import NamedTuple
 
 import numpy as np
@@ -40,6 +41,9 @@ from platewise.llm.words import hashed_words, mix, ngrams, text_blocks, word_byt
 _WORD_BYTES = word_bytes(r"[^\x20\x09-\x0D]")
 # Sets under one key of which all pairs are compared.
 FEW = 8
+# So many times more may share an n-gram in which they differ from a central set:
+# such keys are rare, and further rounds would cost more than their pairs.
+MORE = 32
 
 
 def bands(largest: int, percent: int) -> np.ndarray:
@@ -207,103 +211,87 @@ def _linked(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
     return both.where(100 * common >= percent * union).select("a", "b")
 
 
-def _whole_keys(percent: int):
-    """Keys of all segments of each set."""
-
-    def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            keys = []
-            for values in batch.column(1):
-                shingles = np.array(values.values, np.int64).view(np.uint64)
-                parts = [segments(shingles, np.array([0, len(shingles)]), percent, up) for up in (0, 1)]
-                keys.append(np.concatenate([mix(s.sums ^ s.salt) for s in parts]).view(np.int64))
-            yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(keys, pa.list_(pa.int64()))],
-                                             names=["node", "keys"])
-    return scan
-
-
-def _reallocated(percent: int):
-    """Keys of sets in large groups: ``probe`` holds those of the cheapest
-    allocation for this set, ``index`` those that any other set's allocation may
-    ask for.  A widened segment matches whole against whole, whole against one
-    n-gram missing, and the reverse; so it differs only where two n-grams do."""
-    one, two = np.uint64(1), np.uint64(2)
-
-    def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            index, probe = [], []
-            for values, apart, frequent in zip(*(batch.column(k) for k in (1, 2, 3))):
-                shingles = np.array(values.values, np.int64).view(np.uint64)
-                known = np.array(frequent.as_py(), np.int64)
-                own_index, own_probe = [], [np.zeros(0, np.uint64)]
-                for up in (0, 1):
-                    s = segments(shingles, np.array([0, len(shingles)]), percent, up)
-                    keys = mix(s.sums ^ s.salt)
-                    less = mix((s.sums[s.segment] - s.hashes) ^ s.salt[s.segment])
-                    own_index += [keys, mix(keys + one), mix(less + one), mix(keys + two)]
-                    if apart.as_py():
-                        often, wanted = np.isin(keys.view(np.int64), known), int(s.wanted[0])
-                        # Rare keys first, the fullest segments first among them.
-                        order = np.lexsort((-s.held, often))
-                        rare = int((~often).sum())
-                        wide = order[:min(rare, max(0, wanted - rare))]
-                        exact = order[len(wide):max(wanted - len(wide), len(wide))]
-                        widened = np.zeros(len(keys), bool)
-                        widened[wide] = True
-                        own_probe += [keys[exact], mix(keys[wide] + one),
-                                      mix(less[widened[s.segment]] + two)]
-                index.append(np.unique(np.concatenate(own_index)).view(np.int64))
-                probe.append(np.unique(np.concatenate(own_probe)).view(np.int64))
-            yield pa.RecordBatch.from_arrays(
-                [batch.column(0), pa.array(index, pa.list_(pa.int64())),
-                 pa.array(probe, pa.list_(pa.int64()))], names=["node", "index", "probe"])
-    return scan
-
-
-def _search_again(members: DataFrame, apart: DataFrame, sets: DataFrame, percent: int,
-                  few: int) -> DataFrame:
-    """Pairs (a, b) of the sets ``apart`` with all ``members`` of large groups."""
-    of_members = sets.join(members, "node")
-    keys = keep(of_members.mapInArrow(_whole_keys(percent), "node long, keys array<long>")
-                .select("node", F.explode("keys").alias("key")), "member-keys")
-    often = keys.groupBy("key").count().where(F.col("count") > few).select("key")
-    frequent = keys.join(often, "key").groupBy("node").agg(F.collect_set("key").alias("frequent"))
-    known = (of_members.join(frequent, "node", "left")
-             .join(apart.select("node", F.lit(True).alias("apart")), "node", "left")
-             .select("node", "shingles", F.coalesce("apart", F.lit(False)),
-                     F.coalesce("frequent", F.array().cast("array<long>"))))
-    table = keep(known.mapInArrow(_reallocated(percent),
-                                  "node long, index array<long>, probe array<long>"), "reallocated")
-    probe = table.select(F.col("node").alias("a"), F.explode("probe").alias("key"))
-    index = table.select(F.col("node").alias("b"), F.explode("index").alias("key"))
-    return probe.join(index, "key").select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b"))
+def _compared(stars: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
+    """Each set of ``stars`` against the centre of its group: ``excess`` (above 0
+    where the two are not similar), the sizes n and n_centre, and the first
+    n-grams that the set has added to the centre and removed from it."""
+    own = sets.select("node", F.col("shingles").alias("own"))
+    centre = sets.select(F.col("node").alias("centre"), F.col("shingles").alias("other"))
+    # One order for all sets of a group, but another in each group: otherwise the
+    # same n-grams of a common passage would come first in every round.
+    shuffled = lambda grams: F.array_sort(F.transform(grams, lambda g: F.xxhash64("centre", g)))
+    both = stars.join(own, "node").join(centre, "centre").select(
+        "node", "rank", "centre", F.size("own").alias("n"), F.size("other").alias("n_centre"),
+        shuffled(F.array_except("own", "other")).alias("added"),
+        shuffled(F.array_except("other", "own")).alias("removed"))
+    differ = F.size("added") + F.size("removed")
+    # A similar set lacks at most this many of them, so the next is shared.
+    first = F.expr(f"int(n * {100 - percent} div {percent} + 1)")
+    return both.select(
+        "node", "rank", "centre", "n", "n_centre",
+        ((100 + percent) * differ - (100 - percent) * (F.col("n") + F.col("n_centre"))).alias("excess"),
+        F.slice("added", 1, first).alias("added"), F.slice("removed", 1, first).alias("removed"))
+
+
+def _difference_keys(compared: DataFrame, percent: int) -> DataFrame:
+    """Keys (key, node, rank) under which every set that is not similar to its
+    centre meets all sets of the group that it is similar to.
+
+    Let x be such a set and y similar to x.  If y is at least as large as the
+    centre, both have added a common n-gram to it; otherwise the distance
+    between x and y would exceed that between x and the centre by more than
+    their sizes allow.  If y is smaller by s, both have removed a common n-gram,
+    and may share no added one only where the excess of x is at most
+    2 * percent * s.  For those, keys also hold the binary length of s.
+    """
+    seeks = F.col("excess") > 0
+    rows = compared.withColumn("smaller", F.col("n_centre") - F.col("n"))
+    least = F.expr(f"(excess + {2 * percent - 1}) div {2 * percent}")
+    most = F.expr(f"n_centre - (n * {percent} + 99) div 100")
+    step = lambda s: F.length(F.bin(s))
+    added = rows.select("centre", "node", "rank", F.lit(0).alias("step"),
+                        F.when(seeks, 3).otherwise(1).alias("role"), F.explode("added").alias("gram"))
+    removed = rows.where("smaller > 0").select(
+        "centre", "node", "rank", step(F.col("smaller")).alias("step"), F.lit(1).alias("role"),
+        F.explode("removed").alias("gram"))
+    sought = (rows.where(seeks & (most >= least))
+              .withColumn("step", F.explode(F.sequence(step(least), step(most))))
+              .select("centre", "node", "rank", "step", F.lit(2).alias("role"),
+                      F.explode("removed").alias("gram")))
+    keys = (added.unionByName(removed).unionByName(sought)
+            .groupBy(F.xxhash64("centre", "step", "gram").alias("key"), "node")
+            .agg(F.max("rank").alias("rank"), F.bit_or("role").alias("role")))
+    # Of use are keys of several sets, of which one seeks and one can be found.
+    useful = (keys.groupBy("key").agg(F.count("*").alias("n"), F.bit_or("role").alias("roles"))
+              .where("n > 1 and roles = 3").drop("roles"))
+    return keys.drop("role").join(useful, "key")
 
 
 def similar_sets(table: DataFrame, docs: DataFrame, size: int, percent: int, text: str,
                  few: int = FEW) -> DataFrame:
     """(node, component) for the sets of ``table`` that have a link."""
     shared = keep(_shared(table.select(F.explode("keys").alias("key"), "node")), "shared-keys")
-    frequent = shared.where(F.col("n") > few).drop("n")
-    weight = frequent.groupBy("node").agg(F.count("*").alias("keys"))
-    centre = (frequent.join(weight, "node").groupBy("key")
-              .agg(F.max(F.struct("keys", "node"))["node"].alias("centre")))
-    stars = keep(frequent.join(centre, "key").select("node", "centre").distinct(), "centres")
-    pairs = keep(_pairs_under(shared.where(F.col("n") <= few)).unionByName(stars.select(
-        F.least("node", "centre").alias("a"), F.greatest("node", "centre").alias("b")))
-        .where("a != b").distinct(), "pairs")
-    nodes = pairs.select(F.explode(F.array("a", "b")).alias("node")).distinct()
-    sets = keep(_sets_of(nodes, table, docs, size, text), "sets")
-    links = keep(_linked(pairs, sets, percent), "links")
-    found = connected_components(links)
-
-    near = found.select(F.col("node").alias("centre"), F.col("component").alias("other"))
-    apart = keep(stars.where("node != centre").join(found, "node", "left").join(near, "centre", "left")
-                 .where(~F.coalesce(F.col("component") == F.col("other"), F.lit(False)))
-                 .select("node").distinct(), "apart")
-    if apart.isEmpty():
-        return found
-    more = _search_again(stars.select("node").distinct(), apart, sets, percent, few)
-    return connected_components(links.unionByName(_linked(more, sets, percent)))
+    sets = keep(_sets_of(shared.select("node").distinct(), table, docs, size, text), "sets")
+    pairs = _pairs_under(shared.where(F.col("n") <= few))
+    groups = shared.where(F.col("n") > few).drop("n")
+    groups = groups.join(groups.groupBy("node").agg(F.count("*").alias("rank")), "node")
+    links = []
+    while True:
+        # The order by rank is the same in all rounds and a centre has no part in the
+        # groups that it leaves behind, so the rounds come to an end.
+        centres = groups.groupBy("key").agg(F.max(F.struct("rank", "node"))["node"].alias("centre"))
+        stars = (groups.join(centres, "key").where("node != centre")
+                 .select("node", "rank", "centre").distinct())
+        compared = keep(_compared(stars, sets, percent), "compared")
+        links.append(compared.where("excess <= 0").select(F.col("node").alias("a"),
+                                                          F.col("centre").alias("b")))
+        rest = keep(_difference_keys(compared, percent), "difference-keys")
+        pairs = pairs.unionByName(_pairs_under(rest.where(F.col("n") <= MORE * few)))
+        groups = rest.where(F.col("n") > MORE * few).drop("n")
+        if groups.isEmpty():
+            break
+    links.append(_linked(pairs, sets, percent))
+    return connected_components(reduce(DataFrame.unionByName, links))
 
 
 def near_duplicates(docs: DataFrame, size: int = 5, percent: int = 80, text: str = "text") -> DataFrame:

@@ -50,9 +50,10 @@ def family_rows():
     return [(k * 3 + 1, text) for k, text in enumerate(rows)]
 
 
-@pytest.mark.parametrize("size, percent, few", [(3, 90, 8), (3, 90, 1), (5, 80, 2)])
-def test_groups_match_comparison_of_all_pairs(spark, monkeypatch, size, percent, few):
+@pytest.mark.parametrize("size, percent, few, more", [(3, 90, 8, 32), (3, 90, 1, 5), (5, 80, 2, 32)])
+def test_groups_match_comparison_of_all_pairs(spark, monkeypatch, size, percent, few, more):
     monkeypatch.setattr(ngram_join.similar_sets, "__defaults__", (few,))
+    monkeypatch.setattr(ngram_join, "MORE", more)
     rows = family_rows()
     docs = spark.createDataFrame(rows, "doc_id long, text string")
     got = ngram_join.near_duplicates(docs, size, percent)
