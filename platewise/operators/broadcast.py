@@ -8,17 +8,10 @@ from pyspark.sql import functions as F
 # Lookup tables (menu, products, toppings, recipes) stay far below this.
 DEFAULT_MAX_ROWS = 100_000
 
-# Size checks already made in this process, by (plan hash, bound).  Lookup
-# tables are read by many jobs of one session; each is counted once.
-_SIZE_CHECKS: dict[tuple[int, int], bool] = {}
-
 
 def fits(df: DataFrame, max_rows: int) -> bool:
-    """True when ``df`` has at most ``max_rows`` rows (reads at most max_rows + 1)."""
-    key = (df.semanticHash(), max_rows)
-    if key not in _SIZE_CHECKS:
-        _SIZE_CHECKS[key] = df.limit(max_rows + 1).count() <= max_rows
-    return _SIZE_CHECKS[key]
+    """True when ``df`` has at most ``max_rows`` rows now (reads at most max_rows + 1)."""
+    return df.limit(max_rows + 1).count() <= max_rows
 
 
 def bounded_broadcast(df: DataFrame, max_rows: int = DEFAULT_MAX_ROWS) -> DataFrame:
