@@ -3,14 +3,17 @@
 Every document belongs to a source, a language and a topic.  Iterative
 proportional fitting finds a factor for each of them, so that the tokens, times
 the factors, have the wanted total in every source, language and topic.  A
-document is then kept with a probability in proportion to its factors.
+document's weight, in proportion to its factors, is how often the sample has it
+on average: at 0.3 it is kept with that probability, at 2.3 it is there twice,
+and a third time with probability 0.3.  So a category that has fewer tokens than
+its target asks for still gets its share.
 
 Sources are many, so their factors stay in a table with one row per source;
 only those of languages and topics, a few of each, go through the driver.
 Values without a target of their own share the category ``other``, which keeps
 the share it has.  Null sources are a source of their own.  A null text has no
-tokens and is kept with the probability of its category.  Repeated rows are
-kept or left together.
+tokens, so it is never repeated, and kept with the weight of its category.
+Repeated rows are kept or left together.
 """
 
 from __future__ import annotations
@@ -29,14 +32,14 @@ TOPICS = {"prose": 0.86, "table": 0.07, "symbols": 0.07}
 # A source with t tokens gets a share in proportion to t ** SOURCE_POWER, which
 # holds large sources back.
 SOURCE_POWER = 0.8
-# Share of all tokens that the sample has.
+# Tokens of the sample, repeated ones included, as a share of all tokens.
 KEPT = 0.7
 ROUNDS, TOLERANCE = 100, 1e-4
 
 
 class Mixture(NamedTuple):
     """Factors: ``sources`` is a table (source, factor), the others by value.
-    A document's probability is their product over ``scale``, at most 1."""
+    A document's weight is their product over ``scale``."""
 
     sources: DataFrame
     languages: dict[str, float]
@@ -126,45 +129,46 @@ def rake(docs: DataFrame, languages: dict[str, float] = LANGUAGES, topics: dict[
         if off < TOLERANCE:
             break
     cell = factors[0][kinds[0][1]] * factors[1][kinds[1][1]]
-    final = weighted(cell)
-    # The scale at which the sample has the wanted size, between the tried ones.
-    tries = (2.0 ** np.arange(-20, 21, 0.25) / tokens.sum()).tolist()
-    each = final.select("n", "factor", F.explode(F.array(*map(F.lit, tries))).alias("scale"))
-    size = F.aggregate(F.zip_with("n", F.array(*map(F.lit, cell.tolist())), lambda n, c: n * F.least(
-        F.lit(1.0), F.col("factor") * c / F.col("scale"))), F.lit(0.0), lambda a, b: a + b)
-    sizes = [r[1] for r in each.groupBy("scale").agg(F.sum(size)).orderBy("scale").collect()]
-    scale = float(np.exp(np.interp(-kept * tokens.sum(), -np.array(sizes), np.log(tries))))
-    return Mixture(final.select("_source", "factor"), *[
-        dict(zip(values, f.tolist())) for (values, _), f in zip(kinds, factors)], scale)
+    # Tokens times factors add up to 1.
+    return Mixture(weighted(cell).select("_source", "factor"), *[
+        dict(zip(values, f.tolist())) for (values, _), f in zip(kinds, factors)], 1 / (kept * float(tokens.sum())))
 
 
 def add_probability(docs: DataFrame, mixture: Mixture | None, seed: int = 1,
                     languages: dict[str, float] = LANGUAGES, topics: dict[str, float] = TOPICS) -> DataFrame:
-    """``docs`` with the columns _tokens, _topic, _probability and _sampled."""
+    """``docs`` with the columns _tokens, _topic, _repeats (how often the sample
+    has the document in any case), _probability (of once more) and _copies (how
+    often it has it)."""
     rows = with_categories(docs, languages, topics)
     if mixture is None:
-        probability = F.lit(1.0)
+        weight = F.lit(1.0)
     else:
         cells = {f"{a}\t{b}": x * y / mixture.scale for a, x in mixture.languages.items()
                  for b, y in mixture.topics.items()}
         by_cell = F.create_map(*[F.lit(x) for pair in cells.items() for x in pair])
         rows = rows.join(mixture.sources.withColumnRenamed("factor", "_factor"), "_source", "left")
-        probability = F.least(F.lit(1.0), F.coalesce(F.col("_factor") * F.try_element_at(by_cell, "_cell"), F.lit(1.0)))
+        weight = F.coalesce(F.col("_factor") * F.try_element_at(by_cell, "_cell"), F.lit(1.0))
+        weight = F.when(F.col("_tokens") > 0, weight).otherwise(F.least(F.lit(1.0), weight))
     draw = F.pmod(F.xxhash64("doc_id", "text", F.lit(seed)), F.lit(1 << 40)) / float(1 << 40)
-    rows = rows.withColumns({"_probability": probability, "_topic": F.split("_cell", "\t")[1]})
-    return rows.withColumn("_sampled", draw < F.col("_probability")).drop("_source", "_cell", "_factor")
+    rows = rows.withColumns({"_weight": weight, "_topic": F.split("_cell", "\t")[1]})
+    rows = rows.withColumns({"_repeats": F.floor("_weight"), "_probability": F.col("_weight") - F.floor("_weight")})
+    return rows.withColumn("_copies", F.col("_repeats") + (draw < F.col("_probability")).cast("long")).drop(
+        "_source", "_cell", "_factor", "_weight")
 
 
 def sample_mixture(docs: DataFrame) -> DataFrame:
-    """The sampled documents, with the columns of ``docs``."""
-    rows = add_probability(docs, rake(docs))
-    return rows.where("_sampled").select(*[F.col(f"`{c}`") for c in docs.columns])
+    """The sample, with the columns of ``docs``; a document is there as often as
+    its weight says."""
+    rows = add_probability(docs, rake(docs)).where("_copies > 0")
+    names = [F.col(f"`{c}`") for c in docs.columns]
+    return rows.select(*names, F.explode(F.sequence(F.lit(1), "_copies")).alias("_copy")).select(*names)
 
 
 def mixture_weights(spark: SparkSession, root: str) -> DataFrame:
-    """Every document with its tokens, topic, probability, and whether it is in
-    the sample."""
+    """Every document with its tokens, topic, and how often the sample has it:
+    ``repeats`` times in any case, once more with ``probability``, and after the
+    draw ``copies`` times."""
     docs = read(spark, root, "documents")
     rows = add_probability(docs, rake(docs))
-    return rows.select("doc_id", "source", "lang", F.col("_topic").alias("topic"), F.col("_tokens").alias("tokens"),
-                       F.col("_probability").alias("probability"), F.col("_sampled").alias("sampled"))
+    return rows.select("doc_id", "source", "lang", *[F.col(f"_{c}").alias(c) for c in (
+        "topic", "tokens", "repeats", "probability", "copies")])

@@ -47,6 +47,29 @@ def test_sample_matches_targets(spark):
     assert mixing.sample_mixture(docs.limit(0)).count() == 0
 
 
+def test_scarce_categories_and_large_sources_get_their_shares(spark):
+    rnd = random.Random(3)
+    rows = [(k, ("a | b | c " if k % 40 == 0 else "word ") * rnd.randint(20, 40),
+             rnd.choice(["en"] * 14 + ["de", "de", "fr", "fr", "es"]), "hot" if k % 3 == 0 else f"s{k % 20}")
+            for k in range(12000)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, lang string, source string")
+
+    def tokens(table, *by):
+        return {r[0]: r[1] for r in table.groupBy(*by).agg(F.sum(mixing.n_tokens(F.col("text")))).collect()}
+
+    kept = mixing.sample_mixture(docs).cache()
+    before, after = tokens(docs, "source"), tokens(kept, "source")
+    total = sum(after.values())
+    assert total / sum(before.values()) == pytest.approx(mixing.KEPT, rel=0.02)
+    for language, share in mixing.LANGUAGES.items():
+        assert tokens(kept, "lang")[language] / total == pytest.approx(share, rel=0.05)
+    topics = tokens(kept, mixing.text_form(F.col("text")))
+    wanted = mixing.TOPICS["table"] / (mixing.TOPICS["table"] + mixing.TOPICS["prose"])
+    assert topics["table"] / total == pytest.approx(wanted, rel=0.05)
+    powers = {k: n ** mixing.SOURCE_POWER for k, n in before.items()}
+    assert after["hot"] / total == pytest.approx(powers["hot"] / sum(powers.values()), rel=0.05)
+
+
 def test_next_document_and_fingerprints(spark):
     rows = [(k * 7, f"text {k}") for k in range(50)] + [(None, "none"), (7, "text 1")]
     docs = spark.createDataFrame(rows, "doc_id long, text string").withColumn("tie", F.col("text"))
