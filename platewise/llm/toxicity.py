@@ -1,7 +1,7 @@
 """Scoring documents for toxic language with a learned lexicon.
 
-Terms are learned from labelled documents: stems that occur in toxic documents
-and hardly ever in others.  Words that start with a term, and whole words one
+Terms are learned from labelled documents: stems that are much likelier in toxic
+documents than in others, which may quote them or be labelled wrongly.  Words that start with a term, and whole words one
 edit away from it, are hits.  The words around a hit say how much it counts: in
 a quotation or a report of what someone said it counts less, addressed to
 somebody more.  A logistic model turns a document's hits into its score.
@@ -13,7 +13,6 @@ kinds nothing can be learned, and every score is the share of toxic labels.
 
 from __future__ import annotations
 
-import math
 import re
 from collections.abc import Iterator
 from typing import NamedTuple
@@ -33,6 +32,8 @@ from platewise.llm.words import hashed_words, text_blocks, word_bytes
 # The model is fitted on at most about this many labelled documents.
 TRAINING_ROWS = 20_000
 MAX_TERMS = 120
+# How much likelier a term is in a toxic document than in another, at least.
+LEAST_LIFT = 5
 TOXIC_FROM = 0.3
 CONTEXT_WORDS = 8
 # What a misspelled term counts beside one that is spelled right.
@@ -116,11 +117,17 @@ def learn_terms(rows: DataFrame, toxic: int, total: int) -> list[str]:
         F.sequence(F.lit(4), F.least(F.length(w), F.lit(10))), lambda n: F.substring(w, F.lit(1), n)))
     counts = (rows.select("toxic", F.explode(F.array_distinct(F.flatten(stems))).alias("stem"))
               .groupBy("stem").agg(F.sum("toxic").alias("toxic"), F.count("*").alias("all")))
-    # So many toxic documents that chance gives no stem of a large vocabulary.
-    least = max(4, math.ceil(16 / math.log(total / toxic))) if toxic < total else total
-    best = counts.where((F.col("toxic") >= least) & (F.col("all") - F.col("toxic") <= 0.02 * F.col("toxic")))
+    if toxic == total:
+        return []
+    inside, outside = F.col("toxic"), F.col("all") - F.col("toxic")
+    # Chance puts so many of a stem's documents among the toxic ones with a
+    # probability of at most exp(-evidence), too low for a large vocabulary.
+    evidence = inside * F.log(inside / F.col("all") * (total / toxic)) + F.when(
+        outside > 0, outside * F.log(outside / F.col("all") * (total / (total - toxic)))).otherwise(0.0)
+    best = counts.where((inside >= 4) & (inside * (total - toxic) >= LEAST_LIFT * toxic * outside)).withColumn(
+        "evidence", evidence).where("evidence >= 16")
     terms: list[str] = []
-    for row in best.orderBy(F.desc("toxic"), F.desc(F.length("stem")), "stem").limit(40 * MAX_TERMS).collect():
+    for row in best.orderBy(F.desc("evidence"), F.desc(F.length("stem")), "stem").limit(40 * MAX_TERMS).collect():
         if len(terms) < MAX_TERMS and not any(
                 row.stem.startswith(t) or t.startswith(row.stem) for t in terms):
             terms.append(row.stem)

@@ -28,6 +28,30 @@ def test_toxicity_on_held_out_documents(spark):
     assert toxicity.drop_toxic(docs, labels.where("toxic = 0")).count() == len(rows)
 
 
+def _toxicity(spark, rows):
+    """Scores by doc_id of rows (doc_id, text, label or None)."""
+    table = spark.createDataFrame(rows, "doc_id long, text string, toxic int")
+    docs, labels = table.select("doc_id", "text"), table.where("toxic IS NOT NULL").select("doc_id", "toxic")
+    return {r.doc_id: r.score for r in toxicity.add_score(docs, toxicity.fit(docs, labels)).collect()}
+
+
+def _plain_texts(rnd, count):
+    words = ["".join(rnd.choices("abcdefgh", k=6)) for _ in range(300)]
+    return [rnd.choices(words, k=40) for _ in range(count)]
+
+
+def test_terms_that_clean_documents_quote(spark):
+    rows = []
+    for k, text in enumerate(_plain_texts(random.Random(4), 800)):
+        if k % 4 == 0:  # made-up insult; every 20th such document has the wrong label
+            text[9:9] = ["you", "zorkish"]
+        elif k % 20 == 1:
+            text[9:9] = ["she", "said", '"zorkish"']
+        rows.append((k, " ".join(text), int(k % 4 == 0 and k % 80 != 0)))
+    score = _toxicity(spark, rows)
+    assert all((score[k] >= toxicity.TOXIC_FROM) == (k % 4 == 0) for k in score)
+
+
 def test_sample_matches_targets(spark):
     rnd = random.Random(2)
     rows = [(k, "word " * rnd.randint(5, 40), rnd.choice(["en"] * 6 + ["de", "fr", "xx", None]),
