@@ -31,7 +31,6 @@ from platewise.llm.words import hashed_words, text_blocks, word_bytes
 
 # The model is fitted on at most about this many labelled documents.
 TRAINING_ROWS = 20_000
-MAX_TERMS = 120
 # How much likelier a term is in a toxic document than in another, at least.
 LEAST_LIFT = 5
 TOXIC_FROM = 0.3
@@ -127,10 +126,13 @@ def learn_terms(rows: DataFrame, toxic: int, total: int) -> list[str]:
     best = counts.where((inside >= 4) & (inside * (total - toxic) >= LEAST_LIFT * toxic * outside)).withColumn(
         "evidence", evidence).where("evidence >= 16")
     terms: list[str] = []
-    for row in best.orderBy(F.desc("evidence"), F.desc(F.length("stem")), "stem").limit(40 * MAX_TERMS).collect():
-        if len(terms) < MAX_TERMS and not any(
-                row.stem.startswith(t) or t.startswith(row.stem) for t in terms):
+    chosen, begun = set(), set()  # the terms, and all that a term starts with
+    for row in best.orderBy(F.desc("evidence"), F.desc(F.length("stem")), "stem").select("stem").collect():
+        starts = {row.stem[:n] for n in range(4, len(row.stem) + 1)}
+        if row.stem not in begun and not starts & chosen:
             terms.append(row.stem)
+            chosen.add(row.stem)
+            begun |= starts
     return terms
 
 

@@ -52,6 +52,19 @@ def test_terms_that_clean_documents_quote(spark):
     assert all((score[k] >= toxicity.TOXIC_FROM) == (k % 4 == 0) for k in score)
 
 
+def test_rare_terms_are_kept(spark):
+    rnd = random.Random(5)
+    insults = ["z" + "".join(rnd.choices("klmnopqrstuvwxyz", k=8)) for _ in range(150)]  # made up
+    rows = []
+    for k, text in enumerate(_plain_texts(rnd, 6000)):
+        if k % 4 == 0:
+            text[9:9] = [insults[(k // 4 + n) % 150] for n in (0, 50, 100)]
+        rows.append((k, " ".join(text), int(k % 4 == 0)))
+    rows += [(10000 + k, f"{insult} some words {insult} {insult}", None) for k, insult in enumerate(insults)]
+    score = _toxicity(spark, rows)
+    assert all(score[10000 + k] >= toxicity.TOXIC_FROM for k in range(150))
+
+
 def test_sample_matches_targets(spark):
     rnd = random.Random(2)
     rows = [(k, "word " * rnd.randint(5, 40), rnd.choice(["en"] * 6 + ["de", "fr", "xx", None]),
