@@ -1,8 +1,8 @@
 """Finding lexicon terms and their misspellings in words, with one automaton.
 
-The terms are a trie.  Walking it while allowing one edit (a byte left out, put
-in or exchanged) gives the automaton of all words within distance one of a
-term; its states are built once, and tasks then run every word of a text block
+The terms and their forms are a trie.  Walking it while allowing one edit (a byte
+left out, put in or exchanged) gives the automaton of all words that start with a
+term or are within distance one of a form; its states are built once, and tasks then run every word of a text block
 through the table at the same time.
 """
 
@@ -17,29 +17,33 @@ from platewise.llm.words import Words
 
 class Lexicon(NamedTuple):
     """``step[state, symbol]`` leads on, ``symbol`` is by byte.  ``found`` is,
-    by state, 2 * term for a word that starts with the term, 2 * term + 1 for a
-    misspelling, or -1.  State 0 matches nothing."""
+    by state, 2 * term for a word that starts with the term, 2 * form + 1 for a
+    misspelling, or -1.  State 0 matches nothing.  ``own`` has the hashes of words
+    that only look like misspellings."""
 
     terms: list[str]
     symbol: np.ndarray
     step: np.ndarray
     found: np.ndarray
     ended: np.ndarray
+    own: np.ndarray
 
 
-def build_lexicon(terms: list[str], misspelled: set[str]) -> Lexicon:
-    """``terms`` match words that start with them; those in ``misspelled`` also
-    match whole words at distance one."""
+def build_lexicon(terms: list[str], forms: list[str]) -> Lexicon:
+    """``terms`` match words that start with them, ``forms`` match whole words at
+    distance one."""
     children: list[dict[int, int]] = [{}]
     term_at: dict[int, int] = {}
-    for number, term in enumerate(terms):
-        node = 0
-        for byte in term.encode():
-            if byte not in children[node]:
-                children.append({})
-                children[node][byte] = len(children) - 1
-            node = children[node][byte]
-        term_at.setdefault(node, number)
+    form_at: dict[int, int] = {}
+    for words, at in ((terms, term_at), (forms, form_at)):
+        for number, word in enumerate(words):
+            node = 0
+            for byte in word.encode():
+                if byte not in children[node]:
+                    children.append({})
+                    children[node][byte] = len(children) - 1
+                node = children[node][byte]
+            at.setdefault(node, number)
     symbols = sorted({byte for node in children for byte in node})
     symbol = np.zeros(256, np.uint8)
     for number, byte in enumerate(symbols, 1):
@@ -79,11 +83,10 @@ def build_lexicon(terms: list[str], misspelled: set[str]) -> Lexicon:
         if state[0] == "term":
             found[number] = 2 * state[1]
         else:
-            near = [term_at[n] for n in state[1] if n in term_at]
-            near = [n for n in near if terms[n] in misspelled]
+            near = [form_at[n] for n in state[1] if n in form_at]
             found[number] = 2 * min(near) + 1 if near else -1
     ended = np.array([state == nothing or state[0] == "term" for state in queue])
-    return Lexicon(terms, symbol, np.array(steps, np.int32), found, ended)
+    return Lexicon(terms, symbol, np.array(steps, np.int32), found, ended, np.zeros(0, np.uint64))
 
 
 def find_terms(words: Words, lexicon: Lexicon) -> tuple[np.ndarray, np.ndarray]:
@@ -97,4 +100,5 @@ def find_terms(words: Words, lexicon: Lexicon) -> tuple[np.ndarray, np.ndarray]:
         active = active[~lexicon.ended[state[active]] & (words.ends[active] - words.starts[active] > place)]
     found = lexicon.found[state]
     matched = np.flatnonzero(found >= 0)
+    matched = matched[(found[matched] % 2 == 0) | ~np.isin(words.hashes[matched], lexicon.own)]
     return matched, found[matched]

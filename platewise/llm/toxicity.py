@@ -1,8 +1,8 @@
 """Scoring documents for toxic language with a learned lexicon.
 
 Terms are learned from labelled documents: stems that are much likelier in toxic
-documents than in others, which may quote them or be labelled wrongly.  Words that start with a term, and whole words one
-edit away from it, are hits.  The words around a hit say how much it counts: in
+documents than in others, which may quote them or be labelled wrongly.  Words that start with a term are hits, and so are words one
+edit away from a term or from a form of it that toxic documents have.  The words around a hit say how much it counts: in
 a quotation or a report of what someone said it counts less, addressed to
 somebody more.  A logistic model turns a document's hits into its score.
 
@@ -66,11 +66,12 @@ def _hit_weight(before: bytes, after: bytes) -> float:
 
 
 def document_features(texts: pa.Array, lexicon: Lexicon) -> tuple[np.ndarray, list[list[int]]]:
-    """Per text its features, and the hits (see ``Lexicon.found``)."""
-    features, hits = [np.zeros((0, 3))], []
+    """Per text its features, and the hashes of the words taken for misspelled."""
+    features, misspelled = [np.zeros((0, 3))], []
     for row, end, data, offsets in text_blocks(texts):
         words = hashed_words(data, offsets, _LETTERS)
         at, found = find_terms(words, lexicon)
+        hashes = words.hashes.view(np.int64)
         own = np.searchsorted(words.first, at, side="right") - 1
         sums = np.zeros(end - row)
         lists: list[list[int]] = [[] for _ in range(end - row)]
@@ -80,12 +81,13 @@ def document_features(texts: pa.Array, lexicon: Lexicon) -> tuple[np.ndarray, li
             weight = _hit_weight(data[words.starts[a]:words.starts[word]].tobytes(),
                                  data[words.ends[word]:min(words.ends[b] + 3, offsets[doc + 1])].tobytes())
             sums[doc] += weight * (MISSPELLED if hit % 2 else 1)
-            lists[doc].append(hit)
+            if hit % 2:
+                lists[doc].append(int(hashes[word]))
         count = np.diff(words.first)
         features.append(np.column_stack([np.log1p(sums), 10 * sums / (count + 10),
                                          np.log1p(count) / 10]))
-        hits += lists
-    return np.concatenate(features), hits
+        misspelled += lists
+    return np.concatenate(features), misspelled
 
 
 def training_rows(docs: DataFrame, labels: DataFrame, most: int) -> DataFrame:
@@ -109,12 +111,19 @@ def training_rows(docs: DataFrame, labels: DataFrame, most: int) -> DataFrame:
         ["toxic", "sketch"]).drop("sketch")
 
 
+def _long_words() -> F.Column:
+    return F.filter(F.array_distinct(F.split(F.lower("text"), r"[^\p{L}]+")), lambda w: F.length(w) >= 4)
+
+
+def _stems(word: F.Column) -> F.Column:
+    return F.transform(F.sequence(F.lit(4), F.least(F.length(word), F.lit(10))),
+                       lambda n: F.substring(word, F.lit(1), n))
+
+
 def learn_terms(rows: DataFrame, toxic: int, total: int) -> list[str]:
     """Stems of at least four letters that mark toxic documents."""
-    words = F.array_distinct(F.split(F.lower("text"), r"[^\p{L}]+"))
-    stems = F.transform(F.filter(words, lambda w: F.length(w) >= 4), lambda w: F.transform(
-        F.sequence(F.lit(4), F.least(F.length(w), F.lit(10))), lambda n: F.substring(w, F.lit(1), n)))
-    counts = (rows.select("toxic", F.explode(F.array_distinct(F.flatten(stems))).alias("stem"))
+    stems = F.array_distinct(F.flatten(F.transform(_long_words(), _stems)))
+    counts = (rows.select("toxic", F.explode(stems).alias("stem"))
               .groupBy("stem").agg(F.sum("toxic").alias("toxic"), F.count("*").alias("all")))
     if toxic == total:
         return []
@@ -136,6 +145,15 @@ def learn_terms(rows: DataFrame, toxic: int, total: int) -> list[str]:
     return terms
 
 
+def learn_forms(rows: DataFrame, terms: list[str]) -> list[str]:
+    """The terms, and the words of toxic documents that start with one, of at
+    least five letters: what misspellings are compared with."""
+    words = rows.where("toxic = 1").select(F.explode(_long_words()).alias("word")).distinct()
+    known = rows.sparkSession.createDataFrame([(t,) for t in terms], "stem string")
+    found = words.select("word", F.explode(_stems(F.col("word"))).alias("stem")).join(F.broadcast(known), "stem")
+    return sorted(w for w in {*terms, *[r.word for r in found.collect()]} if len(w) >= 5)
+
+
 def _fit(x: np.ndarray, y: np.ndarray) -> list[float]:
     """Weights of a logistic model, the constant first; Newton's method."""
     x = np.column_stack([np.ones(len(x)), x])
@@ -152,26 +170,26 @@ def fit(docs: DataFrame, labels: DataFrame, most: int = TRAINING_ROWS) -> Model:
     rows = keep(training_rows(docs, labels, most), "toxicity-training")
     total, toxic = rows.agg(F.count("*"), F.coalesce(F.sum("toxic"), F.lit(0))).first()
     if not 0 < toxic < total:
-        return Model(build_lexicon([], set()), [30.0 if toxic else -30.0, 0, 0, 0])
+        return Model(build_lexicon([], []), [30.0 if toxic else -30.0, 0, 0, 0])
     terms = learn_terms(rows, toxic, total)
 
     def scanned(lexicon: Lexicon) -> pd.DataFrame:
         def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             for batch in batches:
-                features, hits = document_features(batch.column(0), lexicon)
+                features, words = document_features(batch.column(0), lexicon)
                 yield pa.RecordBatch.from_arrays(
                     [batch.column(1), pa.array(list(features), pa.list_(pa.float64())),
-                     pa.array([sorted(set(h)) for h in hits], pa.list_(pa.int64()))],
-                    names=["toxic", "features", "hits"])
-        return rows.mapInArrow(scan, "toxic int, features array<double>, hits array<long>").toPandas()
-
-    # Misspellings that clean documents also contain are words of their own.
-    seen = scanned(build_lexicon(terms, {t for t in terms if len(t) >= 5})).explode("hits")
-    bad = seen[(seen.toxic == 0)].hits.value_counts()
-    good = seen[(seen.toxic == 1)].hits.value_counts()
-    sure = {t for k, t in enumerate(terms) if len(t) >= 5
-            and bad.get(2 * k + 1, 0) <= 0.05 * good.get(2 * k + 1, 0)}
-    lexicon = build_lexicon(terms, sure)
+                     pa.array([sorted(set(w)) for w in words], pa.list_(pa.int64()))],
+                    names=["toxic", "features", "words"])
+        return rows.mapInArrow(scan, "toxic int, features array<double>, words array<long>").toPandas()
+
+    # What clean documents also contain are words of their own, not misspellings.
+    lexicon = build_lexicon(terms, learn_forms(rows, terms))
+    seen = scanned(lexicon).explode("words").dropna(subset="words")
+    good = seen[seen.toxic == 1].words.value_counts().to_dict()
+    bad = seen[seen.toxic == 0].words.value_counts().to_dict()
+    own = [w for w, n in bad.items() if good.get(w, 0) * (total - toxic) < LEAST_LIFT * toxic * n]
+    lexicon = lexicon._replace(own=np.array(own, np.int64).view(np.uint64))
     sample = scanned(lexicon)
     return Model(lexicon, _fit(np.array(sample.features.tolist()), sample.toxic.to_numpy(float)))
 

@@ -65,6 +65,17 @@ def test_rare_terms_are_kept(spark):
     assert all(score[10000 + k] >= toxicity.TOXIC_FROM for k in range(150))
 
 
+def test_misspelled_forms_and_long_words(spark):
+    rows = []
+    for k, text in enumerate(_plain_texts(random.Random(6), 600)):
+        if k % 4 == 0:  # made-up insults
+            text[9:9] = [["zorkish", "zorkishes", "plonkerlywobbler"][k // 4 % 3]]
+        rows.append((k, " ".join(text), int(k % 4 == 0)))
+    rows += [(1000, "you z0rkishes", None), (1001, "you plonk3rlywobbler", None), (1002, "you blonks", None)]
+    score = _toxicity(spark, rows)
+    assert min(score[1000], score[1001]) >= toxicity.TOXIC_FROM > score[1002]
+
+
 def test_sample_matches_targets(spark):
     rnd = random.Random(2)
     rows = [(k, "word " * rnd.randint(5, 40), rnd.choice(["en"] * 6 + ["de", "fr", "xx", None]),
