@@ -2,17 +2,20 @@
 
 import random
 
-from platewise.llm.line_dedup import remove_repeated_lines
+from platewise.llm.line_dedup import LONG_LINE, remove_repeated_lines
 
 
 def brute(rows, size=3):
     seen, out = set(), {}
     for doc, text in sorted(rows, key=lambda r: (r[0] is None, r[0])):
         lines, gone = [x for x in (text or "").split("\n") if x], set()
-        for k in range(len(lines) - size + 1):
-            window = tuple(lines[k:k + size])
+        span = min(size, len(lines))
+        windows = [(k, span) for k in range(len(lines) - span + 1) if span]
+        windows += [(k, 1) for k, line in enumerate(lines) if len(line.encode()) >= LONG_LINE and span > 1]
+        for k, n in windows:
+            window = tuple(lines[k:k + n])
             if window in seen:
-                gone |= set(range(k, k + size))
+                gone |= set(range(k, k + n))
             seen.add(window)
         kept, place = [], 0
         for line in (text or "").split("\n"):
@@ -37,3 +40,15 @@ def test_matches_plain_version(spark):
 def test_repeated_rows_keep_their_lines(spark):
     docs = spark.createDataFrame([(1, "a\nb\nc")] * 2, "doc_id long, text string")
     assert [r.text for r in remove_repeated_lines(docs).collect()] == ["a\nb\nc"] * 2
+
+
+def test_short_texts_and_long_lines(spark):
+    long = "many words " * 30
+    rows = [(1, "a\nb"), (2, "a\nb"), (3, "a"), (4, f"x\n{long}\ny"), (5, f"p\nq\n{long}\nr"), (6, long), (7, "a\nc\nd"),
+            (8, "a")]
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    got = {r.doc_id: r.text for r in remove_repeated_lines(docs).collect()}
+    assert got == dict(rows) | {2: "", 5: "p\nq\nr", 6: "", 8: ""}
+    mixed = [(k, "\n".join(random.Random(k).choices(["a", "b", long, long + "x", ""], k=k % 9))) for k in range(60)]
+    docs = spark.createDataFrame(mixed, "doc_id long, text string")
+    assert {r.doc_id: (r.text, r.lines_removed) for r in remove_repeated_lines(docs).collect()} == brute(mixed)
