@@ -1,7 +1,8 @@
 """Finding the licence of every file of a source tree.
 
-Each line of a file, and a licence file as a whole, is compared with the
-templates: cosine of their word vectors, in which a word weighs more the fewer
+Each line of a file, the comment at its start with each paragraph of it, and a
+licence file as a whole, are compared with the templates, which are usual notices
+and whole licence texts: cosine of their word vectors, in which a word weighs more the fewer
 files have it.  A word that no template has weighs as much as one in a single
 file.  The most similar template counts if the cosine reaches ``least``.
 
@@ -18,8 +19,9 @@ from __future__ import annotations
 
 import math
 import re
-from collections import Counter
+from collections import Counter, defaultdict
 from collections.abc import Iterator
+from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
@@ -34,20 +36,57 @@ LEAST_COSINE = 0.75
 # Names of files that speak for their directory.
 LICENSE_FILE = r"(?i)(?:^|/)(?:licen[cs]e|copying|notice)(?:[-.][^/]*)?$"
 
+_GNU = ("This program is free software: you can redistribute it and/or modify it under the terms of the GNU {0} "
+        "as published by the Free Software Foundation, either version {1} of the License, or (at your option) any "
+        "later version. This program is distributed in the hope that it will be useful, but WITHOUT ANY WARRANTY; "
+        "without even the implied warranty of MERCHANTABILITY or FITNESS FOR A PARTICULAR PURPOSE. See the GNU {0} "
+        "for more details. You should have received a copy of the GNU {0} along with this program. If not, see "
+        "<https://www.gnu.org/licenses/>.")
+_APACHE = ('Licensed under the Apache License, Version 2.0 (the "License"); you may not use this file except in '
+           "compliance with the License. You may obtain a copy of the License at "
+           "http://www.apache.org/licenses/LICENSE-2.0")
+
+
+def _gnu(name: str, version: str) -> list[str]:
+    """The usual header, whole and without what follows its first sentence."""
+    header = _GNU.format(name, version)
+    return [header, header.split(" This program is distributed")[0]]
+
+
 # Usual notices by SPDX identifier.
 TEMPLATES = {
     "MIT": ["Released under the MIT License.", "Licensed under the MIT License.", "SPDX-License-Identifier: MIT"],
-    "Apache-2.0": ["Licensed under the Apache License, Version 2.0.", "SPDX-License-Identifier: Apache-2.0"],
+    "Apache-2.0": ["Licensed under the Apache License, Version 2.0.", "SPDX-License-Identifier: Apache-2.0",
+                   _APACHE, _APACHE + " Unless required by applicable law or agreed to in writing, software distributed "
+                   'under the License is distributed on an "AS IS" BASIS, WITHOUT WARRANTIES OR CONDITIONS OF ANY KIND, '
+                   "either express or implied. See the License for the specific language governing permissions and "
+                   "limitations under the License."],
     "GPL-3.0": ["This work is licensed under the GNU General Public License, version 3.",
-                "SPDX-License-Identifier: GPL-3.0-or-later"],
-    "GPL-2.0": ["This work is licensed under the GNU General Public License, version 2."],
-    "LGPL-3.0": ["Licensed under the GNU Lesser General Public License, version 3."],
-    "MPL-2.0": ["This file is subject to the terms of the Mozilla Public License, version 2.0."],
+                "SPDX-License-Identifier: GPL-3.0-or-later", *_gnu("General Public License", "3")],
+    "GPL-2.0": ["This work is licensed under the GNU General Public License, version 2.",
+                *_gnu("General Public License", "2")],
+    "AGPL-3.0": _gnu("Affero General Public License", "3"),
+    "LGPL-2.1": _gnu("Lesser General Public License", "2.1"),
+    "LGPL-3.0": ["Licensed under the GNU Lesser General Public License, version 3.",
+                 *_gnu("Lesser General Public License", "3")],
+    "MPL-2.0": ["This file is subject to the terms of the Mozilla Public License, version 2.0.",
+                "This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0. If a copy of the "
+                "MPL was not distributed with this file, You can obtain one at https://mozilla.org/MPL/2.0/."],
     "BSD-3-Clause": ["Released under the 3-clause BSD License.", "SPDX-License-Identifier: BSD-3-Clause"],
     "CC-BY-4.0": ["Licensed under CC BY 4.0.", "Licensed under the Creative Commons Attribution 4.0 License."],
     "CC-BY-NC-4.0": ["Licensed under CC BY-NC 4.0."],
     "CC-BY-SA-4.0": ["Licensed under CC BY-SA 4.0."],
 }
+# Whole licence texts, in files named by identifier.
+for _file in sorted((Path(__file__).parent / "license_texts").glob("*.txt")):
+    TEMPLATES.setdefault(_file.stem, []).append(_file.read_text(encoding="utf-8"))
+# The AGPL has the GPL's text with another name and one other section.
+TEMPLATES["AGPL-3.0"].append(re.sub("(?i)GNU General", "GNU Affero General", TEMPLATES["GPL-3.0"][-1]))
+# A comment at the start of a file, in usual languages, and what parts its paragraphs.
+_COMMENT = re.compile(
+    rb"""\s*(?:\#![^\n]*\n\s*)?(?:/\*.*?\*/|<!--.*?-->|\(\*.*?\*\)|\"{3}.*?\"{3}|'{3}.*?'{3}"""
+    rb"""|(?:[ \t]*(?:\#|//|--|;|%)[^\n]*(?:\n|\Z))+)""", re.S)
+_PARAGRAPH = re.compile(rb"\n[^\w\n]*\n")
 _WORD_BYTES = word_bytes("[0-9A-Za-z]")
 _LINE_BYTES = np.arange(256) != ord("\n")
 _WORD = re.compile(rb"[0-9a-z\x80-\xff]+")
@@ -84,7 +123,11 @@ class Matcher:
     def __init__(self, templates: dict[str, list[str]], frequency: dict[bytes, int], files: int):
         self.unknown = math.log(files + 2)
         self.weight = {w: math.log((files + 2) / (n + 1)) + 0.01 for w, n in frequency.items()}
-        self.templates = [(name, self.vector(t.encode())) for name, texts in templates.items() for t in texts]
+        self.names = [name for name, texts in templates.items() for _ in texts]
+        self.having = defaultdict(list)  # by word, the templates that have it
+        for k, text in enumerate(t for texts in templates.values() for t in texts):
+            for word, x in self.vector(text.encode()).items():
+                self.having[word].append((k, x))
 
     def vector(self, passage: bytes) -> dict[bytes, float]:
         counts = Counter(_words(passage))
@@ -93,8 +136,11 @@ class Matcher:
         return {w: x / norm for w, x in vector.items()}
 
     def best(self, passage: bytes) -> tuple[float, str]:
-        own = self.vector(passage)
-        return max((sum(x * own.get(w, 0.0) for w, x in t.items()), name) for name, t in self.templates)
+        cosine = [0.0] * len(self.names)
+        for word, own in self.vector(passage).items():
+            for k, x in self.having.get(word, ()):
+                cosine[k] += own * x
+        return max(zip(cosine, self.names))
 
 
 def find_notices(files: DataFrame, templates: dict[str, list[str]] = TEMPLATES, least: float = LEAST_COSINE,
@@ -108,20 +154,22 @@ def find_notices(files: DataFrame, templates: dict[str, list[str]] = TEMPLATES,
     license_file = re.compile(LICENSE_FILE)
     matcher = Matcher(templates, frequency, total)
     marks = re.compile(b"|".join(sorted({max(_words(t.encode()), key=lambda w: (matcher.weight.get(w, 0), w))
-                                         for texts in templates.values() for t in texts} | {b"licen", b"license"})))
+                                         for texts in templates.values() for t in texts} | {b"licen", b"redistribut", b"permission"})))
 
     def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             found = []
             for value, name in zip(batch.column(text), batch.column(path)):
                 content = (value.as_py() or "").encode()
-                best = (0.0, None)
+                passages = []
                 if marks.search(content.lower()):
-                    passages = [x for x in content.split(b"\n") if marks.search(x.lower())]
+                    passages = content.split(b"\n")
+                    if comment := _COMMENT.match(content):
+                        passages += [comment[0], *_PARAGRAPH.split(comment[0])]
+                    passages = [x for x in passages if marks.search(x.lower())]
                     if license_file.search(name.as_py() or ""):
                         passages.append(content)
-                    best = max(map(matcher.best, passages))
-                found.append(best)
+                found.append(max(map(matcher.best, passages), default=(0.0, None)))
             yield pa.RecordBatch.from_arrays(
                 [*[batch.column(n) for n in names], pa.array([n if s >= least else None for s, n in found], pa.string()),
                  pa.array([s for s, _ in found], pa.float64())], names=[*names, "notice", "similarity"])

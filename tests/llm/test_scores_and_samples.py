@@ -142,3 +142,17 @@ def test_licenses_come_from_the_nearest_directory(spark):
     assert found == {"a/LICENSE": ("MIT", "a/LICENSE"), "a/x/y/f": ("Apache-2.0", "a/x/COPYING"),
                      "a/x/COPYING": ("Apache-2.0", "a/x/COPYING"), "a/g": ("MIT", "a/LICENSE"),
                      "a/x/h": ("MIT", "a/x/h"), "b/f": (None, None), None: (None, None)}
+
+
+def test_whole_license_texts_and_wrapped_headers(spark):
+    texts = {name: found[-1] for name, found in licenses.TEMPLATES.items() if len(found[-1]) > 600}
+    assert {"MIT", "BSD-2-Clause", "BSD-3-Clause", "ISC", "Apache-2.0", "GPL-2.0", "GPL-3.0"} <= set(texts)
+    rows = [(f"{name}/LICENSE", "Copyright (c) 2020 Some Body\n\n" + text, name) for name, text in texts.items()]
+    header = ("Copyright 2020 Some Body\n\nLicensed under the Apache License,\nVersion 2.0 (the \"License\");\nyou may not "
+              "use this file except\nin compliance with the License.\nYou may obtain a copy of the License at\n\n"
+              "http://www.apache.org/licenses/LICENSE-2.0\n\nThis module adds numbers")
+    rows += [("x/a.py", "#!/usr/bin/python\n" + "".join(f"# {x}\n" for x in header.split("\n")) + "x = 1", "Apache-2.0"),
+             ("x/a.c", "/*\n * Released under\n * the MIT\n * License.\n */\nint x;", "MIT"),
+             ("x/b.c", "/* adds numbers */\nint x;", None)]
+    files = spark.createDataFrame([r[:2] for r in rows], "path string, text string")
+    assert {r.path: r.notice for r in licenses.find_notices(files).collect()} == {r[0]: r[2] for r in rows}
