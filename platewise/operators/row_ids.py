@@ -1,71 +1,49 @@
-"""Gap-free row ids 1..N in a total order, without a single-partition window.
+"""Gap-free numbers in a total order, without a window over the whole table.
 
-A window with no PARTITION BY moves every row into one task.  Instead the
-rows are cut into ranges of the leading (integer) sort column at its
-approximate quantiles, each range is numbered by its own window, and each
-range's offset is the running total of the row counts of the ranges before
-it.  Only the per-range counts, one row per range, are brought together;
-their number is fixed from the data's row count and capped, so the broadcast
-of offsets has a known bound.
+One range sort puts the rows in order over all tasks.  Each row keeps its
+place within its range, and each range gets an offset: the number of rows in
+the ranges before it.  Only those counts, one row per range, are brought
+together.  The sorted rows are stored before they are counted, because Spark
+draws new range bounds whenever it repeats such a sort.
 """
 
 from __future__ import annotations
 
-import math
 from collections.abc import Sequence
 
-from pyspark.ml.feature import Bucketizer
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-# Target number of rows numbered by one window task.
-ROWS_PER_RANGE = 1 << 20
-# Upper bound on ranges, which bounds the broadcast table of range offsets
-# (16 bytes per range); beyond it ranges simply hold more rows.
-MAX_RANGES = 1 << 20
+from platewise.sources.store import keep_rows
 
 
-def assign_row_ids(df: DataFrame, order: Sequence[Column], lead: str,
-                   id_col: str = "record_id",
-                   rows_per_range: int = ROWS_PER_RANGE) -> DataFrame:
-    """Add ``id_col`` numbering rows 1..N in ``order``.
+def assign_row_ids(df: DataFrame, order: Sequence[Column], id_col: str = "record_id",
+                   within: Sequence[str] = (), first: int = 1) -> DataFrame:
+    """Add ``id_col``, which numbers the rows from ``first`` in ``order``.
 
-    ``lead`` is a non-NULL integer column (below 2^53) that is the first key
-    of ``order`` (ascending).  Ranges of ``lead`` are cut at approximate
-    quantiles, so they hold similar row counts however the values are
-    spread; rows sharing a ``lead`` value always share a range.  Rows equal
-    in every ``order`` key get distinct ids in an arbitrary order.  The input
-    should be a stored table: it is read more than once.
+    With ``within``, every distinct combination of those columns (NULL is a
+    value like others) has its own numbers.  A large one is spread over many
+    tasks like the rest.  Rows equal in every key get distinct numbers in an
+    arbitrary order.
     """
-    spark = df.sparkSession
-    total = df.count()
-    if not total:
-        return df.withColumn(id_col, F.lit(None).cast("bigint")).limit(0)
-    try:
-        parallelism = int(spark.conf.get("spark.sql.shuffle.partitions"))
-    except ValueError:
-        parallelism = spark.sparkContext.defaultParallelism
-    # At least one range per shuffle partition, so small inputs still use
-    # every core; at most MAX_RANGES.
-    ranges = min(MAX_RANGES, max(parallelism, math.ceil(total / rows_per_range)))
-    probabilities = [i / ranges for i in range(1, ranges)]
-    error = max(1e-6, 0.5 / ranges)
-    bounds = sorted(set(df.approxQuantile(lead, probabilities, error))) if probabilities else []
-    splits = [-math.inf, *[float(b) for b in bounds], math.inf]
-    bucketizer = Bucketizer(splits=splits, inputCol="_lead", outputCol="_bucket")
-    with_range = (bucketizer.transform(df.withColumn("_lead", F.col(lead).cast("double")))
-                  .withColumn("_range", F.col("_bucket").cast("int"))
-                  .drop("_lead", "_bucket"))
-    counts = with_range.groupBy("_range").agg(F.count(F.lit(1)).alias("_cnt"))
-    # At most `ranges` rows: the running total over them is cheap and bounded.
-    offsets = counts.select(
-        "_range",
-        (F.sum("_cnt").over(Window.orderBy("_range")
-                            .rowsBetween(Window.unboundedPreceding, -1)))
-        .alias("_offset"))
-    offsets = F.broadcast(offsets.fillna(0, subset=["_offset"]))
-    numbered = with_range.withColumn(
-        "_rn", F.row_number().over(Window.partitionBy("_range").orderBy(*order)))
-    return (numbered.join(offsets, "_range")
-            .withColumn(id_col, (F.col("_offset") + F.col("_rn")).cast("bigint"))
-            .drop("_range", "_rn", "_offset"))
+    groups = [F.col(c).asc_nulls_first() for c in within]
+    keys = [*groups, *order]
+    # The task's number in the high bits, the row's place in it in the low 33.
+    placed = (df.repartitionByRange(*keys).sortWithinPartitions(*keys)
+              .withColumn("_at", F.monotonically_increasing_id()))
+    placed = keep_rows(placed, "numbered")
+    part = F.shiftright("_at", 33)
+    counts = placed.groupBy(*within, part.alias("_part")).agg(
+        F.count("*").alias("_rows"), F.min("_at").alias("_start"))
+    before = Window.partitionBy(*within).orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)
+    # What to take from a row's place to get its number.
+    shifts = counts.select(
+        *[F.col(c).alias(f"_g{k}") for k, c in enumerate(within)], F.col("_part"),
+        (F.col("_start") - F.coalesce(F.sum("_rows").over(before), F.lit(0)) - first).alias("_shift"))
+    same = part == F.col("_part")
+    for k, c in enumerate(within):
+        same &= F.col(c).eqNullSafe(F.col(f"_g{k}"))
+    # Without groups there is one row per range, which any task can hold.
+    joined = placed.join(shifts if within else F.broadcast(shifts), same)
+    return joined.select(*[F.col(f"`{c}`") for c in df.columns],
+                         (F.col("_at") - F.col("_shift")).alias(id_col))

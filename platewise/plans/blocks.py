@@ -85,7 +85,7 @@ def materialize_temp(spark: SparkSession, root: str) -> DataFrame:
 def add_identity(spark: SparkSession, root: str) -> DataFrame:
     """Couriers with a gap-free sequence number in courier id order."""
     runners = read_table(spark, root, "runners")
-    return assign_row_ids(runners, [F.col("runner_id")], lead="runner_id", id_col="seq") \
+    return assign_row_ids(runners, [F.col("runner_id")], id_col="seq") \
         .select("seq", "runner_id", "registration_date")
 
 

@@ -2,8 +2,8 @@
 
 Cleaning is pure projection (no shuffle).  The chosen status of an order and
 the accepted rating of an order are one aggregate per order, combined on the
-map side before the shuffle.  Record ids come from range-partitioned row
-numbering, never from a window over the whole table.
+map side before the shuffle.  Record ids come from one range sort, never from
+a window over the whole table.
 """
 
 from __future__ import annotations
@@ -97,7 +97,7 @@ def explode_recipes(pizza_recipes: DataFrame, pizza_toppings: DataFrame) -> Data
 def number_order_items(items: DataFrame) -> DataFrame:
     """Cleaned items with a gap-free ``record_id`` 1..N in RECORD_ORDER."""
     order = [F.col(c).asc_nulls_first() for c in RECORD_ORDER]
-    numbered = assign_row_ids(items, order, lead="order_id")
+    numbered = assign_row_ids(items, order)
     return numbered.select("record_id", *ITEM_COLUMNS)
 
 

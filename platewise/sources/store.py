@@ -42,6 +42,17 @@ def save_table(df: DataFrame, database: str, name: str) -> DataFrame:
     return spark.table(qualified)
 
 
+def keep_rows(df: DataFrame, name: str) -> DataFrame:
+    """Write ``df`` once to shared storage and read it from there.
+
+    Later steps start from the stored rows, so they repeat no work, and losing
+    an executor costs none of them.
+    """
+    path = f"{storage_root(df.sparkSession)}/steps/{name}-{uuid.uuid4().hex}"
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
 def drop_table(spark: SparkSession, database: str, name: str) -> None:
     """Remove the catalog entry; the version folders stay where they are."""
     spark.sql(f"DROP TABLE IF EXISTS {_q(database)}.{_q(name)}")

@@ -153,12 +153,25 @@ def test_record_ids_with_unevenly_spread_order_ids(spark):
     from platewise.operators.row_ids import assign_row_ids
     ids = [*range(1, 2001), *(10**12 + i for i in range(5)), 7, 7]
     df = spark.createDataFrame([(i, i % 3) for i in ids], "order_id bigint, k int")
-    got = assign_row_ids(df, [F.col("order_id"), F.col("k")], lead="order_id").collect()
+    got = assign_row_ids(df, [F.col("order_id"), F.col("k")]).collect()
     by_id = sorted((r["record_id"], r["order_id"]) for r in got)
     assert [i for i, _ in by_id] == list(range(1, len(ids) + 1))
     assert [o for _, o in by_id] == sorted(ids)
 
 
+def test_numbers_within_groups_of_any_partitioning(spark):
+    from platewise.operators.row_ids import assign_row_ids
+    keys = [None] * 3 + ["a"] * 500 + ["b"]  # one group holds nearly all rows
+    rows = [(k, i) for i, k in enumerate(keys)]
+    for parts in (1, 7):
+        df = spark.createDataFrame(rows, "k string, i int").repartition(parts)
+        got = assign_row_ids(df, [F.col("i").desc()], "slot", within=["k"], first=0).collect()
+        assert {(r["k"], r["slot"], r["i"]) for r in got} == {
+            (k, n, i) for k in {*keys}
+            for n, i in enumerate(sorted((i for q, i in rows if q == k), reverse=True))}
+    assert assign_row_ids(df.limit(0), [F.col("i")]).count() == 0
+
+
 def test_utc_instant_ignores_the_session_time_zone(spark):
     from platewise.functions.timecalc import as_utc_instant
     df = spark.createDataFrame([(datetime(2023, 3, 12, 2, 30, 0),)], "t timestamp_ntz")
