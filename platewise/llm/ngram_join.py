@@ -194,11 +194,22 @@ def _shared(rows: DataFrame) -> DataFrame:
             .where("first != last and (before is null or before != node)").select("key", "node", "n"))
 
 
-def _pairs_under(rows: DataFrame) -> DataFrame:
-    """All pairs (a, b) of the nodes that share a key; for keys of few nodes."""
-    groups = rows.groupBy("key").agg(F.array_sort(F.collect_set("node")).alias("nodes"))
-    return (groups.select("nodes", F.posexplode("nodes").alias("place", "a"))
-            .select("a", F.explode(F.slice("nodes", F.col("place") + 2, F.size("nodes"))).alias("b")))
+def _pairs_under(rows: DataFrame, apart: str | None = None) -> DataFrame:
+    """All pairs (a, b) of the nodes that share a key; for keys of few nodes.
+    With ``apart``, only pairs that differ in this column."""
+    name = F.col(apart) if apart else F.col("node")
+    groups = rows.groupBy("key").agg(F.array_sort(F.collect_set(F.struct("node", name.alias("name")))).alias("nodes"))
+    pairs = groups.select("nodes", F.posexplode("nodes").alias("place", "a")).select(
+        "a", F.explode(F.slice("nodes", F.col("place") + 2, F.size("nodes"))).alias("b"))
+    return pairs.where("a.name != b.name").select("a.node", F.col("b.node").alias("other")).toDF("a", "b")
+
+
+def _undecided(keys: DataFrame, names: DataFrame) -> DataFrame:
+    """The rows of ``keys`` whose key is shared by several components, with
+    ``component``.  Links between sets of one component would say nothing new."""
+    named = keys.join(names, "node", "left").withColumn("component", F.coalesce("component", "node"))
+    several = named.groupBy("key").agg(F.min("component").alias("one"), F.max("component").alias("other"))
+    return named.join(several.where("one != other").select("key"), "key")
 
 
 def _linked(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
@@ -211,6 +222,13 @@ def _linked(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
     return both.where(100 * common >= percent * union).select("a", "b")
 
 
+def _best_centres(groups: DataFrame) -> DataFrame:
+    """(key, centre): the set of highest rank that shares a key with one of the key's sets."""
+    first = groups.groupBy("key").agg(F.max(F.struct("rank", "node")).alias("best"))
+    of_node = groups.join(first, "key").groupBy("node").agg(F.max("best").alias("best"))
+    return groups.join(of_node, "node").groupBy("key").agg(F.max("best")["node"].alias("centre"))
+
+
 def _compared(stars: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
     """Each set of ``stars`` against the centre of its group: ``excess`` (above 0
     where the two are not similar), the sizes n and n_centre, and the first
@@ -225,12 +243,14 @@ def _compared(stars: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
         shuffled(F.array_except("own", "other")).alias("added"),
         shuffled(F.array_except("other", "own")).alias("removed"))
     differ = F.size("added") + F.size("removed")
-    # A similar set lacks at most this many of them, so the next is shared.
-    first = F.expr(f"int(n * {100 - percent} div {percent} + 1)")
+    # A similar set lacks at most so many of the added ones, and has at most so many
+    # of the removed ones, so the next is shared.
+    lacks = F.expr(f"int(n * {100 - percent} div 100 + 1)")
+    has = F.expr(f"int(n * {100 - percent} div {percent} + 1)")
     return both.select(
         "node", "rank", "centre", "n", "n_centre",
         ((100 + percent) * differ - (100 - percent) * (F.col("n") + F.col("n_centre"))).alias("excess"),
-        F.slice("added", 1, first).alias("added"), F.slice("removed", 1, first).alias("removed"))
+        F.slice("added", 1, lacks).alias("added"), F.slice("removed", 1, has).alias("removed"))
 
 
 def _difference_keys(compared: DataFrame, percent: int) -> DataFrame:
@@ -272,26 +292,30 @@ def similar_sets(table: DataFrame, docs: DataFrame, size: int, percent: int, tex
     """(node, component) for the sets of ``table`` that have a link."""
     shared = keep(_shared(table.select(F.explode("keys").alias("key"), "node")), "shared-keys")
     sets = keep(_sets_of(shared.select("node").distinct(), table, docs, size, text), "sets")
-    pairs = _pairs_under(shared.where(F.col("n") <= few))
-    groups = shared.where(F.col("n") > few).drop("n")
-    groups = groups.join(groups.groupBy("node").agg(F.count("*").alias("rank")), "node")
-    links = []
-    while True:
-        # The order by rank is the same in all rounds and a centre has no part in the
-        # groups that it leaves behind, so the rounds come to an end.
-        centres = groups.groupBy("key").agg(F.max(F.struct("rank", "node"))["node"].alias("centre"))
+    links = keep(_linked(_pairs_under(shared.where(F.col("n") <= few)), sets, percent), "links")
+    groups = shared.where(F.col("n") > few)
+    # The least edited copy of a group shares its keys with the most others.
+    groups = groups.drop("n").join(groups.groupBy("node").agg(F.sum("n").alias("rank")), "node")
+    # It need not have every key of the group itself: any set can be the centre of a
+    # key, so a key takes the best one among all centres of its sets.
+    centres = _best_centres(groups)
+    while not groups.isEmpty():
         stars = (groups.join(centres, "key").where("node != centre")
                  .select("node", "rank", "centre").distinct())
         compared = keep(_compared(stars, sets, percent), "compared")
-        links.append(compared.where("excess <= 0").select(F.col("node").alias("a"),
-                                                          F.col("centre").alias("b")))
-        rest = keep(_difference_keys(compared, percent), "difference-keys")
-        pairs = pairs.unionByName(_pairs_under(rest.where(F.col("n") <= MORE * few)))
-        groups = rest.where(F.col("n") > MORE * few).drop("n")
-        if groups.isEmpty():
-            break
-    links.append(_linked(pairs, sets, percent))
-    return connected_components(reduce(DataFrame.unionByName, links))
+        links = links.unionByName(compared.where("excess <= 0").select(
+            F.col("node").alias("a"), F.col("centre").alias("b")))
+        names = connected_components(links)
+        rest = keep(_undecided(_difference_keys(compared, percent), names), "difference-keys")
+        found = _linked(_pairs_under(rest.where(F.col("n") <= MORE * few), "component"), sets, percent)
+        # One link between each two components says as much as many.
+        links = names.select(F.col("node").alias("a"), F.col("component").alias("b")).unionByName(
+            keep(found, "links"))
+        groups = rest.where(F.col("n") > MORE * few).drop("n", "component")
+        # The order by rank is the same in all rounds and a centre has no part in the
+        # groups that it leaves behind, so the rounds come to an end.
+        centres = groups.groupBy("key").agg(F.max(F.struct("rank", "node"))["node"].alias("centre"))
+    return connected_components(links)
 
 
 def near_duplicates(docs: DataFrame, size: int = 5, percent: int = 80, text: str = "text") -> DataFrame:
