@@ -342,7 +342,7 @@ def near_duplicate_groups(spark: SparkSession, root: str) -> DataFrame:
 def keep_one_of_each(docs: DataFrame, size: int = 5, percent: int = 80) -> DataFrame:
     """One document of each group of near copies (that with the smallest doc_id),
     with the columns of ``docs``.  Of rows with that doc_id and equal text one
-    stays; documents without words all stay."""
+    stays, also if it has no words; other documents without words all stay."""
     groups = near_duplicates(docs, size, percent)
     first = (groups.where("n_shingles > 0").groupBy("component_id")
              .agg(F.min(F.struct("doc_id", "text_hash")).alias("_one")).select("_one"))

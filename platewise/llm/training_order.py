@@ -65,7 +65,8 @@ def _sequences(ranks: dict[bytes, int], length: int) -> Callable:
             for k in range(count):
                 first = int(np.searchsorted(starts, k * length, side="right")) - 1
                 last = int(np.searchsorted(starts, (k + 1) * length, side="left"))
-                rows.append(tokens[k * length:(k + 1) * length].astype("<u2").tobytes())
+                own = tokens[k * length:(k + 1) * length].astype("<u2").tobytes()
+                rows.append(pa.compress(own, codec="zstd", asbytes=True))
                 ids.append(owners[first:last])
             used = max(0, int(np.searchsorted(starts, count * length, side="right")) - 1)
             owners, marks = owners[used:], [m - count * length for m in marks[used:]]
@@ -134,10 +135,17 @@ def write_order(docs: DataFrame, ranks: dict[bytes, int], key: int = 1, length:
     placed = rows.join(F.broadcast(offsets), "part").withColumn("slot", slot(F.col("place") + F.col("offset")))
     placed = placed.withColumn("shard", F.call_function("div", F.col("slot"), F.lit(shard_slots)))
     path = new_folder(docs.sparkSession, "training-order")
-    # Text output writes the bytes as they are, and _END after each slot.
-    (placed.select("shard", "slot", F.col("tokens").cast("string").alias("value"))
-     .repartition(max(1, -(-count // shard_slots)), "shard").sortWithinPartitions("shard", "slot")
-     .select("shard", "value").write.partitionBy("shard").option("lineSep", _END).text(path))
+
+    def unpack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            values = [pa.decompress(t, 2 * length, "zstd", asbytes=True) for t in batch.column(1).to_pylist()]
+            yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(values, pa.binary())], names=["shard", "value"])
+
+    # Each task writes one shard.  Text output writes the bytes as they are, and
+    # _END after each slot.
+    (placed.select("shard", "slot", "tokens").repartitionById(max(1, -(-count // shard_slots)), F.col("shard").cast("int"))
+     .sortWithinPartitions("slot").select("shard", "tokens").mapInArrow(unpack, "shard long, value binary")
+     .select("shard", F.col("value").cast("string")).write.partitionBy("shard").option("lineSep", _END).text(path))
     stride = 2 * length + len(_END)
     return Order(path, placed.select("slot", "shard", (F.col("slot") % shard_slots * stride).alias("offset"), "doc_ids"))
 
