@@ -9,6 +9,8 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from platewise.functions.numeric import EXACT_DECIMAL
+
 # Spellings of "no topping change" in the order app, besides SQL NULL.
 MISSING_LIST_MARKERS = ("null",)
 # Spellings of "not cancelled" in the courier app, besides SQL NULL.
@@ -24,9 +26,6 @@ DURATION_PATTERN = r"^([0-9]+) *(?:mins|minutes|minute)?\z"
 # The courier app's pickup timestamp layout.
 PICKUP_PATTERN = r"^[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2}\z"
 
-# Distances are kept as exact decimals for sums and averages.
-DISTANCE_DECIMAL = "decimal(20,6)"
-
 
 def clean_list(c: Column) -> Column:
     """Topping list with NULL and the missing markers turned into ''."""
@@ -50,7 +49,7 @@ def parse_pickup(c: Column) -> Column:
 
 def distance_decimal(c: Column) -> Column:
     """Distance text in km as an exact decimal; NULL for other units or junk."""
-    return F.regexp_extract(F.trim(c), DISTANCE_PATTERN, 1).try_cast(DISTANCE_DECIMAL)
+    return F.regexp_extract(F.trim(c), DISTANCE_PATTERN, 1).try_cast(EXACT_DECIMAL)
 
 
 def parse_distance(c: Column) -> Column:

@@ -1,29 +1,59 @@
 """Exact integer and decimal arithmetic for averages, rates and speeds.
 
-Float sums depend on row order, so averages and speeds are computed from
-exact decimal sums and rounded with Spark's exact integral ``div``.
+Float sums depend on row order, so sums are kept exact in two parts, whole
+numbers and fractions: Spark would round a product or sum that needs more than
+38 digits, and neither part does.  Rounding is an exact division at the end.
 """
 
 from __future__ import annotations
 
+from typing import NamedTuple
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+# Numbers of up to 20 digits before the point and 18 after it.
+EXACT_DECIMAL = "decimal(38,18)"
+
+
+class Exact(NamedTuple):
+    """A non-negative number as two columns, the second of which holds what is
+    left after (some of) the whole ones."""
+
+    whole: Column
+    fraction: Column
+
+
+def exact(c: Column) -> Exact:
+    """An EXACT_DECIMAL column in two parts."""
+    fraction = c % F.lit(1)
+    return Exact(F.floor(c).cast("decimal(20,0)"), fraction.cast("decimal(19,18)"))
+
+
+def exact_sum(c: Exact, weight: Column | None = None) -> Exact:
+    """Aggregate: the sum of ``c``, each row counted ``weight`` times."""
+    # Digits are so dealt out that no product needs more than 38.
+    times = (F.lit(1) if weight is None else weight).cast("decimal(12,0)")
+    return Exact(F.sum(c.whole.cast("decimal(25,0)") * times), F.sum(c.fraction.cast("decimal(25,18)") * times))
+
 
 def int_div(numerator: Column, denominator: Column) -> Column:
     """numerator / denominator truncated toward zero; NULL for a zero divisor."""
     return F.call_function("div", numerator, F.when(denominator != 0, denominator))
 
 
-def tenths_half_up(numerator: Column, denominator: Column) -> Column:
-    """round(numerator / denominator, 1) scaled by 10, as a bigint.
+def tenths_half_up(value: Exact, factor: int, denominator: Column) -> Column:
+    """round(value * factor / denominator, 1) scaled by 10, as a whole decimal.
 
-    Halves round away from zero.  Inputs must be non-negative; a zero or NULL
-    denominator gives NULL.  Decimal ``div`` is exact, so no intermediate
-    rounding happens however large the sums grow.
+    Halves round away from zero.  A zero or NULL denominator gives NULL.
     """
-    d = F.when(denominator != 0, denominator)
-    return F.call_function("div", numerator * 20 + d, d * 2)
+    d = F.when(denominator != 0, denominator).cast("decimal(28,0)")
+    twenty = F.lit(20 * factor).cast("decimal(8,0)")
+    # The denominator is whole, so what the fraction adds below 1 never counts.
+    n = (value.whole.cast("decimal(28,0)") * twenty
+         + F.floor(value.fraction.cast("decimal(29,18)") * twenty) + d).cast("decimal(38,0)")
+    d = (d * 2).cast("decimal(29,0)")
+    return ((n - n % d) / d).cast("decimal(31,0)")
 
 
 def tenths_to_double(tenths: Column) -> Column:
@@ -32,40 +62,10 @@ def tenths_to_double(tenths: Column) -> Column:
 
 def tenths_to_text(tenths: Column) -> Column:
     """Plain text of tenths/10 without exponent or a trailing '.0' ('60', '37.5')."""
-    whole = F.call_function("div", tenths, F.lit(10)).cast("string")
-    frac = tenths % 10
-    return F.when(frac == 0, whole).otherwise(F.concat(whole, F.lit("."), frac.cast("string")))
+    return F.regexp_replace((tenths / 10).cast("decimal(32,1)").cast("string"), r"\.0$", "")
 
 
 def speed_tenths(distance_km: Column, minutes: Column) -> Column:
-    """Speed in km/h for one trip, rounded half up to 0.1, scaled by 10.
-
-    ``distance_km`` is an exact decimal with at most six decimals.  Per row
-    this uses exact 64-bit integer arithmetic on micro-kilometres, which stays
-    in generated code (decimal division would work on arbitrary-precision
-    numbers row by row); a value too large for it gives NULL.  A zero or NULL
-    duration gives NULL.
-    """
-    micro = (distance_km * 1_000_000).try_cast("bigint")
-    den = F.when(minutes != 0, minutes.cast("bigint")) * 1_000_000
-    numerator = F.try_add(F.try_multiply(micro, F.lit(1200)), den)
-    return F.call_function("div", numerator, den * 2)
-
-
-def micro_km(distance_km: Column) -> Column:
-    """An exact decimal distance as whole micro-kilometres (bigint); NULL when
-    it does not fit."""
-    return (distance_km * 1_000_000).try_cast("bigint")
-
-
-def mean_speed_tenths(total_micro_km: Column, trips: Column, minutes: Column) -> Column:
-    """Mean speed of ``trips`` trips of ``minutes`` each covering
-    ``total_micro_km`` in all, in km/h rounded half up to 0.1, scaled by 10.
-
-    Exact 64-bit integer arithmetic; NULL when there are no trips, the
-    duration is zero or NULL, or a value does not fit.
-    """
-    den = F.try_multiply(F.when((minutes != 0) & (trips != 0), minutes.cast("bigint")) * trips,
-                         F.lit(1_000_000))
-    numerator = F.try_add(F.try_multiply(total_micro_km, F.lit(1200)), den)
-    return F.call_function("div", numerator, den * 2)
+    """Speed in km/h for one trip, rounded half up to 0.1, scaled by 10; NULL for
+    a zero or NULL duration.  ``distance_km`` is an EXACT_DECIMAL."""
+    return tenths_half_up(exact(distance_km), 60, minutes)

@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from platewise.functions import cleaning as C
-from platewise.functions.numeric import (int_div, speed_tenths, tenths_half_up,
+from platewise.functions.numeric import (exact, exact_sum, int_div, speed_tenths, tenths_half_up,
                                          tenths_to_double, tenths_to_text)
 from platewise.functions.timecalc import anchored_week, minute_boundaries, sunday_week
 from platewise.plans.delivery_prep import clean_runs, delivered_runs
@@ -63,9 +63,9 @@ def prep_time_by_order_size(customer_orders: DataFrame, runner_orders: DataFrame
 def _mean_distance(df: DataFrame, key: str, weight=None) -> DataFrame:
     d = F.col("distance_exact")
     w = F.lit(1) if weight is None else weight
+    total = exact_sum(exact(d), w)
     return df.groupBy(key).agg(
-        tenths_to_double(tenths_half_up(F.sum(d * w), F.sum(F.when(d.isNotNull(), w))))
-        .alias("avg_distance"))
+        tenths_to_double(tenths_half_up(total, 1, F.sum(F.when(d.isNotNull(), w)))).alias("avg_distance"))
 
 
 def avg_distance_per_customer(customer_orders: DataFrame, runner_orders: DataFrame) -> DataFrame:

@@ -12,7 +12,7 @@ from decimal import Decimal
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from platewise.functions.numeric import mean_speed_tenths, micro_km, tenths_to_double
+from platewise.functions.numeric import exact, exact_sum, Exact, tenths_half_up, tenths_to_double
 from platewise.functions.timecalc import minute_boundaries
 from platewise.functions import cleaning as C
 from platewise.operators.broadcast import bounded_broadcast
@@ -83,13 +83,16 @@ def net_profit(base: DataFrame, runner_orders: DataFrame,
                rate: Decimal = COURIER_RATE_PER_KM) -> DataFrame:
     """Revenue, courier pay at ``rate`` per km over every recorded distance
     (rounded to 0.1), and what is left (unrounded)."""
-    distance = C.distance_decimal(F.col("distance"))
-    pay = runner_orders.agg((F.sum(distance) * F.lit(rate)).alias("_pay"))
+    total = exact_sum(exact(C.distance_decimal(F.col("distance"))))
+    km = runner_orders.agg(total.whole.alias("_whole"), total.fraction.alias("_fraction"))
     money = base.select("money_earned").scalar()
-    return pay.select(
-        money.cast("bigint").alias("revenue"),
-        F.round(F.col("_pay"), 1).cast("double").alias("runner_paid"),
-        (money - F.col("_pay")).cast("double").alias("money_left"))
+    per_km, of = rate.as_integer_ratio()
+    whole_pay = F.col("_whole").cast("decimal(30,0)") * F.lit(rate)
+    paid = tenths_half_up(Exact(F.col("_whole"), F.col("_fraction")), per_km, F.lit(of))
+    return km.select(
+        money.cast("bigint").alias("revenue"), tenths_to_double(paid).alias("runner_paid"),
+        ((money - whole_pay).cast("double") - (F.col("_fraction").cast("decimal(30,18)") * F.lit(rate)).cast("double"))
+        .alias("money_left"))
 
 
 def delivery_report(customer_orders: DataFrame, runner_orders: DataFrame,
@@ -100,27 +103,28 @@ def delivery_report(customer_orders: DataFrame, runner_orders: DataFrame,
 
     Each side is aggregated per order before the three-way join, and the
     triple count and speed sums are products of the per-side counts.
-    Distances are summed as whole micro-kilometres, so the mean speed is
-    exact integer arithmetic.
+    Distances are summed exactly, so the mean speed has no rounding but its last.
     """
     items = (customer_orders.groupBy("order_id", "customer_id", "order_time")
              .agg(F.count(F.lit(1)).alias("_ci")))
-    d = micro_km(F.col("distance_exact"))
+    d = F.col("distance_exact")
+    km = exact_sum(exact(d))
     runs = (delivered_runs(runner_orders)
             .groupBy("order_id", "runner_id", "pickup_time", "duration")
-            .agg(F.count(F.lit(1)).alias("_cr"), F.sum(d).alias("_dsum"),
-                 F.count(d).alias("_dn")))
+            .agg(F.count(F.lit(1)).alias("_cr"), km.whole.alias("_whole"),
+                 km.fraction.alias("_fraction"), F.count(d).alias("_dn")))
     rates = ratings.groupBy("order_id", "rating").agg(F.count(F.lit(1)).alias("_ck"))
     joined = items.join(runs, "order_id").join(rates, "order_id")
     keys = ["customer_id", "order_id", "runner_id", "rating", "order_time", "pickup_time",
             "duration"]
     w = F.col("_ci") * F.col("_ck")
+    km = exact_sum(Exact(F.col("_whole"), F.col("_fraction")), w)
     grouped = joined.groupBy(*keys).agg(
         F.sum(w * F.col("_cr")).alias("total_number_of_pizzas"),
-        F.sum(w * F.col("_dsum")).alias("_dist"),
+        km.whole.alias("_whole"), km.fraction.alias("_fraction"),
         F.sum(w * F.col("_dn")).alias("_speeds"))
     dur = F.col("duration")
-    speed = tenths_to_double(mean_speed_tenths(F.col("_dist"), F.col("_speeds"), dur))
+    speed = tenths_to_double(tenths_half_up(Exact(F.col("_whole"), F.col("_fraction")), 60, F.col("_speeds") * dur))
     return (grouped.select(
         "customer_id", "order_id", "runner_id", "rating", "order_time", "pickup_time",
         minute_boundaries(F.col("order_time"), F.col("pickup_time")).alias("time_to_delivery"),

@@ -184,24 +184,29 @@ def test_utc_instant_ignores_the_session_time_zone(spark):
     assert got == int((datetime(2023, 3, 12, 2, 30) - datetime(1970, 1, 1)).total_seconds())
 
 
-def test_integer_speed_matches_exact_decimal_rounding(spark):
+def test_distances_keep_all_digits_in_speeds_means_and_pay(spark):
+    """A distance of seven decimals, and one too long for 64 bits of micro-kilometres."""
     from decimal import Decimal
-
-    from platewise.functions.numeric import speed_tenths, tenths_half_up
-    # Made-up trips, including exact halves (0.25 km in 2 min is 7.5 km/h) and
-    # a distance too large for 64-bit micro-kilometres.
-    trips = [(Decimal(f"{d}.{f:02d}"), m) for d in (0, 1, 7, 23, 149) for f in (0, 5, 25, 50, 99)
-             for m in (1, 2, 3, 7, 40)]
-    trips += [(Decimal("0.25"), 2), (Decimal("12.3"), 0), (Decimal("99999999999999.0"), 5)]
-    df = spark.createDataFrame(trips, "d decimal(20,6), m int")
-    rows = df.select(speed_tenths(F.col("d"), F.col("m")).alias("fast"),
-                     tenths_half_up(F.col("d") * 60, F.col("m")).alias("exact"), "d").collect()
-    for r in rows:
-        if r["d"] > 10**9:
-            assert r["fast"] is None
-        else:
-            assert r["fast"] == r["exact"], r
-    assert [r["fast"] for r in rows if r["d"] == Decimal("0.25") and r["exact"] == 75]
+    from platewise.plans import couriers, pricing
+    at = datetime(2024, 1, 1, 12)
+    runs = spark.createDataFrame(
+        [(1, 5, "2024-01-01 12:10:00", "3.1234567km", "10 minutes", None, at),
+         (2, 5, "2024-01-01 12:10:00", "8000000000 km", "10", None, at),
+         (3, 5, "2024-01-01 12:10:00", "0.0499999999999999km", "60", None, at)], ddl("runner_orders"))
+    items = spark.createDataFrame([(k, 9, 1, None, None, at, at) for k in (1, 2, 3)], ddl("customer_orders"))
+    ratings = spark.createDataFrame([(k, 5, at) for k in (1, 2, 3)], ddl("ratings"))
+    speeds = {r["order_id"]: (r["distance"], r[-1]) for r in couriers.delivery_speed(items, runs).collect()}
+    assert speeds == {1: (3.1234567, "18.7 km/h"), 2: (8e9, "48000000000 km/h"),
+                      3: (0.0499999999999999, "0 km/h")}
+    report = {r["order_id"]: r["average_speed"] for r in pricing.delivery_report(items, runs, ratings).collect()}
+    assert report == {1: 18.7, 2: 48e9, 3: 0.0}
+    few = runs.where("order_id != 2")
+    for mean in (couriers.avg_distance_per_customer, couriers.avg_distance_per_order):
+        assert mean(items, few).collect()[0]["avg_distance"] == 1.6  # 1.58672...
+    base = spark.createDataFrame([(30,)], "money_earned bigint")
+    got = pricing.net_profit(base, few).first()
+    km = Decimal("3.1234567") + Decimal("0.0499999999999999")
+    assert got["runner_paid"] == 1.0 and abs(got["money_left"] - float(30 - km * Decimal("0.3"))) < 1e-14
 
 
 def test_large_lookup_fallback_names_lists_like_the_map(spark):
