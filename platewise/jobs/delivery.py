@@ -322,3 +322,17 @@ def rating_model(spark: SparkSession, root: str) -> DataFrame:
     model.write().save(state_path(spark, "models", source_tag(root), "rating_model",
                                   f"v{time.time_ns()}_{uuid.uuid4().hex[:8]}"))
     return model_plan.predict(model, held_out)
+
+
+def dedupe_order_submissions(spark: SparkSession, root: str) -> DataFrame:
+    return prep.dedupe_order_submissions(Tables(spark, root).order_lines)
+
+
+def kitchen_tickets(spark: SparkSession, root: str) -> DataFrame:
+    t = Tables(spark, root)
+    return ingredients.kitchen_tickets(number_order_items(spark, root), t.pizza_names, t.pizza_recipes,
+                                       t.pizza_toppings)
+
+
+def courier_payroll(spark: SparkSession, root: str) -> DataFrame:
+    return pricing.courier_payroll(Tables(spark, root).runner_orders)

@@ -5,6 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from platewise.plans import loyalty as plans
+from platewise.session import source_tag
+from platewise.sources.store import save_table
 from platewise.sources.tables import Tables
 
 
@@ -101,3 +103,11 @@ def approx_guests_per_month(spark: SparkSession, root: str) -> DataFrame:
 def guest_retention_by_join_month(spark: SparkSession, root: str) -> DataFrame:
     t = Tables(spark, root)
     return plans.guest_retention_by_join_month(t.purchases, t.members)
+
+
+def guest_master(spark: SparkSession, root: str) -> DataFrame:
+    """One record per guest, kept as table ``guest_master``; ``guest_ids`` keeps the
+    guest of every stored spelling of a card id."""
+    t, database = Tables(spark, root), f"loyalty_{source_tag(root)}"
+    ids = save_table(plans.guest_ids(t.purchases, t.members), database, "guest_ids")
+    return save_table(plans.guest_master(ids), database, "guest_master")

@@ -101,6 +101,18 @@ def number_order_items(items: DataFrame) -> DataFrame:
     return numbered.select("record_id", *ITEM_COLUMNS)
 
 
+def dedupe_order_submissions(order_lines: DataFrame) -> DataFrame:
+    """One row per pizza, the copy that the app sent first.
+
+    An order's lines are its pizzas: equal pizzas have different line numbers, and
+    a pizza sent again keeps its own.  Copies sent at the same time are decided by
+    their other columns, NULL first, so the result is the same for any row order.
+    """
+    rest = ["sent_at", "pizza_id", "exclusions", "extras"]
+    first = order_lines.groupBy("order_id", "line_no").agg(F.min(F.struct(*rest)).alias("_first"))
+    return first.select("order_id", "line_no", *[F.col("_first")[c].alias(c) for c in (*rest[1:], rest[0])])
+
+
 def explode_extras(numbered: DataFrame) -> DataFrame:
     """One row per piece of each record's extras list ('' gives one row '')."""
     return explode_list(numbered, ["record_id"], "extras", "extra_id")

@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from platewise.functions import cleaning as C
+from platewise.functions.cleaning import list_pieces
 from platewise.operators.broadcast import bounded_broadcast
 from platewise.operators.lists import explode_list, with_list_names
 from platewise.plans.delivery_prep import recipe_rows, topping_lookup
@@ -107,6 +108,34 @@ def order_item_labels(numbered: DataFrame, pizza_names: DataFrame, pizza_topping
             .orderBy("record_id"))
 
 
+def kitchen_tickets(numbered: DataFrame, pizza_names: DataFrame, pizza_recipes: DataFrame,
+                    pizza_toppings: DataFrame) -> DataFrame:
+    """What goes on each numbered pizza of a named product: 'Basil, 2xFeta, Ham'.
+
+    A topping has as many portions as its recipe entries less its removals (at
+    least none) and its additions.  Toppings are in order of name, then id;
+    pieces that aren't topping ids are skipped.  Portions are counted within the
+    row, so pizzas aren't shuffled.
+    """
+    # The kitchen's toppings, by the text that lists hold.
+    toppings = pizza_toppings.select(F.map_from_entries(F.collect_list(F.struct(
+        F.col("topping_id").cast("string"), F.struct("topping_name", "topping_id"))))).scalar()
+    known = lambda c: F.filter(F.transform(list_pieces(F.coalesce(c, F.lit(""))), lambda p: F.try_element_at(
+        F.col("_toppings"), p)), lambda t: t.isNotNull())
+    rows = (numbered.join(pizza_names, "pizza_id").join(pizza_recipes.select("pizza_id", "toppings"), "pizza_id", "left")
+            .withColumn("_toppings", toppings)
+            .select("record_id", "order_id", "pizza_name", known(F.col("toppings")).alias("_recipe"),
+                    known(F.col("exclusions")).alias("_removed"), known(F.col("extras")).alias("_added")))
+    count = lambda c, topping: F.size(F.filter(c, lambda t: t == topping))
+    portions = F.transform(
+        F.array_sort(F.array_distinct(F.concat("_recipe", "_added"))),
+        lambda t: F.struct(t["topping_name"].alias("name"), (F.greatest(
+            count("_recipe", t) - count("_removed", t), F.lit(0)) + count("_added", t)).alias("n")))
+    text = F.transform(F.filter(portions, lambda p: p["n"] > 0), lambda p: F.when(
+        p["n"] > 1, F.concat(p["n"].cast("string"), F.lit("x"), p["name"])).otherwise(p["name"]))
+    return rows.select("record_id", "order_id", "pizza_name", F.array_join(text, ", ").alias("ingredients"))
+
+
 def topping_usage(customer_orders: DataFrame, status: DataFrame, pizza_recipes: DataFrame,
                   pizza_toppings: DataFrame) -> DataFrame:
     """Portions of each topping in delivered pizzas: per pizza and topping,

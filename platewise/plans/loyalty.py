@@ -283,3 +283,23 @@ def guest_retention_by_join_month(purchases: DataFrame, members: DataFrame,
     return per_member.groupBy(F.trunc("join_date", "month").alias("join_month")).agg(
         F.count(F.lit(1)).alias("members"),
         *[F.count(F.when(F.col("_gap") <= w, 1)).alias(f"returned_{w}") for w in windows])
+
+
+def guest_ids(purchases: DataFrame, members: DataFrame) -> DataFrame:
+    """Every stored customer_id with its ``guest_id``, the id without outer blanks
+    and in upper case, and what the tables say about that spelling."""
+    bought = purchases.groupBy("customer_id").agg(
+        F.count("*").alias("purchases"), F.min("order_date").alias("first_order_date"),
+        F.max("order_date").alias("last_order_date"))
+    joined = members.groupBy("customer_id").agg(F.min("join_date").alias("join_date")).withColumn("is_member", F.lit(True))
+    return bought.join(joined, "customer_id", "full").select(
+        "customer_id", F.upper(F.trim("customer_id")).alias("guest_id"), F.coalesce("purchases", F.lit(0)).alias("purchases"),
+        "first_order_date", "last_order_date", "join_date", F.coalesce("is_member", F.lit(False)).alias("is_member"))
+
+
+def guest_master(ids: DataFrame) -> DataFrame:
+    """One row per guest from the spellings that ``guest_ids`` found."""
+    return ids.groupBy("guest_id").agg(
+        F.count("*").alias("stored_ids"), F.sum("purchases").alias("purchases"),
+        F.min("first_order_date").alias("first_order_date"), F.max("last_order_date").alias("last_order_date"),
+        F.min("join_date").alias("join_date"), F.bool_or("is_member").alias("is_member"))

@@ -12,12 +12,14 @@ from decimal import Decimal
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from platewise.functions.numeric import exact, exact_sum, Exact, tenths_half_up, tenths_to_double
+from platewise.functions.numeric import Exact, exact, exact_sum, tenths_half_up, tenths_to_double
 from platewise.functions.timecalc import minute_boundaries
 from platewise.functions import cleaning as C
 from platewise.operators.broadcast import bounded_broadcast
+from platewise.operators.latest import latest_per_key
 from platewise.operators.lists import explode_list
-from platewise.plans.delivery_prep import delivered_counts, delivered_runs, topping_lookup
+from platewise.plans.delivery_prep import (STATUS_ORDER, clean_runs, delivered_counts, delivered_runs,
+                                           topping_lookup)
 from platewise.plans.orders import DEFAULT_PIZZA_PRICE, PIZZA_PRICES, pizza_price
 
 # Fee per added topping by topping id, and the fee for any other topping.
@@ -95,6 +97,24 @@ def net_profit(base: DataFrame, runner_orders: DataFrame,
         .alias("money_left"))
 
 
+def courier_payroll(runner_orders: DataFrame, rate: Decimal = COURIER_RATE_PER_KM) -> DataFrame:
+    """Per courier and month of pickup: deliveries, km, pay at ``rate`` per km, and
+    deliveries without a known distance, which earn nothing.
+
+    Every order counts once, by its current record.  Recorded distances of cancelled
+    orders are paid too.
+    """
+    runs = clean_runs(latest_per_key(runner_orders, ["order_id"], STATUS_ORDER))
+    delivered, d = F.col("cancellation").isNull(), F.col("distance_exact")
+    km = exact_sum(exact(d))
+    total = F.coalesce(km.whole.cast("double") + km.fraction.cast("double"), F.lit(0.0))
+    return (runs.where(delivered | d.isNotNull())
+            .groupBy("runner_id", F.trunc("pickup_time", "month").alias("month_start"))
+            .agg(F.count_if(delivered).alias("deliveries"), total.alias("km"),
+                 (total * F.lit(float(rate))).alias("pay"),
+                 F.count_if(delivered & d.isNull()).alias("unknown_distance")))
+
+
 def delivery_report(customer_orders: DataFrame, runner_orders: DataFrame,
                     ratings: DataFrame) -> DataFrame:
     """One row per delivered and rated order group: courier, rating, order

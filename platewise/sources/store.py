@@ -4,7 +4,8 @@ A table is written to a fresh version folder under the shared storage root,
 then the catalog entry is pointed at it.  Readers see either the previous or
 the new version, never a half-written one; a run stopped part-way leaves an
 unused folder and the next run simply writes another version.  Nothing
-is appended, so any number of reruns gives the same tables.
+is appended, so any number of reruns gives the same tables.  Earlier versions stay
+on disk, as readers may still use them; remove them when no job runs.
 """
 
 from __future__ import annotations
@@ -36,9 +37,16 @@ def save_table(df: DataFrame, database: str, name: str) -> DataFrame:
     df.write.mode("errorifexists").parquet(path)
     ensure_database(spark, database)
     qualified = f"{_q(database)}.{_q(name)}"
-    spark.sql(f"DROP TABLE IF EXISTS {qualified}")
-    spark.catalog.createTable(f"{database}.{name}", path=path, source="parquet",
-                              schema=df.schema)
+    if (spark.catalog.tableExists(qualified)
+            and spark.table(qualified).schema.simpleString() == df.schema.simpleString()):
+        # One change of the catalog: readers always find the table, old or new.
+        location = path.replace("\\", "\\\\").replace("'", "\\'")
+        spark.sql(f"ALTER TABLE {qualified} SET LOCATION '{location}'")
+        spark.catalog.refreshTable(qualified)
+    else:  # a new table, or other columns
+        spark.sql(f"DROP TABLE IF EXISTS {qualified}")
+        spark.catalog.createTable(f"{database}.{name}", path=path, source="parquet",
+                                  schema=df.schema)
     return spark.table(qualified)
 
 

@@ -32,6 +32,8 @@ SCHEMAS: dict[str, dict[str, str]] = {
     "pizza_names": {"pizza_id": "int", "pizza_name": "string"},
     "pizza_recipes": {"pizza_id": "int", "toppings": "string"},
     "pizza_toppings": {"topping_id": "int", "topping_name": "string"},
+    "order_lines": {"order_id": "bigint", "line_no": "int", "pizza_id": "int", "exclusions": "string",
+                    "extras": "string", "sent_at": "timestamp_ntz"},
 }
 
 LOYALTY_TABLES = ("purchases", "menu", "members")
