@@ -11,9 +11,9 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from platewise.plans import couriers, delivery_prep as prep, ingredients, orders, pricing
+from platewise.plans import couriers, delivery_audit, delivery_prep as prep, ingredients, orders, pricing
 from platewise.session import source_tag
-from platewise.sources.store import drop_table, save_table
+from platewise.sources.store import drop_table, keep_rows, save_table
 from platewise.sources.tables import Tables, typed
 
 
@@ -336,3 +336,19 @@ def kitchen_tickets(spark: SparkSession, root: str) -> DataFrame:
 
 def courier_payroll(spark: SparkSession, root: str) -> DataFrame:
     return pricing.courier_payroll(Tables(spark, root).runner_orders)
+
+
+def audit_delivery_tables(spark: SparkSession, root: str) -> DataFrame:
+    t = Tables(spark, root)
+    return delivery_audit.audit_delivery_tables(t.customer_orders, t.runner_orders, t.runners, t.pizza_names,
+                                                t.pizza_toppings)
+
+
+def products_ordered_together(spark: SparkSession, root: str) -> DataFrame:
+    t = Tables(spark, root)
+    baskets = keep_rows(orders.order_baskets(t.customer_orders, t.pizza_names), "order-baskets")
+    return orders.products_ordered_together(baskets, t.pizza_names)
+
+
+def courier_feed_lateness(spark: SparkSession, root: str) -> DataFrame:
+    return couriers.courier_feed_lateness(Tables(spark, root).status_receipts)

@@ -111,3 +111,8 @@ def guest_master(spark: SparkSession, root: str) -> DataFrame:
     t, database = Tables(spark, root), f"loyalty_{source_tag(root)}"
     ids = save_table(plans.guest_ids(t.purchases, t.members), database, "guest_ids")
     return save_table(plans.guest_master(ids), database, "guest_master")
+
+
+def membership_effect(spark: SparkSession, root: str) -> DataFrame:
+    t = Tables(spark, root)
+    return plans.membership_effect(t.purchases, t.members, t.menu)

@@ -182,3 +182,15 @@ def courier_shift_load(status: DataFrame) -> DataFrame:
         F.max("pickup_time").alias("last_pickup"),
         F.sum(F.when(F.col("delivered"), F.col("duration"))).cast("bigint")
         .alias("delivery_minutes"))
+
+
+def courier_feed_lateness(status_receipts: DataFrame) -> DataFrame:
+    """Courier statuses per day by how late they arrived, to choose how long the jobs
+    that read the feed must wait.  A courier's clock that is ahead counts as no delay."""
+    delay = F.col("received_at") - F.col("updated_at")
+    within = lambda span: delay <= F.expr(f"INTERVAL {span}")
+    return status_receipts.groupBy(F.to_date("updated_at").alias("status_date")).agg(
+        F.count("*").alias("statuses"), F.count_if(within("30 SECONDS")).alias("within_30s"),
+        F.count_if(~within("30 SECONDS") & within("1 HOUR")).alias("within_1h"),
+        F.count_if(~within("1 HOUR") & within("72 HOURS")).alias("within_3d"),
+        F.count_if(~within("72 HOURS")).alias("later"))

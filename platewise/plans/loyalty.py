@@ -303,3 +303,29 @@ def guest_master(ids: DataFrame) -> DataFrame:
         F.count("*").alias("stored_ids"), F.sum("purchases").alias("purchases"),
         F.min("first_order_date").alias("first_order_date"), F.max("last_order_date").alias("last_order_date"),
         F.min("join_date").alias("join_date"), F.bool_or("is_member").alias("is_member"))
+
+
+def membership_effect(purchases: DataFrame, members: DataFrame, menu: DataFrame, days: int = 90) -> DataFrame:
+    """Per month of joining: members, and their visits and spend in the ``days`` days
+    before and after, the join day being the first one after.
+
+    Only guests for whom both spans lie in the recorded period count, those who
+    bought nothing included.  Purchases are summed per guest and day before the join,
+    so a guest with very many of them has few rows there.
+    """
+    joined = guest_master(guest_ids(purchases, members)).select("guest_id", "join_date").where("join_date is not null")
+    period = purchases.agg(F.min("order_date").alias("_first"), F.max("order_date").alias("_last"))
+    joined = joined.join(F.broadcast(period)).where(
+        (F.date_sub("join_date", days) >= F.col("_first")) & (F.date_add("join_date", days - 1) <= F.col("_last")))
+    bought = purchases.where("order_date is not null").groupBy(
+        F.upper(F.trim("customer_id")).alias("guest_id"), "order_date", "product_id").agg(F.count("*").alias("_n"))
+    visits = with_menu(bought, menu, "left").groupBy("guest_id", "order_date").agg(
+        F.sum(F.col("_n") * F.coalesce("price", F.lit(0))).alias("_spend"))
+    since = F.datediff("order_date", "join_date")
+    before, after = since.between(-days, -1), since.between(0, days - 1)
+    spend = lambda when: F.coalesce(F.sum(F.when(when, F.col("_spend"))), F.lit(0))
+    return (joined.join(visits, "guest_id", "left")
+            .groupBy(F.trunc("join_date", "month").alias("join_month"))
+            .agg(F.count_distinct("guest_id").alias("members"),
+                 F.count_if(before).alias("visits_before"), F.count_if(after).alias("visits_after"),
+                 spend(before).alias("spend_before"), spend(after).alias("spend_after")))

@@ -200,3 +200,27 @@ def order_feed_lateness(customer_orders: DataFrame,
         lower = upper
     cols.append(F.count(F.when(F.col("_delay") > lower, 1)).alias("later"))
     return rows.groupBy("order_date").agg(F.count(F.lit(1)).alias("rows"), *cols)
+
+
+def order_baskets(customer_orders: DataFrame, pizza_names: DataFrame) -> DataFrame:
+    """Every set of named pizzas that some order has, with its number of orders."""
+    named = customer_orders.select("order_id", "pizza_id").join(pizza_names.select("pizza_id"), "pizza_id")
+    sets = named.groupBy("order_id").agg(F.sort_array(F.collect_set("pizza_id")).alias("pizzas"))
+    return sets.groupBy("pizzas").agg(F.count("*").alias("orders"))
+
+
+def products_ordered_together(baskets: DataFrame, pizza_names: DataFrame) -> DataFrame:
+    """Pairs of pizzas of one order, with how many times more often than by chance
+    they meet (``lift``).  Pairs are made once per set of ``order_baskets``, however
+    many orders have it."""
+    total = baskets.agg(F.sum("orders")).scalar()
+    single = baskets.select(F.explode("pizzas").alias("pizza_id"), "orders").groupBy("pizza_id").agg(
+        F.sum("orders").alias("orders")).join(pizza_names, "pizza_id")
+    pairs = (baskets.select("pizzas", "orders", F.explode("pizzas").alias("product_a"))
+             .select("product_a", "orders", F.explode("pizzas").alias("product_b")).where("product_a < product_b")
+             .groupBy("product_a", "product_b").agg(F.sum("orders").alias("orders_together")))
+    for side in "ab":
+        pairs = pairs.join(single.toDF(f"product_{side}", f"_orders_{side}", f"name_{side}"), f"product_{side}")
+    # Counts are whole and their products exact, so only the division rounds.
+    lift = (F.col("orders_together") * total).cast("double") / (F.col("_orders_a") * F.col("_orders_b"))
+    return pairs.select("product_a", "product_b", "name_a", "name_b", "orders_together", lift.alias("lift"))

@@ -22,8 +22,8 @@ _RECORD = "export string, folder string, loaded_at timestamp"
 
 def _loaded(spark: SparkSession, path: str) -> dict[str, str]:
     """Folder by export, the first one where two runs loaded the same at once."""
-    spark.createDataFrame([], _RECORD).write.mode("ignore").parquet(f"{path}/loads")
-    rows = spark.read.schema(_RECORD).parquet(f"{path}/loads").groupBy("export").agg(
+    spark.createDataFrame([], _RECORD).write.mode("ignore").parquet(f"{path}/loads/none")
+    rows = spark.read.schema(_RECORD).parquet(f"{path}/loads/*").groupBy("export").agg(
         F.min(F.struct("loaded_at", "folder"))["folder"].alias("folder"))
     return {r["export"]: r["folder"] for r in rows.collect()}
 
@@ -38,10 +38,11 @@ def append_exports(spark: SparkSession, path: str, table: str, exports: Mapping[
     done = _loaded(spark, path)
 
     def load(name: str) -> None:
+        # Every write has a folder of its own: writers of one folder disturb each other.
         folder = uuid.uuid4().hex
         typed(exports[name], table).write.parquet(f"{path}/rows/{folder}")
         spark.range(1).select(F.lit(name).alias("export"), F.lit(folder).alias("folder"),
-                              F.current_timestamp().alias("loaded_at")).write.mode("append").parquet(f"{path}/loads")
+                              F.current_timestamp().alias("loaded_at")).write.parquet(f"{path}/loads/{folder}")
 
     with ThreadPool(4) as pool:  # loads are small jobs that don't wait for each other
         pool.map(load, [name for name in exports if name not in done])

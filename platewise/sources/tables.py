@@ -34,6 +34,7 @@ SCHEMAS: dict[str, dict[str, str]] = {
     "pizza_toppings": {"topping_id": "int", "topping_name": "string"},
     "order_lines": {"order_id": "bigint", "line_no": "int", "pizza_id": "int", "exclusions": "string",
                     "extras": "string", "sent_at": "timestamp_ntz"},
+    "status_receipts": {"order_id": "bigint", "updated_at": "timestamp_ntz", "received_at": "timestamp_ntz"},
 }
 
 LOYALTY_TABLES = ("purchases", "menu", "members")

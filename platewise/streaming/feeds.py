@@ -25,7 +25,7 @@ def feed(spark: SparkSession, root: str, name: str,
 
 # Layout version of stream state; a change to any batch-log format bumps it,
 # so new code never resumes from state it cannot read.
-STATE_VERSION = "v1"
+STATE_VERSION = "v2"
 
 
 def stream_dir(spark: SparkSession, root: str, job: str) -> str:

@@ -3,10 +3,9 @@ the job's table as it stands after everything read so far."""
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from platewise.functions.timecalc import as_utc_instant
 from platewise.operators.broadcast import bounded_broadcast
 from platewise.operators.latest import latest_per_key
 from platewise.plans import delivery_prep as prep
@@ -144,10 +143,45 @@ def _hour_windows(orders: DataFrame, lateness_minutes: int) -> DataFrame:
     t = F.col("order_time")
     start = F.make_timestamp_ntz(F.year(t), F.month(t), F.dayofmonth(t), F.hour(t),
                                  F.lit(0), F.lit(0))
-    closes = start + F.expr(f"INTERVAL {60 + lateness_minutes} MINUTES")
-    return (orders.where(t.isNotNull())
-            .select(start.alias("window_start"), closes.alias("_closes"), "received_at")
-            .withColumn("_late", F.col("received_at") > F.col("_closes")))
+    return (orders.where(t.isNotNull()).select(start.alias("window_start"), "received_at")
+            .withColumn("_late", F.col("received_at") > _closes(lateness_minutes)))
+
+
+def _closes(lateness_minutes: int) -> Column:
+    """When an hour can't get on-time rows any more."""
+    return F.col("window_start") + F.expr(f"INTERVAL {60 + lateness_minutes} MINUTES")
+
+
+_TALLIES = "window_start timestamp_ntz, items bigint, late_items bigint, last_received timestamp_ntz"
+_OPEN = "window_start timestamp_ntz, items bigint, clock timestamp_ntz"
+
+
+def _close_hours(spark: SparkSession, base: str, batch_id: int, lateness_minutes: int) -> None:
+    """After batch ``batch_id``, emit the hours that closed, and carry the open ones on.
+
+    The clock is the latest arrival so far, so an order dated in the future closes
+    nothing.  Each batch stores its open hours and, without an hour, the clock; the
+    next one reads only those, not the batches before.
+    """
+    tallies = (read_deduplicated(spark, f"{base}/tallies", _TALLIES, ["window_start"])
+               .where(F.col(BATCH) == batch_id))
+    earlier = read_log(spark, f"{base}/open", _OPEN).where(F.col(BATCH) < batch_id)
+    last = earlier.agg(F.max(BATCH)).first()[0]
+    before = earlier.where(F.col(BATCH) == F.lit(last)).dropDuplicates(["window_start"]).drop(BATCH)
+    time = lambda value: F.lit(None if value is None else value.isoformat(" ")).cast("timestamp_ntz")
+    was = before.agg(F.max("clock")).first()[0]
+    arrived = tallies.agg(F.max("last_received")).first()[0]
+    now = max((t for t in (was, arrived) if t is not None), default=None)
+    closes = _closes(lateness_minutes)
+    new = tallies.where((F.col("items") > 0) & (time(was).isNull() | (closes >= time(was))))
+    hours = (before.where("window_start is not null").select("window_start", "items")
+             .unionByName(new.select("window_start", "items"))
+             .groupBy("window_start").agg(F.sum("items").alias("items")))
+    append_batch(hours.where(closes < time(now)), f"{base}/closed", batch_id)
+    clock = spark.range(1).select(F.lit(None).cast("timestamp_ntz").alias("window_start"),
+                                  F.lit(0).cast("bigint").alias("items"))
+    still_open = hours.where(time(now).isNull() | (closes >= time(now))).unionByName(clock)
+    append_batch(still_open.withColumn("clock", time(now)), f"{base}/open", batch_id)
 
 
 def stream_hourly_item_counts(spark: SparkSession, root: str,
@@ -156,40 +190,25 @@ def stream_hourly_item_counts(spark: SparkSession, root: str,
     """Pizzas per clock hour of order_time from the order feed; a row
     received more than ``lateness_minutes`` after its hour ended is counted apart.
 
-    Two streams run over the feed.  The first emits each hour's on-time
-    count once, when the watermark shows no on-time row can still arrive
-    (event time is the hour's closing time, which no on-time row exceeds on
-    arrival).  The second appends per-batch on-time and late tallies; the
-    returned table sums them, so it is exact whatever the batch sizes,
-    arrival order or restarts, and also covers hours not yet closed.
+    Every batch appends its on-time and late tallies; the returned table sums
+    them, so it is exact whatever the batch sizes or restarts, and also covers hours
+    not yet closed.  The feed comes in order of arrival, so an hour's on-time count
+    is final, and emitted once, when a row arrives that was received after the hour
+    closed.
     """
     base = stream_dir(spark, root, "hourly_item_counts")
-    tallies = f"{base}/tallies"
-    closed = f"{base}/closed"
     rows = _hour_windows(feed(spark, root, "customer_orders", max_files_per_trigger),
                          lateness_minutes)
 
     def tally(batch: DataFrame, batch_id: int) -> None:
         counts = batch.groupBy("window_start").agg(
-            F.count(F.when(~F.col("_late"), 1)).alias("items"),
-            F.count(F.when(F.col("_late"), 1)).alias("late_items"))
-        append_batch(counts, tallies, batch_id)
-
-    run_until_caught_up(rows.writeStream.foreachBatch(tally), f"{base}/checkpoint_tallies")
-
-    def emit(batch: DataFrame, batch_id: int) -> None:
-        append_batch(batch, closed, batch_id)
-
-    on_time = (rows.where(~F.col("_late"))
-               .withColumn("_closes", as_utc_instant(F.col("_closes")))
-               .withWatermark("_closes", f"{60 + lateness_minutes} minutes")
-               .groupBy("window_start", "_closes").agg(F.count(F.lit(1)).alias("items"))
-               .select("window_start", "items"))
-    run_until_caught_up(on_time.writeStream.outputMode("append").foreachBatch(emit),
-                        f"{base}/checkpoint_closed")
-    counts = read_deduplicated(spark, tallies,
-                               "window_start timestamp_ntz, items bigint, late_items bigint",
-                               ["window_start"])
+            F.count_if(~F.col("_late")).alias("items"), F.count_if(F.col("_late")).alias("late_items"),
+            F.max("received_at").alias("last_received"))
+        append_batch(counts, f"{base}/tallies", batch_id)
+        _close_hours(batch.sparkSession, base, batch_id, lateness_minutes)
+
+    run_until_caught_up(rows.writeStream.foreachBatch(tally), f"{base}/checkpoint")
+    counts = read_deduplicated(spark, f"{base}/tallies", _TALLIES, ["window_start"])
     return counts.groupBy("window_start").agg(F.sum("items").alias("items"),
                                               F.sum("late_items").alias("late_items"))
 

@@ -2,9 +2,9 @@
 
 from __future__ import annotations
 
-from datetime import date, datetime
+from datetime import date, datetime, timedelta
 
-from platewise.plans import delivery_prep as prep, ingredients, loyalty, pricing
+from platewise.plans import couriers, delivery_audit, delivery_prep as prep, ingredients, loyalty, orders, pricing
 from platewise.sources.exports import append_exports, appended_rows
 from platewise.sources.tables import ddl
 
@@ -75,3 +75,45 @@ def test_couriers_are_paid_once_per_order(spark):
          (5, None, None, None, None, None, AT)], ddl("runner_orders"))
     assert rows(pricing.courier_payroll(runs)) == sorted([
         (5, date(2024, 1, 1), 2, 4.1234567, 4.1234567 * 0.3, 1), (None, None, 1, 0.0, 0.0, 1)], key=repr)
+
+
+def test_every_check_finds_its_bad_row_once(spark):
+    """Each bad row is made up to fail one check; the rest fail none."""
+    item = lambda order, pizza=1, exclusions=None, extras=None, at=AT: (order, 1, pizza, exclusions, extras, at, AT)
+    items = spark.createDataFrame(
+        [item(1), item(1, None, "null", "NaN"), item(2, 13), item(2, 13), item(3, extras="1, x,1,x"), item(4), item(6), item(7),
+         item(8), item(8, at=datetime(2024, 1, 5, 14)), item(9, at=None)], ddl("customer_orders"))
+    run = lambda order, runner=5, pickup="2024-01-05 13:00:00", km="1km", time="5 mins": (order, runner, pickup, km, time, None, AT)
+    runs = spark.createDataFrame(
+        [run(1), run(1, None, None, "null", ""), run(2), run(3), run(5), run(6, 77), run(7, km="2 miles", time="soon"), run(7, time="NaN"),
+         run(8, pickup="2024-01-05 11:59:59"), run(8), run(9, pickup="null")], ddl("runner_orders"))
+    got = delivery_audit.audit_delivery_tables(
+        items, runs, spark.createDataFrame([(5, DAY)], ddl("runners")), spark.createDataFrame([(1, "Greek")], ddl("pizza_names")),
+        spark.createDataFrame([(1, "Ham")], ddl("pizza_toppings")))
+    assert rows(got) == sorted([("unknown_product", 2, 2), ("unknown_topping", 3, 1), ("no_courier", 4, 1), ("unknown_order", 5, 1),
+                                ("unknown_courier", 6, 1), ("unreadable_text", 7, 2), ("early_pickup", 8, 1)], key=repr)
+
+
+def test_pairs_of_pizzas_count_orders_not_pizzas(spark):
+    names = spark.createDataFrame([(1, "Greek"), (2, "Plain"), (3, "Rare")], ddl("pizza_names"))
+    pizzas = {1: [1, 1, 2], 2: [1, 2, 13, None], 3: [1], 4: [2], 5: [1, 2, 3], 6: [13]}
+    items = spark.createDataFrame([(o, 1, p, None, None, AT, AT) for o, ps in pizzas.items() for p in ps], ddl("customer_orders"))
+    got = orders.products_ordered_together(orders.order_baskets(items, names), names)
+    assert rows(got) == [(1, 2, "Greek", "Plain", 3, 3 * 5 / 16), (1, 3, "Greek", "Rare", 1, 5 / 4), (2, 3, "Plain", "Rare", 1, 5 / 4)]
+
+
+def test_the_join_day_counts_as_after(spark):
+    day = lambda text: date.fromisoformat(text)
+    menu = spark.createDataFrame([(1, "tea", 3)], ddl("menu"))
+    bought = [("a", "2024-01-01", 1), ("a", "2024-01-31", 1), ("A ", "2024-02-10", 1), ("a", "2024-02-10", 1), ("a", "2024-02-10", 99),
+              ("a", "2024-02-20", None), ("a", "2024-01-30", 1), ("z", "2024-12-31", 1)]
+    purchases = spark.createDataFrame([(g, day(d), p) for g, d, p in bought], ddl("purchases"))
+    members = spark.createDataFrame([("a", day("2024-02-10")), ("a", day("2024-03-01")), ("idle", day("2024-02-11")),
+                                     ("early", day("2024-01-05")), ("late", day("2024-12-30")), ("none", None)], ddl("members"))
+    assert rows(loyalty.membership_effect(purchases, members, menu, days=10)) == [(day("2024-02-01"), 2, 1, 1, 3, 6)]
+
+
+def test_late_statuses_fall_into_one_band(spark):
+    delays = [-5, 30, 31, 3600, 3601, 72 * 3600, 72 * 3600 + 1]
+    got = spark.createDataFrame([(k, AT, AT + timedelta(seconds=s)) for k, s in enumerate(delays)], ddl("status_receipts"))
+    assert rows(couriers.courier_feed_lateness(got)) == [(DAY, 7, 2, 2, 2, 1)]

@@ -5,6 +5,7 @@ from __future__ import annotations
 import os
 import tempfile
 
+import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
 
@@ -67,3 +68,24 @@ def test_closed_hours_carry_their_final_on_time_count(spark):
               for r in jobs.closed_hourly_item_counts(spark, work).collect()}
     assert closed and len(closed) < len(final)
     assert all(final[w] == n for w, n in closed.items())
+
+
+def test_an_order_dated_in_the_future_closes_no_hour(spark):
+    """Made-up orders: hour 10 goes on arriving after an order dated 2030."""
+    from datetime import datetime
+    at = lambda hour, minute=0, day=1: datetime(2024, 1, day, hour, minute)
+    feed = [[(at(10), at(10)), (datetime(2030, 1, 1), at(10, 1)), (None, at(10, 2))],
+            [(at(10, 5), at(12, 59)), (at(11), at(13))],
+            [(at(10, 6), at(13, 1)), (at(12), at(13, 2))],
+            [(at(11, 9), at(13, 30)), (at(9), at(14, 1))]]
+    work = tempfile.mkdtemp(prefix="platewise-feed-")
+    os.makedirs(f"{work}/customer_orders.parquet")
+    emitted = []
+    for k, rows in enumerate(feed):  # the stream starts again for every file
+        table = pa.table({"order_id": [1] * len(rows), "order_time": pa.array([r[0] for r in rows], pa.timestamp("us")),
+                          "received_at": pa.array([r[1] for r in rows], pa.timestamp("us"))})
+        pq.write_table(table, f"{work}/customer_orders.parquet/part-{k}.parquet")
+        emitted.append(sorted((r["window_start"], r["items"]) for r in jobs.closed_hourly_item_counts(spark, work).collect()))
+    assert emitted == [[], [], [(at(10), 2)], [(at(10), 2), (at(11), 2)]]
+    totals = {r["window_start"]: (r["items"], r["late_items"]) for r in jobs.stream_hourly_item_counts(spark, work).collect()}
+    assert totals == {at(9): (0, 1), at(10): (2, 1), at(11): (2, 0), at(12): (1, 0), datetime(2030, 1, 1): (1, 0)}
