@@ -314,9 +314,8 @@ def membership_effect(purchases: DataFrame, members: DataFrame, menu: DataFrame,
     so a guest with very many of them has few rows there.
     """
     joined = guest_master(guest_ids(purchases, members)).select("guest_id", "join_date").where("join_date is not null")
-    period = purchases.agg(F.min("order_date").alias("_first"), F.max("order_date").alias("_last"))
-    joined = joined.join(F.broadcast(period)).where(
-        (F.date_sub("join_date", days) >= F.col("_first")) & (F.date_add("join_date", days - 1) <= F.col("_last")))
+    joined = joined.where((F.date_sub("join_date", days) >= purchases.agg(F.min("order_date")).scalar())
+                          & (F.date_add("join_date", days - 1) <= purchases.agg(F.max("order_date")).scalar()))
     bought = purchases.where("order_date is not null").groupBy(
         F.upper(F.trim("customer_id")).alias("guest_id"), "order_date", "product_id").agg(F.count("*").alias("_n"))
     visits = with_menu(bought, menu, "left").groupBy("guest_id", "order_date").agg(
