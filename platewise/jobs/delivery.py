@@ -339,6 +339,7 @@ def courier_payroll(spark: SparkSession, root: str) -> DataFrame:
 
 
 def audit_delivery_tables(spark: SparkSession, root: str) -> DataFrame:
+    """Orders whose delivery records contradict each other or can't be read."""
     t = Tables(spark, root)
     return delivery_audit.audit_delivery_tables(t.customer_orders, t.runner_orders, t.runners, t.pizza_names,
                                                 t.pizza_toppings)
