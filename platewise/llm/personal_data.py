@@ -185,7 +185,10 @@ def personal_data_report(spark: SparkSession, root: str) -> DataFrame:
     """For every document: how many addresses, cards and phone numbers it has, a
     digest of where they are, and all spans with those of credentials."""
     found = find_personal_data(read(spark, root, "documents"))
-    counts = [F.size(F.filter("base", lambda s, k=k: s["kind"] == k)).cast("long").alias(f"n_{kind}")
-              for k, kind in enumerate(KINDS[:4])]
-    return found.select("doc_id", *counts, F.sha2(spans_text(F.col("base")).cast("binary"), 256).alias("base_sha256"),
-                        spans_text(F.col("spans")).alias("spans"))
+
+    def count(k: int) -> Column:
+        return F.size(F.filter("base", lambda s: s["kind"] == k)).cast("long").alias(f"n_{KINDS[k]}")
+
+    return found.select("doc_id", *[count(k) for k in range(4)],
+                        F.sha2(spans_text(F.col("base")).cast("binary"), 256).alias("base_sha256"),
+                        spans_text(F.col("spans")).alias("spans"), F.size("spans").cast("long").alias("n_spans"))

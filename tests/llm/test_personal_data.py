@@ -1,6 +1,7 @@
 """Spans against a plain search with Python's patterns.  All addresses, numbers
 and credentials here are made up for the test."""
 
+import hashlib
 import random
 import re
 
@@ -49,3 +50,15 @@ def test_credentials_are_added(spark):
     found = {r.doc_id: r.spans for r in p.find_personal_data(docs).select("doc_id", p.spans_text(F.col("spans")).alias("spans")).collect()}
     assert all(found[k] == "secret:13:53" for k in range(50))
     assert not any(found[k] for k in range(50, 100))
+
+
+def test_report_counts_each_kind(spark, tmp_path):
+    texts = [None, "", "a@b.cd and c@d.ef", "1.2.3.4", "4111 1111 1111 1111 or +1 (555) 010-9999, x@y.zz",
+             "+1 (555) 010-9999 +49 30 1234567890 10.0.0.1", 'token = "0123456789abcdef0123456789abcdef01234567"']
+    spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string").write.parquet(f"{tmp_path}/documents.parquet")
+    for r in p.personal_data_report(spark, str(tmp_path)).collect():
+        spans = brute(texts[r.doc_id])
+        assert r.base_sha256 == hashlib.sha256(spans.encode()).hexdigest()
+        assert [r.n_email, r.n_ip, r.n_card, r.n_phone] == [
+            len(re.findall(kind, spans)) for kind in ("email", "ip", "card", "phone")]
+        assert r.n_spans == len([x for x in r.spans.split(",") if x]) >= len([x for x in spans.split(",") if x])
