@@ -28,13 +28,15 @@ from platewise.llm.storage import keep, read
 # Band of document frequencies.  At most (mean distinct terms of a document) /
 # LEAST terms can be in so many documents, whatever the size of the corpus.
 LEAST, MOST = 0.002, 0.2
-FEW_TERMS = 8
+WIDE = 4
 SUBSETS = 16
 # The lexicon is sent to the tasks as this many bits (64 KB); a rare term that
 # shares its bit with a lexicon term counts as one, in all documents alike.
 BITS = 1 << 19
 # Documents next to each other in id order that one task handles together.
 RUN_ROWS = 4096
+# Quantiles of the ids between which runs have equal widths; a power of two.
+QUANTILES = 256
 
 
 def terms(text: Column) -> Column:
@@ -62,11 +64,20 @@ def _let(value: Column, use: Callable[[Column], Column]) -> Column:
 
 
 def fingerprint(text: Column, lexicon: Column) -> Column:
-    """Two digits for the degree, then four for each subset in both degrees."""
+    """Two digits for the degree, 16 for each wide subset, then four for each
+    thin one in both degrees."""
     def known(t: Column) -> Column:
         bit = F.pmod(t, F.lit(BITS)).cast("int")
         return F.getbit(F.get(lexicon, F.shiftright(bit, 6)), bit.bitwiseAND(63)) == 1
 
+    def wide(own: Column) -> Column:
+        """Hash per wide subset; a term is missing from one of them."""
+        def without(sorted_terms: Column, k: int) -> Column:
+            kept = F.filter(sorted_terms, lambda t: F.pmod(F.shiftright(t, 44), F.lit(WIDE)) != k)
+            return F.lpad(F.hex(F.xxhash64(kept)), 16, "0")
+
+        return _let(F.array_sort(own), lambda every: F.concat(*[without(every, k) for k in range(WIDE)]))
+
     def subset_hash(own: Column) -> Column:
         return F.when(F.size(own) > 0, F.right(F.concat(F.lit("000"), F.hex(F.xxhash64(F.array_sort(own)))), F.lit(4))
                       ).otherwise("----")
@@ -82,48 +93,87 @@ def fingerprint(text: Column, lexicon: Column) -> Column:
     def whole(own: Column) -> Column:
         degree = F.greatest(F.lit(4), F.ceil(F.log2(F.size(own) + F.lit(1)))).cast("int")
         return _let(F.struct(degree.alias("degree"), F.pow(F.lit(2), degree).cast("long").alias("parts")), lambda d: F.concat(
-            F.lpad(d["degree"].cast("string"), 2, "0"), hashed(own, d["parts"]), hashed(own, d["parts"] * 2)))
+            F.lpad(d["degree"].cast("string"), 2, "0"), wide(own), hashed(own, d["parts"]), hashed(own, d["parts"] * 2)))
 
     return _let(terms(F.coalesce(text, F.lit(""))), lambda every: _let(
-        F.filter(every, known), lambda own: _let(F.when(F.size(own) >= FEW_TERMS, own).otherwise(every), whole)))
+        F.filter(every, known), lambda own: _let(F.when(F.size(own) > 0, own).otherwise(every), whole)))
 
 
 def likeness(a: Column, b: Column) -> Column:
-    """Share of equal hashes of two fingerprints, 0 to 1."""
-    size, first, second = 4 * SUBSETS, F.substring(a, 1, 2).cast("int"), F.substring(b, 1, 2).cast("int")
+    """How alike the texts of two fingerprints are, 0 to 1: the share of equal
+    thin subsets, and at least the kept part of the lexicon if a wide one is equal."""
+    size, thin = 4 * SUBSETS, 3 + 16 * WIDE
+    first, second = F.substring(a, 1, 2).cast("int"), F.substring(b, 1, 2).cast("int")
     # The degree that both have: the higher of the two.
-    x = F.when(first >= second, F.substring(a, 3, size)).otherwise(F.substring(a, 3 + size, size))
-    y = F.when(second >= first, F.substring(b, 3, size)).otherwise(F.substring(b, 3 + size, size))
+    x = F.when(first >= second, F.substring(a, thin, size)).otherwise(F.substring(a, thin + size, size))
+    y = F.when(second >= first, F.substring(b, thin, size)).otherwise(F.substring(b, thin + size, size))
     part = lambda s, k: F.substring(s, k * 4 + 1, F.lit(4))
     places = F.filter(F.sequence(F.lit(0), F.lit(SUBSETS - 1)), lambda k: (part(x, k) != "----") | (part(y, k) != "----"))
     equal = F.filter(places, lambda k: part(x, k) == part(y, k))
-    return (F.when(a == b, 1.0).when(F.abs(first - second) > 1, 0.0).when(F.size(places) == 0, 0.0)
-            .otherwise(F.size(equal) / F.size(places)))
+    share = (F.when(F.abs(first - second) > 1, 0.0).when(F.size(places) == 0, 0.0)
+             .otherwise(F.size(equal) / F.size(places)))
+    # A subset without terms of the text has this hash; it shows no likeness.
+    nothing = F.lpad(F.hex(F.xxhash64(F.array().cast("array<long>"))), 16, "0")
+    copies = F.lit(False)
+    for k in range(WIDE):
+        own = F.substring(a, 3 + 16 * k, 16)
+        copies |= (own == F.substring(b, 3 + 16 * k, 16)) & (own != nothing)
+    return F.when(a == b, 1.0).when(copies, F.greatest(share, F.lit(1 - 1 / WIDE))).otherwise(share)
+
+
+def run_number(rows: DataFrame, tie: str) -> Column:
+    """Splits ``rows`` into runs of RUN_ROWS or so, numbered by falling doc_id.
+
+    Between two quantiles of the ids runs have equal widths, so ids far off do
+    not gather the others in one run.  Null ids, which come last, and ids so
+    frequent that they fill whole quantiles are split by ``tie``."""
+    cuts, count = rows.agg(F.percentile_approx("doc_id", [k / QUANTILES for k in range(QUANTILES)], 100 * QUANTILES),
+                           F.count("*")).first()
+    cuts = cuts or [0] * QUANTILES
+    slices = count // RUN_ROWS + 1
+    widths = slices // QUANTILES + 1
+    lows = F.lit(cuts + [cuts[-1]]).cast("array<bigint>")
+    steps = F.lit([QUANTILES >> k for k in range(1, QUANTILES.bit_length())])
+    doc_id = F.col("doc_id").cast("long")
+    # Binary search for the last quantile that is not above the id.
+    at = F.aggregate(steps, F.lit(0), lambda at, step: at + F.when(F.get(lows, at + step) <= doc_id, step).otherwise(0))
+
+    def within(k: Column) -> Column:
+        low, high = F.get(lows, k).cast("double"), F.get(lows, k + 1).cast("double")
+        part = F.floor((doc_id - low) / F.greatest(high - low, F.lit(1.0)) * widths)
+        # An id equal to the quantile has a run of its own.
+        return k.cast("long") * (widths + 1) + F.when(doc_id <= F.get(lows, k), 0).otherwise(
+            F.least(part, F.lit(widths - 1)) + 1)
+
+    last = QUANTILES * (widths + 1)
+    frequent = sorted({x for x, y in zip(cuts, cuts[1:]) if x == y})
+    piece = F.least(F.floor((F.col(tie).cast("double") / 2.0 ** 64 + 0.5) * slices), F.lit(slices - 1))
+    split = F.col("doc_id").isNull() | (F.col("doc_id").isin(frequent) if frequent else F.lit(False))
+    run = F.when(doc_id.isNull(), last + 1).otherwise(last - _let(at, within))
+    return run * slices + F.when(split, piece).otherwise(0)
 
 
 def with_next(rows: DataFrame, value: str, tie: str) -> DataFrame:
     """``rows`` with the column next: ``value`` of the next row by falling
     doc_id; the first follows the last.  Null ids come last, and equal ids go by
-    ``tie``.
-
-    Ids are cut into runs of RUN_ROWS or so; each task goes through a run, and
-    the values that start the runs are brought to the run before."""
-    low, high, count = rows.agg(F.min("doc_id"), F.max("doc_id"), F.count("*")).first()
-    low, high = (0, 0) if low is None else (low, high)
-    width = max(1, (high - low + 1) * RUN_ROWS // max(count, 1))
-    run = F.coalesce(F.call_function("div", F.lit(high) - F.col("doc_id"), F.lit(width)), F.lit((high - low) // width + 1))
-    rows = rows.withColumn("run", run)
-    # The first row of each run: a short table, joined before its values are read.
-    first = keep(rows.groupBy("run").agg(F.min(F.struct(-F.col("doc_id"), tie)).alias("first")), "runs")
-    start = rows.select(F.struct(-F.col("doc_id"), tie).alias("own"), "run", F.col(value).alias("start"))
-    start = keep(start.join(first, (start["run"] == first["run"]) & start["own"].eqNullSafe(first["first"]))
-                 .select(start["run"], "start").dropDuplicates(["run"]), "run-starts")
-    by_run = Window.orderBy("run")
-    start = start.select("run", F.coalesce(F.lead("start").over(by_run), F.first("start").over(
-        by_run.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing))).alias("start"))
+    ``tie``, a 64-bit hash.
+
+    Each task goes through one run of rows; the value that starts a run is
+    brought to the run before.  Only the runs' numbers are put in order in one
+    place, one row per run."""
+    rows = rows.withColumn("run", run_number(rows, tie))
+    own = F.struct(-F.col("doc_id"), tie)
+    order = Window.orderBy("run")
+    every = order.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    # Each run's first row, and the run before it.
+    runs = keep(rows.groupBy("run").agg(F.min(own).alias("first")).withColumn(
+        "before", F.coalesce(F.lag("run").over(order), F.last("run").over(every))), "runs")
+    start = (rows.select("run", own.alias("own"), F.col(value).alias("start")).join(runs, "run")
+             .where(F.col("own").eqNullSafe(F.col("first"))).select(F.col("before").alias("run"), "start")
+             .dropDuplicates(["run"]))
     within = Window.partitionBy("run").orderBy(F.desc_nulls_last("doc_id"), F.asc(tie))
     placed = rows.withColumn("next", F.lead(value).over(within))
-    return placed.join(start, "run").withColumn("next", F.coalesce("next", "start")).drop("run", "start")
+    return placed.join(keep(start, "run-starts"), "run").withColumn("next", F.coalesce("next", "start")).drop("run", "start")
 
 
 def fingerprint_report(spark: SparkSession, root: str) -> DataFrame:

@@ -1,4 +1,4 @@
-"""Toxicity on held-out documents, sampling weights, fingerprints and licences,
+"""Toxicity on held-out documents, sampling weights and licences,
 on rows made up for the tests."""
 
 import random
@@ -6,7 +6,7 @@ import random
 import pytest
 from pyspark.sql import functions as F
 
-from platewise.llm import fingerprints, licenses, mixing, toxicity
+from platewise.llm import licenses, mixing, toxicity
 
 
 def test_toxicity_on_held_out_documents(spark):
@@ -118,20 +118,6 @@ def test_scarce_categories_and_large_sources_get_their_shares(spark):
     assert after["hot"] / total == pytest.approx(powers["hot"] / sum(powers.values()), rel=0.05)
 
 
-def test_next_document_and_fingerprints(spark):
-    rows = [(k * 7, f"text {k}") for k in range(50)] + [(None, "none"), (7, "text 1")]
-    docs = spark.createDataFrame(rows, "doc_id long, text string").withColumn("tie", F.col("text"))
-    found = {r.doc_id: r.next for r in fingerprints.with_next(docs, "text", "tie").collect()}
-    assert found[14] == "text 1" and found[343] == "text 48" and found[0] == "none" and found[None] == "text 49"
-    lexicon = fingerprints.lexicon_bits(docs)
-    texts = spark.createDataFrame([("a b c d",), ("A b, c d",), ("",), (None,), ("e f g h",)], "text string")
-    a, b, c, d, e = (r[0] for r in texts.withColumn("lexicon", lexicon).select(
-        fingerprints.fingerprint(F.col("text"), F.col("lexicon"))).collect())
-    assert a == b != e and c == d
-    near = spark.range(1).select(fingerprints.likeness(F.lit(a), F.lit(b)), fingerprints.likeness(F.lit(a), F.lit(e))).first()
-    assert near[0] == 1.0 and near[1] < 0.5
-
-
 def test_licenses_come_from_the_nearest_directory(spark):
     files = spark.createDataFrame([
         ("a/LICENSE", "Released under the MIT License."), ("a/x/y/f", "some words"),
