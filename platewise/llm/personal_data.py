@@ -34,6 +34,8 @@ SECRET = r"(?:\G|(?<![A-Za-z0-9_/+-]))[A-Za-z0-9_/+-]{16,}+"
 KINDS = ["email", "ip", "card", "phone", "secret"]
 KEY_PREFIXES = ["AKIA", "ASIA", "ghp_", "gho_", "github_pat_", "glpat-", "sk-", "sk_live_", "xoxb-", "xoxp-", "AIza"]
 KEY_WORDS = r"(?i)(?:token|passwor[dt]|passwd|secret|credential|api.?key|access.?key|auth|pwd)\W{0,4}$"
+# Matches of a text that are placed together.
+BLOCK = 64
 FEATURES = ["hexadecimal", "long", "many_digits", "known_prefix", "key_word", "quoted"]
 
 
@@ -64,20 +66,39 @@ def _phone(value: Column) -> Column:
 
 
 def spans_of(text: Column, kind: int, pattern: str, valid: Callable[[Column], Column] | None) -> Column:
-    """Array of (first, kind, last, value) of a pattern's matches in ``text``."""
+    """Array of (first, kind, last, value) of a pattern's matches in ``text``.
+
+    Each step of an aggregate copies what it has gathered, so matches are placed
+    in blocks of BLOCK, and the blocks are then moved to where they start."""
     matches = F.regexp_extract_all(text, F.lit(pattern), F.lit(0))
     pieces = F.arrays_zip(matches.alias("m"), F.split(text, pattern, -1).alias("g"))
     none = F.array().cast("array<struct<first:int,kind:int,last:int,value:string>>")
     start = F.struct(F.lit(0).alias("at"), none.alias("spans"))
 
+    def span(first: Column, last: Column, value: Column) -> Column:
+        return F.struct(first.alias("first"), F.lit(kind).alias("kind"), last.alias("last"), value.alias("value"))
+
     def place(so_far: Column, piece: Column) -> Column:
         first = so_far["at"] + F.length(piece["g"])
         last = first + F.coalesce(F.length(piece["m"]), F.lit(0))
-        span = F.struct(first.alias("first"), F.lit(kind).alias("kind"), last.alias("last"), piece["m"].alias("value"))
-        return F.struct(last.alias("at"), F.concat(so_far["spans"], F.array(span)).alias("spans"))
+        return F.struct(last.alias("at"), F.concat(so_far["spans"], F.array(span(first, last, piece["m"]))).alias("spans"))
+
+    def checked(block: Column) -> Column:
+        return F.struct(block["at"].alias("at"), F.filter(block["spans"], lambda s: s["value"].isNotNull() & (
+            valid(s["value"]) if valid else F.lit(True))).alias("spans"))
+
+    def blocks(every: Column) -> Column:
+        numbers = F.sequence(F.lit(0), F.floor((F.size(every) - 1) / BLOCK).cast("int"))
+        return F.transform(numbers, lambda k: F.aggregate(F.slice(every, k * BLOCK + 1, BLOCK), start, place, checked))
+
+    def joined(placed: Column) -> Column:
+        starts = F.aggregate(placed, F.array(F.lit(0)), lambda so_far, block: F.concat(
+            so_far, F.array(F.element_at(so_far, -1) + block["at"])))
+        return F.flatten(F.zip_with(placed, F.slice(starts, F.lit(1), F.size(placed)), lambda block, at: F.transform(
+            block["spans"], lambda s: span(at + s["first"], at + s["last"], s["value"]))))
 
-    spans = F.aggregate(pieces, start, place, lambda x: x["spans"])
-    spans = F.filter(spans, lambda s: s["value"].isNotNull() & (valid(s["value"]) if valid else F.lit(True)))
+    # One-element arrays, so that each value is worked out once.
+    spans = F.transform(F.transform(F.array(pieces), blocks), joined)[0]
     return F.when(text.rlike(pattern), spans).otherwise(none)
 
 

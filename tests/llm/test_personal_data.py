@@ -37,6 +37,7 @@ def test_base_spans_match_plain_search(spark):
             "0255.0.0.001", "+49 30 1234567890"]
     texts = ["".join(rnd.choices(bits, k=rnd.randint(0, 14))) for _ in range(600)]
     texts += [None, "", "1" * 50_000, "a" * 50_000, "+" + "1 " * 20_000, "99999999999.1.1.1", "1." * 9_000]
+    texts += [", ".join(str(k) for k in range(1000, 21_000)), "é a@b.cd, 10.0.0.1; " * 3_000]
     docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
     found = p.find_personal_data(docs).select("doc_id", p.spans_text(F.col("base")).alias("base"))
     assert {r.doc_id: r.base for r in found.collect()} == {k: brute(t) for k, t in enumerate(texts)}
