@@ -9,10 +9,14 @@ plan lazily from the raw tables.
 
 from __future__ import annotations
 
+import time
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 
 from platewise.plans import couriers, delivery_audit, delivery_prep as prep, ingredients, orders, pricing
-from platewise.session import source_tag
+from platewise.plans import delivery_time_model as ride_plan, rating_model as rating_plan
+from platewise.session import source_tag, state_path
 from platewise.sources.store import drop_table, keep_rows, save_table
 from platewise.sources.tables import Tables, typed
 
@@ -302,26 +306,35 @@ def delivery_report(spark: SparkSession, root: str) -> DataFrame:
 
 # Rating prediction.
 
+def _keep_model(spark: SparkSession, root: str, name: str, model) -> None:
+    """Store a new version of the model under the shared storage root."""
+    model.write().save(state_path(spark, "models", source_tag(root), name, f"v{time.time_ns()}_{uuid.uuid4().hex[:8]}"))
+
+
 def rating_model(spark: SparkSession, root: str) -> DataFrame:
     """Train the rating model on non-held-out delivered orders, keep it under
     the shared storage root, and return predictions for held-out orders."""
-    import time
-    import uuid
-
-    from platewise.plans import rating_model as model_plan
-    from platewise.session import state_path
-
     t = Tables(spark, root)
     status = prep.latest_delivery_status(t.runner_orders)
     accepted = prep.validate_ratings(t.ratings, t.customer_orders).where("status = 'accepted'")
-    features = model_plan.order_features(t.customer_orders, status)
-    labelled = save_table(model_plan.labelled_orders(features, accepted),
+    features = rating_plan.order_features(t.customer_orders, status)
+    labelled = save_table(rating_plan.labelled_orders(features, accepted),
                           delivery_database(root), "rating_features")
-    train, held_out = model_plan.split(labelled)
-    model = model_plan.fit(train)
-    model.write().save(state_path(spark, "models", source_tag(root), "rating_model",
-                                  f"v{time.time_ns()}_{uuid.uuid4().hex[:8]}"))
-    return model_plan.predict(model, held_out)
+    train, held_out = rating_plan.split(labelled)
+    model = rating_plan.fit(train)
+    _keep_model(spark, root, "rating_model", model)
+    return rating_plan.predict(model, held_out)
+
+
+def delivery_time_model(spark: SparkSession, root: str) -> DataFrame:
+    """Train a model of ride minutes on four fifths of the delivered orders, keep it
+    under the shared storage root, and return predictions for the others."""
+    t = Tables(spark, root)
+    rides = ride_plan.labelled_rides(t.customer_orders, prep.latest_delivery_status(t.runner_orders))
+    train, held_out = rating_plan.split(save_table(rides, delivery_database(root), "ride_features"))
+    model = ride_plan.fit(train)
+    _keep_model(spark, root, "delivery_time_model", model)
+    return ride_plan.predict(model, held_out)
 
 
 def dedupe_order_submissions(spark: SparkSession, root: str) -> DataFrame:
@@ -353,3 +366,18 @@ def products_ordered_together(spark: SparkSession, root: str) -> DataFrame:
 
 def courier_feed_lateness(spark: SparkSession, root: str) -> DataFrame:
     return couriers.courier_feed_lateness(Tables(spark, root).status_receipts)
+
+
+def fleet_peak_load(spark: SparkSession, root: str) -> DataFrame:
+    return couriers.fleet_peak_load(prep.latest_delivery_status(Tables(spark, root).runner_orders))
+
+
+def recipe_feedback(spark: SparkSession, root: str) -> DataFrame:
+    t = Tables(spark, root)
+    return ingredients.recipe_feedback(t.customer_orders, t.pizza_names, t.pizza_recipes, t.pizza_toppings)
+
+
+def delivery_customer_value(spark: SparkSession, root: str) -> DataFrame:
+    t = Tables(spark, root)
+    return pricing.delivery_customer_value(t.customer_orders, prep.latest_delivery_status(t.runner_orders),
+                                           prep.accepted_ratings(t.ratings), t.pizza_names, t.pizza_toppings)

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from platewise.plans import loyalty as plans
 from platewise.session import source_tag
-from platewise.sources.store import save_table
+from platewise.sources.store import keep_rows, save_table
 from platewise.sources.tables import Tables
 
 
@@ -116,3 +116,8 @@ def guest_master(spark: SparkSession, root: str) -> DataFrame:
 def membership_effect(spark: SparkSession, root: str) -> DataFrame:
     t = Tables(spark, root)
     return plans.membership_effect(t.purchases, t.members, t.menu)
+
+
+def guest_segments(spark: SparkSession, root: str) -> DataFrame:
+    t = Tables(spark, root)
+    return plans.guest_segments(keep_rows(plans.guest_figures(t.purchases, t.menu), "guest-figures"))

@@ -8,8 +8,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from platewise.functions.cleaning import list_pieces
-from platewise.operators.broadcast import bounded_broadcast, fits
-from platewise.session import ensure_checkpoint_dir
+from platewise.operators.broadcast import fits
 
 
 def explode_list(df: DataFrame, keep: Sequence[str], list_col: str, piece: str,
@@ -41,53 +40,31 @@ def names_in_list(list_col: Column, lookup: Column) -> Column:
     return F.filter(names, lambda x: x.isNotNull())
 
 
-def list_names_table(combos: DataFrame, lists: dict[str, str], lookup: DataFrame,
-                     max_lookup_rows: int = 100_000) -> DataFrame:
-    """For each row of ``combos`` (distinct values of the list columns), add
-    per ``list column -> output column`` the array of names of the pieces
-    that match ``lookup`` (columns ``id_text``, ``name``), in list order,
-    repeats kept.
-
-    A lookup table of checked, bounded size becomes one map evaluated once
-    and applied per row.  A larger lookup table is joined instead: pieces are
-    exploded with their positions, joined, and folded back per combination
-    in position order.
+def with_list_names(df: DataFrame, lists: dict[str, str], lookup: DataFrame,
+                    max_lookup_rows: int = 100_000) -> DataFrame:
+    """Add, per ``list column -> output column``, the array of names of the
+    pieces that match ``lookup`` (columns ``id_text``, ``name``), in list
+    order, repeats kept.  The list columns must not be NULL.
+
+    A lookup table of checked, bounded size becomes one map, applied within
+    each row: ``df`` isn't shuffled.  A larger one is joined instead: the
+    pieces of each distinct list are exploded with their positions, joined,
+    and folded back in position order.
     """
-    cols = list(lists)
     if fits(lookup, max_lookup_rows):
         mapping = lookup.select(
             F.map_from_entries(F.collect_list(F.struct("id_text", "name")))).scalar()
-        out = combos.withColumn("_lookup", mapping)
+        out = df.withColumn("_lookup", mapping)
         for src, dst in lists.items():
             out = out.withColumn(dst, names_in_list(F.col(src), F.col("_lookup")))
         return out.drop("_lookup")
-    out = combos
+    out = df
     for src, dst in lists.items():
-        pieces = explode_list(combos, cols, src, "id_text", position="_pos")
-        folded = (pieces.join(lookup, "id_text").groupBy(*cols)
+        pieces = explode_list(df.select(src).distinct(), [src], src, "id_text", position="_pos")
+        folded = (pieces.join(lookup, "id_text").groupBy(src)
                   .agg(F.sort_array(F.collect_list(F.struct("_pos", "name"))).alias("_named")))
-        out = (out.join(folded, cols, "left")
+        out = (out.join(folded, src, "left")
                .withColumn(dst, F.coalesce(F.transform("_named", lambda s: s["name"]),
                                            F.array().cast("array<string>")))
                .drop("_named"))
     return out
-
-
-def with_list_names(df: DataFrame, lists: dict[str, str], lookup: DataFrame,
-                    max_lookup_rows: int = 100_000,
-                    max_broadcast_rows: int = 1_000_000) -> DataFrame:
-    """Add name arrays (see ``list_names_table``) to every row of ``df``.
-
-    Names are resolved once per distinct combination of the list columns
-    (a partial-then-final aggregate over just those columns, so each task
-    ships only its distinct lists).  The resolved combinations are written
-    to the session's checkpoint folder, which cuts their lineage so the size
-    check and the join do not recompute them, then joined back on the list
-    columns: broadcast when the size check passes, else with a shuffle.  The
-    list columns must not be NULL (clean them first).
-    """
-    cols = list(lists)
-    combos = df.select(*cols).distinct()
-    ensure_checkpoint_dir(df.sparkSession)
-    named = list_names_table(combos, lists, lookup, max_lookup_rows).checkpoint()
-    return df.join(bounded_broadcast(named, max_broadcast_rows), cols)

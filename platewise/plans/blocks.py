@@ -340,10 +340,16 @@ def window_rank(spark: SparkSession, root: str) -> DataFrame:
     """Each courier's deliveries ranked by duration within the pickup day,
     ties sharing a rank and leaving gaps."""
     runs = prep.delivered_runs(read_table(spark, root, "runner_orders")).where(
-        F.col("pickup_time").isNotNull())
-    w = Window.partitionBy("runner_id", F.to_date("pickup_time")).orderBy("duration")
-    return runs.select("runner_id", "order_id", "pickup_time", "duration",
-                       F.rank().over(w).alias("rank"))
+        F.col("pickup_time").isNotNull()).select("runner_id", "order_id", "pickup_time", "duration")
+    # Ranks come from counts per duration, so a courier's busiest day isn't one task.
+    keys = {"_runner": F.col("runner_id"), "_day": F.to_date("pickup_time"), "_duration": F.col("duration")}
+    counts = runs.groupBy(*[c.alias(k) for k, c in keys.items()]).agg(F.count("*").alias("_n"))
+    shorter = Window.partitionBy("_runner", "_day").orderBy("_duration").rowsBetween(Window.unboundedPreceding, -1)
+    ranks = counts.select(*keys, (F.coalesce(F.sum("_n").over(shorter), F.lit(0)) + 1).cast("int").alias("rank"))
+    same = F.lit(True)
+    for k, c in keys.items():
+        same &= c.eqNullSafe(F.col(k))
+    return runs.join(ranks, same).select(*runs.columns, "rank")
 
 
 def window_masked_rank(spark: SparkSession, root: str) -> DataFrame:

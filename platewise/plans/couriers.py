@@ -7,7 +7,7 @@ decimal sums.  Items are counted per order before they meet courier rows.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from platewise.functions import cleaning as C
@@ -194,3 +194,31 @@ def courier_feed_lateness(status_receipts: DataFrame) -> DataFrame:
         F.count_if(~within("30 SECONDS") & within("1 HOUR")).alias("within_1h"),
         F.count_if(~within("1 HOUR") & within("72 HOURS")).alias("within_3d"),
         F.count_if(~within("72 HOURS")).alias("later"))
+
+
+def fleet_peak_load(status: DataFrame) -> DataFrame:
+    """Per day, the most deliveries on the road at once and the first moment with
+    that number, rides from earlier days included.
+
+    A ride lasts from pickup until its duration has passed, the end excluded.
+    Rides are first summed to changes per second, so a day has at most 86,400 rows
+    however many rides it has; what earlier days leave on the road is one number
+    per day.  ``status`` is one cleaned row per order.
+    """
+    rides = status.where(F.col("delivered") & F.col("pickup_time").isNotNull() & (F.col("duration") > 0))
+    change = lambda at, riders, picked: F.struct(at.alias("at"), F.lit(riders).alias("change"), F.lit(picked).alias("picked"))
+    start = F.col("pickup_time")
+    moments = (rides.select(F.inline(F.array(
+        change(F.to_date(start).cast("timestamp_ntz"), 0, 0), change(start, 1, 1),
+        change(start + F.make_dt_interval(mins="duration"), -1, 0))))
+        .groupBy("at").agg(F.sum("change").alias("change"), F.sum("picked").alias("picked"))
+        .withColumn("ride_date", F.to_date("at")))
+    earlier = Window.orderBy("ride_date").rowsBetween(Window.unboundedPreceding, -1)
+    days = (moments.groupBy("ride_date").agg(F.sum("change").alias("_net"), F.sum("picked").alias("rides"))
+            .select("ride_date", "rides", F.coalesce(F.sum("_net").over(earlier), F.lit(0)).alias("_carried"))
+            .where("rides > 0"))
+    so_far = F.sum("change").over(Window.partitionBy("ride_date").orderBy("at"))
+    load = moments.select("ride_date", "at", so_far.alias("_load")).join(days, "ride_date")
+    peak = F.min(F.struct(-(F.col("_load") + F.col("_carried")), "at"))
+    return load.groupBy("ride_date", "rides").agg(peak.alias("_peak")).select(
+        "ride_date", "rides", (-F.col("_peak")["col1"]).alias("peak_rides"), F.col("_peak")["at"].alias("peak_at"))

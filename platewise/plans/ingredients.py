@@ -171,3 +171,28 @@ def topping_usage(customer_orders: DataFrame, status: DataFrame, pizza_recipes:
              .groupBy("topping_id", F.col("name").alias("topping_name"))
              .agg(F.sum(portions).alias("times_used")))
     return usage.where(F.col("times_used") > 0)
+
+
+def recipe_feedback(customer_orders: DataFrame, pizza_names: DataFrame, pizza_recipes: DataFrame,
+                    pizza_toppings: DataFrame) -> DataFrame:
+    """Per named pizza and topping that is in its recipe or was ever changed on it:
+    pizzas ordered, and those of them without and with more of the topping.
+
+    A pizza counts once for a topping, however often its list repeats it.  Only the
+    distinct pairs of lists of each pizza are split, with their number of pizzas.
+    """
+    lists = customer_orders.groupBy("pizza_id", C.clean_list(F.col("exclusions")).alias("exclusions"),
+                                    C.clean_list(F.col("extras")).alias("extras")).agg(F.count("*").alias("_n"))
+    zero = F.lit(0).cast("bigint")
+    change = lambda c: F.explode(F.array_distinct(list_pieces(F.col(c)))).alias("id_text")
+    in_recipe = recipe_rows(pizza_recipes, pizza_toppings).select(
+        "pizza_id", F.col("topping_id").alias("id_text"), zero.alias("_removed"), zero.alias("_added"), F.lit(True).alias("_recipe"))
+    removed = lists.select("pizza_id", change("exclusions"), F.col("_n"), zero, F.lit(False))
+    added = lists.select("pizza_id", change("extras"), zero, F.col("_n"), F.lit(False))
+    changes = in_recipe.union(removed).union(added).groupBy("pizza_id", "id_text").agg(
+        F.bool_or("_recipe").alias("in_recipe"), F.sum("_removed").alias("removed"), F.sum("_added").alias("added"))
+    pizzas = lists.groupBy("pizza_id").agg(F.sum("_n").alias("_pizzas"))
+    return (changes.join(bounded_broadcast(topping_lookup(pizza_toppings)), "id_text")
+            .join(bounded_broadcast(pizza_names), "pizza_id").join(pizzas, "pizza_id", "left")
+            .select("pizza_id", "pizza_name", "topping_id", F.col("name").alias("topping_name"), "in_recipe",
+                    F.coalesce("_pizzas", zero).alias("pizzas"), "removed", "added"))

@@ -328,3 +328,35 @@ def membership_effect(purchases: DataFrame, members: DataFrame, menu: DataFrame,
             .agg(F.count_distinct("guest_id").alias("members"),
                  F.count_if(before).alias("visits_before"), F.count_if(after).alias("visits_after"),
                  spend(before).alias("spend_before"), spend(after).alias("spend_after")))
+
+
+def guest_figures(purchases: DataFrame, menu: DataFrame) -> DataFrame:
+    """Per guest with a dated purchase: last visit, number of visit days, and spend."""
+    bought = purchases.where("order_date is not null").groupBy(
+        F.upper(F.trim("customer_id")).alias("guest_id"), "order_date", "product_id").agg(F.count("*").alias("_n"))
+    spend = F.sum(F.col("_n") * F.coalesce("price", F.lit(0)))
+    days = with_menu(bought, menu, "left").groupBy("guest_id", "order_date").agg(spend.alias("_spend"))
+    return days.groupBy("guest_id").agg(F.max("order_date").alias("last_visit"), F.count("*").alias("visits"),
+                                        F.sum("_spend").alias("spend"))
+
+
+def guest_segments(figures: DataFrame, steps: int = 5) -> DataFrame:
+    """Guests with a score from 1 to ``steps`` for how recently, how often and how
+    much they buy: 1 plus how many ``steps``-ths of the guests have a lower figure.
+
+    Guests are counted per value of a figure, and running sums over those counts
+    give the values at which the score rises.  Every guest is then scored in its own
+    row, so equal figures get equal scores and guests are never ranked in one task.
+    """
+    scores = {"recency_score": F.unix_date("last_visit"), "frequency_score": F.col("visits"), "spend_score": F.col("spend")}
+    values = figures.select(F.posexplode(F.array(*[c.cast("bigint") for c in scores.values()])).alias("_figure", "_value"))
+    counts = values.groupBy("_figure", "_value").agg(F.count("*").alias("_n"))
+    lower = Window.partitionBy("_figure").orderBy("_value").rowsBetween(Window.unboundedPreceding, -1)
+    reached = counts.withColumn("_lower", F.coalesce(F.sum("_n").over(lower), F.lit(0)))
+    total = figures.agg(F.count("*")).scalar()
+    bounds = reached.groupBy().agg(F.array(*[F.array(*[
+        F.min(F.when((F.col("_figure") == k) & (F.col("_lower") * steps >= total * step), F.col("_value")))
+        for step in range(1, steps)]) for k in range(len(scores))])).scalar()
+    rise = lambda k, value: F.size(F.filter(F.col("_bounds")[k], lambda bound: value >= bound))
+    return figures.withColumn("_bounds", bounds).select(
+        *figures.columns, *[(rise(k, c.cast("bigint")) + 1).alias(name) for k, (name, c) in enumerate(scores.items())])

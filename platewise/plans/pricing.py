@@ -51,11 +51,7 @@ def extra_fee_total(customer_orders: DataFrame, pizza_toppings: DataFrame,
              .agg(F.count(F.lit(1)).alias("_n")))
     pieces = explode_list(lists, ["_n"], "_list", "id_text").join(
         bounded_broadcast(topping_lookup(pizza_toppings)), "id_text")
-    fee = None
-    for tid, amount in fees.items():
-        fee = (F.when(F.col("topping_id") == tid, amount) if fee is None
-               else fee.when(F.col("topping_id") == tid, amount))
-    fee = F.lit(default_fee) if fee is None else fee.otherwise(default_fee)
+    fee = pizza_price(F.col("topping_id"), fees, default_fee)
     return pieces.agg(F.sum(fee * F.col("_n")).cast("bigint").alias("fees"))
 
 
@@ -154,3 +150,34 @@ def delivery_report(customer_orders: DataFrame, runner_orders: DataFrame,
         .orderBy(*[F.asc_nulls_first(k) for k in (
             "order_id", "customer_id", "runner_id", "rating", "order_time", "pickup_time",
             "delivery_duration")]))
+
+
+def delivery_customer_value(customer_orders: DataFrame, status: DataFrame, ratings: DataFrame, pizza_names: DataFrame,
+                            pizza_toppings: DataFrame, rate: Decimal = COURIER_RATE_PER_KM) -> DataFrame:
+    """Per customer: orders, and of the delivered ones the pizzas, revenue with added
+    toppings, courier pay, profit and mean rating.
+
+    An order with several customers belongs to the one with the smallest id.
+    ``status`` is one cleaned row per order and ``ratings`` one accepted rating per
+    order.  Added toppings are priced within the row, so pizzas are shuffled once, as
+    sums per order.
+    """
+    fees = pizza_toppings.select(F.map_from_entries(F.collect_list(F.struct(
+        F.col("topping_id").cast("string"), pizza_price(F.col("topping_id"), EXTRA_FEES, DEFAULT_EXTRA_FEE))))).scalar()
+    fee = F.aggregate(C.list_pieces(C.clean_list(F.col("extras"))), F.lit(0).cast("bigint"),
+                      lambda total, piece: total + F.coalesce(F.try_element_at("_fees", piece), F.lit(0)))
+    named = bounded_broadcast(pizza_names.select("pizza_id", F.lit(True).alias("_named")))
+    price = F.when(F.col("_named"), pizza_price(F.col("pizza_id"))).otherwise(0)
+    orders = (customer_orders.join(named, "pizza_id", "left").withColumn("_fees", fees)
+              .groupBy("order_id").agg(F.min("customer_id").alias("customer_id"), F.count("*").alias("_pizzas"),
+                                       F.sum(price + fee).alias("_revenue")))
+    runs = status.where("delivered").select("order_id", "delivered", "distance")
+    rows = orders.join(runs, "order_id", "left").join(ratings.select("order_id", "rating"), "order_id", "left")
+    done = lambda c: F.when(F.col("delivered"), F.col(c))
+    sums = rows.groupBy("customer_id").agg(
+        F.count("*").alias("orders"), F.count("delivered").alias("delivered_orders"),
+        F.coalesce(F.sum(done("_pizzas")), F.lit(0)).alias("pizzas"),
+        F.coalesce(F.sum(done("_revenue")), F.lit(0)).alias("revenue"),
+        (F.coalesce(F.sum("distance"), F.lit(0.0)) * float(rate)).alias("courier_pay"), F.avg(done("rating")).alias("avg_rating"))
+    return sums.select("customer_id", "orders", "delivered_orders", "pizzas", "revenue", "courier_pay",
+                       (F.col("revenue") - F.col("courier_pay")).alias("profit"), "avg_rating")

@@ -49,15 +49,15 @@ def labelled_orders(features: DataFrame, accepted: DataFrame) -> DataFrame:
     return features.join(accepted.select("order_id", "rating"), "order_id")
 
 
-def fit(train: DataFrame, seed: int = 7) -> PipelineModel:
-    imputed = [f"{c}_filled" for c in FEATURES]
+def fit(train: DataFrame, seed: int = 7, features: list[str] = FEATURES, label: str = "rating") -> PipelineModel:
+    imputed = [f"{c}_filled" for c in features]
     pipeline = Pipeline(stages=[
-        Imputer(inputCols=FEATURES, outputCols=imputed, strategy="median"),
+        Imputer(inputCols=features, outputCols=imputed, strategy="median"),
         VectorAssembler(inputCols=imputed, outputCol="features"),
         GBTRegressor(featuresCol="features", labelCol="label", lossType="absolute",
                      maxIter=15, maxDepth=4, stepSize=0.3, seed=seed),
     ])
-    return pipeline.fit(train.withColumn("label", F.col("rating").cast("double")))
+    return pipeline.fit(train.withColumn("label", F.col(label).cast("double")))
 
 
 def predict(model: PipelineModel, orders: DataFrame) -> DataFrame:

@@ -90,14 +90,3 @@ def source_tag(source: str) -> str:
 def state_path(spark: SparkSession, *parts: str) -> str:
     """Location under the shared root for a job's durable state."""
     return "/".join([storage_root(spark), *parts])
-
-
-def ensure_checkpoint_dir(spark: SparkSession) -> str:
-    """The context's checkpoint folder, set under the shared root if unset."""
-    sc = spark.sparkContext
-    current = sc.getCheckpointDir()
-    if current:
-        return current
-    path = state_path(spark, "checkpoints")
-    sc.setCheckpointDir(path)
-    return path

@@ -211,15 +211,15 @@ def test_distances_keep_all_digits_in_speeds_means_and_pay(spark):
 
 def test_large_lookup_fallback_names_lists_like_the_map(spark):
     from platewise.operators.broadcast import fits
-    from platewise.operators.lists import list_names_table
+    from platewise.operators.lists import with_list_names
     lookup = spark.createDataFrame([("1", "Anchovy"), ("4", "Mozzarella"), ("12", "Ham")],
                                    "id_text string, name string")
     combos = spark.createDataFrame(
         [("4, 1, x, 4", ""), ("", "12"), (" 12,1 ", "99, 4"), ("", "")],
         "exclusions string, extras string")
     lists = {"exclusions": "removed", "extras": "added"}
-    as_map = list_names_table(combos, lists, lookup, max_lookup_rows=100)
-    as_join = list_names_table(combos, lists, lookup, max_lookup_rows=0)
+    as_map = with_list_names(combos, lists, lookup, max_lookup_rows=100)
+    as_join = with_list_names(combos, lists, lookup, max_lookup_rows=0)
     assert not fits(lookup, 0) and fits(lookup, 3)
 
     def rows(df):

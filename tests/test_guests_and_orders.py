@@ -117,3 +117,33 @@ def test_late_statuses_fall_into_one_band(spark):
     delays = [-5, 30, 31, 3600, 3601, 72 * 3600, 72 * 3600 + 1]
     got = spark.createDataFrame([(k, AT, AT + timedelta(seconds=s)) for k, s in enumerate(delays)], ddl("status_receipts"))
     assert rows(couriers.courier_feed_lateness(got)) == [(DAY, 7, 2, 2, 2, 1)]
+
+
+def test_a_ride_that_ends_when_another_begins_does_not_overlap_it(spark):
+    at = lambda day, hour, minute=0: datetime(2024, 1, day, hour, minute)
+    rides = [(1, at(5, 10), 30), (2, at(5, 10, 30), 30), (3, at(5, 23), 120), (4, at(5, 23, 30), 2880 + 30), (5, at(6, 5), 10),
+             (6, at(8, 0), 1), (7, at(6, 9), 0), (8, None, 5), (9, at(6, 9), None)]
+    status = spark.createDataFrame([(*r, True) for r in rides] + [(10, at(5, 10), 60, False)],
+                                   "order_id int, pickup_time timestamp_ntz, duration int, delivered boolean")
+    assert rows(couriers.fleet_peak_load(status)) == [
+        (date(2024, 1, 5), 4, 2, at(5, 23, 30)), (date(2024, 1, 6), 1, 2, at(6, 0)), (date(2024, 1, 8), 1, 1, at(8, 0))]
+
+
+def test_equal_figures_get_equal_scores(spark):
+    figures = lambda values: spark.createDataFrame([(str(k), DAY, v, v) for k, v in enumerate(values)],
+                                                   "guest_id string, last_visit date, visits bigint, spend bigint")
+    scores = lambda values: [r["spend_score"] for r in loyalty.guest_segments(figures(values)).orderBy("guest_id").collect()]
+    for values in ([7], [1, 1, 1], [1, 2, 3, 4, 5], [3, 1, 1, 1, 9, 2, 2], [0, 0, 0, 0, 0, 0, 8]):
+        assert scores(values) == [1 + 5 * sum(other < v for other in values) // len(values) for v in values]
+    assert loyalty.guest_segments(figures([])).count() == 0
+
+
+def test_a_pizza_counts_once_for_a_repeated_topping(spark):
+    changes = [(1, "2,2, x", "1 ,1"), (1, "null", "3"), (2, None, ""), (4, "1", "1"), (None, "1", "")]
+    items = spark.createDataFrame([(k, 1, *c, AT, AT) for k, c in enumerate(changes)], ddl("customer_orders"))
+    got = ingredients.recipe_feedback(
+        items, spark.createDataFrame([(1, "Greek"), (2, "Plain"), (3, "New")], ddl("pizza_names")),
+        spark.createDataFrame([(1, "1, 2"), (3, "2")], ddl("pizza_recipes")),
+        spark.createDataFrame([(1, "Ham"), (2, "Feta"), (3, "Basil")], ddl("pizza_toppings")))
+    assert rows(got) == sorted([(1, "Greek", 1, "Ham", True, 2, 0, 1), (1, "Greek", 2, "Feta", True, 2, 1, 0),
+                                (1, "Greek", 3, "Basil", False, 2, 0, 1), (3, "New", 2, "Feta", True, 0, 0, 0)], key=repr)
