@@ -4,7 +4,9 @@ Each line of a file, the comment at its start with each paragraph of it, and a
 licence file as a whole, are compared with the templates, which are usual notices
 and whole licence texts: cosine of their word vectors, in which a word weighs more the fewer
 files have it.  A word that no template has weighs as much as one in a single
-file.  The most similar template counts if the cosine reaches ``least``.
+file.  The most similar template counts if the cosine reaches ``least``.  Of a
+licence file that has more than one licence text, parts as long as the text are
+compared too.  What stands "not ... under" a licence counts for nothing.
 
 A file without a notice of its own takes the licence of the nearest directory
 above it (or its own) that holds a licence file.  Directories are matched once
@@ -90,10 +92,12 @@ _PARAGRAPH = re.compile(rb"\n[^\w\n]*\n")
 _WORD_BYTES = word_bytes("[0-9A-Za-z]")
 _LINE_BYTES = np.arange(256) != ord("\n")
 _WORD = re.compile(rb"[0-9a-z\x80-\xff]+")
+# From "not released under" to the end of the sentence or of the line that has the name.
+_DENIED = re.compile(rb"\b(?:not|never|no longer)(?:[^\w.;:]+\w+){0,3}?[^\w.;:]+under\b(?:\W+(?:the|an?|any)\b)?\W*[^.\n]*", re.I)
 
 
 def _words(text: bytes) -> list[bytes]:
-    return _WORD.findall(text.lower())
+    return _WORD.findall(_DENIED.sub(b" ", text.lower()))
 
 
 def document_frequency(files: DataFrame, vocabulary: list[bytes], text: str) -> dict[bytes, int]:
@@ -125,23 +129,43 @@ class Matcher:
         self.weight = {w: math.log((files + 2) / (n + 1)) + 0.01 for w, n in frequency.items()}
         self.names = [name for name, texts in templates.items() for _ in texts]
         self.having = defaultdict(list)  # by word, the templates that have it
+        self.rarest, self.texts = set(), []
         for k, text in enumerate(t for texts in templates.values() for t in texts):
-            for word, x in self.vector(text.encode()).items():
+            words = _words(text.encode())
+            for word, x in self.vector(words).items():
                 self.having[word].append((k, x))
+            rarest = max(words, key=lambda w: (self.weight.get(w, 0), w))
+            self.rarest.add(rarest)
+            if "\n\n" in text:
+                self.texts.append((rarest, words.index(rarest), len(words)))
 
-    def vector(self, passage: bytes) -> dict[bytes, float]:
-        counts = Counter(_words(passage))
-        vector = {w: n * self.weight.get(w, self.unknown) for w, n in counts.items()}
+    def vector(self, words: list[bytes]) -> dict[bytes, float]:
+        vector = {w: n * self.weight.get(w, self.unknown) for w, n in Counter(words).items()}
         norm = math.sqrt(sum(x * x for x in vector.values())) or 1.0
         return {w: x / norm for w, x in vector.items()}
 
-    def best(self, passage: bytes) -> tuple[float, str]:
+    def best(self, words: list[bytes]) -> tuple[float, str]:
+        """The highest cosine of a template, and its name."""
         cosine = [0.0] * len(self.names)
-        for word, own in self.vector(passage).items():
+        for word, own in self.vector(words).items():
             for k, x in self.having.get(word, ()):
                 cosine[k] += own * x
         return max(zip(cosine, self.names))
 
+    def parts(self, words: list[bytes]) -> Iterator[list[bytes]]:
+        """Parts of a file that are as long as a licence text and have its rarest
+        word in the same place, one after the other."""
+        places = defaultdict(list)
+        for k, word in enumerate(words):
+            places[word].append(k)
+        for rarest, place, length in self.texts:
+            end = 0
+            for k in places.get(rarest, ()):
+                if k >= end:
+                    start = max(0, k - place)
+                    end = start + length
+                    yield words[start:end]
+
 
 def find_notices(files: DataFrame, templates: dict[str, list[str]] = TEMPLATES, least: float = LEAST_COSINE,
                  text: str = "text", path: str = "path") -> DataFrame:
@@ -153,8 +177,7 @@ def find_notices(files: DataFrame, templates: dict[str, list[str]] = TEMPLATES,
     names = [c for c in files.columns if c not in (text, "notice", "similarity")]
     license_file = re.compile(LICENSE_FILE)
     matcher = Matcher(templates, frequency, total)
-    marks = re.compile(b"|".join(sorted({max(_words(t.encode()), key=lambda w: (matcher.weight.get(w, 0), w))
-                                         for texts in templates.values() for t in texts} | {b"licen", b"redistribut", b"permission"})))
+    marks = re.compile(b"|".join(sorted(matcher.rarest | {b"licen", b"redistribut", b"permission"})))
 
     def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -163,12 +186,13 @@ def find_notices(files: DataFrame, templates: dict[str, list[str]] = TEMPLATES,
                 content = (value.as_py() or "").encode()
                 passages = []
                 if marks.search(content.lower()):
+                    content = _DENIED.sub(b" ", content)
                     passages = content.split(b"\n")
                     if comment := _COMMENT.match(content):
                         passages += [comment[0], *_PARAGRAPH.split(comment[0])]
-                    passages = [x for x in passages if marks.search(x.lower())]
+                    passages = [_words(x) for x in passages if marks.search(x.lower())]
                     if license_file.search(name.as_py() or ""):
-                        passages.append(content)
+                        passages += [_words(content), *matcher.parts(_words(content))]
                 found.append(max(map(matcher.best, passages), default=(0.0, None)))
             yield pa.RecordBatch.from_arrays(
                 [*[batch.column(n) for n in names], pa.array([n if s >= least else None for s, n in found], pa.string()),
@@ -194,7 +218,8 @@ def file_licenses(files: DataFrame, **options) -> DataFrame:
             F.concat(F.array_join(F.slice(parts, F.lit(1), n - 1), "/"), F.lit("/"))))).alias("above"))
     nearest = above.join(speaks, "above").groupBy("directory").agg(
         F.max_by("from", F.length("above")).alias("inherited"))
-    rows = found.withColumn("directory", directory).join(nearest, "directory", "left")
-    own = F.col("notice").isNotNull()
-    return rows.select(*found.columns, F.coalesce("notice", "inherited.notice").alias("license"),
-                       F.when(own, F.col("path")).otherwise(F.col("inherited.path")).alias("license_from"))
+    # Names are qualified, as ``files`` may have columns of the same names as ``nearest``.
+    own, inherited = F.col("file.notice"), F.col("nearest.inherited")
+    return found.alias("file").join(nearest.alias("nearest"), directory == F.col("nearest.directory"), "left").select(
+        "file.*", F.coalesce(own, inherited["notice"]).alias("license"),
+        F.when(own.isNotNull(), F.col("file.path")).otherwise(inherited["path"]).alias("license_from"))
