@@ -15,10 +15,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from platewise.jobs.delivery import delivery_database
-from platewise.plans import couriers, delivery_prep as prep, ingredients, loyalty, orders, pricing
+from platewise.plans import business_review, couriers, delivery_prep as prep, ingredients, loyalty, orders, pricing
 from platewise.session import source_tag
 from platewise.sources.store import drop_table, ensure_database, read_saved, save_table
-from platewise.sources.tables import DELIVERY_TABLES, LOYALTY_TABLES, read_table
+from platewise.sources.tables import DELIVERY_TABLES, LOYALTY_TABLES, Tables, read_table
 
 
 def loyalty_database(root: str) -> str:
@@ -153,3 +153,11 @@ def delivery_reports(spark: SparkSession, root: str) -> DataFrame:
         "net_profit": lambda: pricing.net_profit(base, ro),
     })
     return _counts(spark, database, ["ratings", *prepared, *reports], "report")
+
+
+def monthly_business_review(spark: SparkSession, root: str) -> DataFrame:
+    """Per business and month: sales, customers, new customers, sales a year before."""
+    t = Tables(spark, root)
+    return business_review.monthly_business_review(
+        business_review.restaurant_months(t.purchases, t.menu),
+        business_review.delivery_months(t.customer_orders, prep.latest_delivery_status(t.runner_orders), t.pizza_names))

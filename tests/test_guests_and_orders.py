@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from datetime import date, datetime, timedelta
 
-from platewise.plans import couriers, delivery_audit, delivery_prep as prep, ingredients, loyalty, orders, pricing
+from platewise.plans import business_review, couriers, delivery_audit, delivery_prep as prep, ingredients, loyalty, orders, pricing
 from platewise.sources.exports import append_exports, appended_rows
 from platewise.sources.tables import ddl
 
@@ -147,3 +147,14 @@ def test_a_pizza_counts_once_for_a_repeated_topping(spark):
         spark.createDataFrame([(1, "Ham"), (2, "Feta"), (3, "Basil")], ddl("pizza_toppings")))
     assert rows(got) == sorted([(1, "Greek", 1, "Ham", True, 2, 0, 1), (1, "Greek", 2, "Feta", True, 2, 1, 0),
                                 (1, "Greek", 3, "Basil", False, 2, 0, 1), (3, "New", 2, "Feta", True, 0, 0, 0)], key=repr)
+
+
+def test_customers_are_new_once_per_business(spark):
+    month = lambda year, m: date(year, m, 1)
+    made = lambda *months: spark.createDataFrame(list(months), "customer string, month_start date, amount bigint")
+    restaurant = made(("A", month(2023, 1), 5), ("A", month(2024, 1), 7), ("B", month(2024, 1), 0), (None, month(2024, 2), 3))
+    delivery = made(("A", month(2024, 1), 10))
+    assert rows(business_review.monthly_business_review(restaurant, delivery).select(
+        "business", "month_start", "sales", "customers", "new_customers", "sales_year_before")) == [
+        ("delivery", month(2024, 1), 10, 1, 1, None), ("restaurant", month(2023, 1), 5, 1, 1, None),
+        ("restaurant", month(2024, 1), 7, 2, 1, 5), ("restaurant", month(2024, 2), 3, 0, 0, None)]
