@@ -39,9 +39,11 @@ def values_source(spark: SparkSession, root: str) -> DataFrame:
     """Ordered pizzas per spelling of 'no change' in the extras list, from a
     literal table of the known spellings."""
     spellings = spark.createDataFrame([("",), ("null",), ("NaN",)], "spelling string")
-    items = read_table(spark, root, "customer_orders")
-    return (spellings.join(items, spellings["spelling"] == items["extras"], "left")
-            .groupBy("spelling").agg(F.count("order_id").alias("pizzas")))
+    # Most pizzas share one spelling, so they are counted before the join.
+    counts = (read_table(spark, root, "customer_orders").groupBy("extras")
+              .agg(F.count("order_id").alias("n")))
+    return (spellings.join(counts, spellings["spelling"] == counts["extras"], "left")
+            .select("spelling", F.coalesce("n", F.lit(0)).alias("pizzas")))
 
 
 def create_namespace(spark: SparkSession, root: str) -> DataFrame:
