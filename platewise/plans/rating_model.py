@@ -23,6 +23,8 @@ FEATURES = ["pickup_minutes", "travel_minutes", "distance_km", "pizzas", "change
             "order_hour"]
 # Held-out orders: those whose id is a multiple of this.
 HOLDOUT_MODULUS = 5
+# Most training rows that one partition should hold.
+PART_ROWS = 500_000
 
 
 def order_features(customer_orders: DataFrame, status: DataFrame) -> DataFrame:
@@ -49,6 +51,13 @@ def labelled_orders(features: DataFrame, accepted: DataFrame) -> DataFrame:
     return features.join(accepted.select("order_id", "rating"), "order_id")
 
 
+def in_parts(train: DataFrame) -> DataFrame:
+    """``train`` with few enough rows in each partition.  Training keeps whole
+    partitions in memory, where rows take many times their stored size."""
+    parts = -(-train.count() // PART_ROWS)
+    return train.repartition(max(parts, train.rdd.getNumPartitions())) if parts > 1 else train
+
+
 def fit(train: DataFrame, seed: int = 7, features: list[str] = FEATURES, label: str = "rating") -> PipelineModel:
     imputed = [f"{c}_filled" for c in features]
     pipeline = Pipeline(stages=[
@@ -57,7 +66,7 @@ def fit(train: DataFrame, seed: int = 7, features: list[str] = FEATURES, label:
         GBTRegressor(featuresCol="features", labelCol="label", lossType="absolute",
                      maxIter=15, maxDepth=4, stepSize=0.3, seed=seed),
     ])
-    return pipeline.fit(train.withColumn("label", F.col(label).cast("double")))
+    return pipeline.fit(in_parts(train).withColumn("label", F.col(label).cast("double")))
 
 
 def predict(model: PipelineModel, orders: DataFrame) -> DataFrame:

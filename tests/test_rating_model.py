@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import functions as F
 
 from platewise.jobs.delivery import delivery_database, rating_model
+from platewise.plans import rating_model as plan
 from platewise.sources.store import read_saved
 
 
@@ -22,3 +23,10 @@ def test_held_out_error_beats_the_median(spark, sf001):
     assert row["n"] == expected > 0
     assert 1.0 <= row["lo"] and row["hi"] <= 5.0
     assert row["model"] <= 0.95 * row["median"], (row["model"], row["median"])
+
+
+def test_training_partitions_hold_a_bounded_number_of_rows(spark, monkeypatch):
+    monkeypatch.setattr(plan, "PART_ROWS", 30)
+    parts = plan.in_parts(spark.range(0, 300, 1, 1)).groupBy(F.spark_partition_id()).count().collect()
+    assert sum(r["count"] for r in parts) == 300
+    assert max(r["count"] for r in parts) <= 60
