@@ -47,19 +47,25 @@ def parse_pickup(c: Column) -> Column:
     return F.when(c.rlike(PICKUP_PATTERN), c.try_cast("timestamp_ntz"))
 
 
+def _matched(c: Column, pattern: str) -> Column:
+    """The number in a text that matches ``pattern``, else NULL.  Casting '' instead
+    would raise and catch an error in every such row, which is slow."""
+    return F.nullif(F.regexp_extract(F.trim(c), pattern, 1), F.lit(""))
+
+
 def distance_decimal(c: Column) -> Column:
     """Distance text in km as an exact decimal; NULL for other units or junk."""
-    return F.regexp_extract(F.trim(c), DISTANCE_PATTERN, 1).try_cast(EXACT_DECIMAL)
+    return _matched(c, DISTANCE_PATTERN).try_cast(EXACT_DECIMAL)
 
 
 def parse_distance(c: Column) -> Column:
     """Distance text in km as a double; NULL for other units or junk."""
-    return F.regexp_extract(F.trim(c), DISTANCE_PATTERN, 1).try_cast("double")
+    return _matched(c, DISTANCE_PATTERN).try_cast("double")
 
 
 def parse_duration(c: Column) -> Column:
     """Duration text in whole minutes as an int; NULL for unknown units or junk."""
-    return F.regexp_extract(F.trim(c), DURATION_PATTERN, 1).try_cast("int")
+    return _matched(c, DURATION_PATTERN).try_cast("int")
 
 
 def list_pieces(c: Column) -> Column:

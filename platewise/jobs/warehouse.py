@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from platewise.jobs.delivery import delivery_database
 from platewise.plans import business_review, couriers, delivery_prep as prep, ingredients, loyalty, orders, pricing
 from platewise.session import source_tag
-from platewise.sources.store import drop_table, ensure_database, read_saved, save_table
+from platewise.sources.store import drop_table, ensure_database, keep_rows, read_saved, save_table
 from platewise.sources.tables import DELIVERY_TABLES, LOYALTY_TABLES, Tables, read_table
 
 
@@ -109,19 +109,23 @@ def delivery_reports(spark: SparkSession, root: str) -> DataFrame:
     co, ro, names, recipes, tops, runners = (raw(n) for n in (
         "customer_orders", "runner_orders", "pizza_names", "pizza_recipes", "pizza_toppings",
         "runners"))
+    # With the exact distances that the table of clean deliveries leaves out.
+    runs = keep_rows(prep.clean_runs(ro), "clean-runs")
     prepared = _write_all(database, {
         "clean_order_items": lambda: prep.clean_order_items(co),
-        "clean_deliveries": lambda: prep.clean_deliveries(ro),
+        "clean_deliveries": lambda: prep.clean_deliveries(runs),
         "explode_recipes": lambda: prep.explode_recipes(recipes, tops),
     })
     prepared += _write_all(database, {
         "number_order_items": lambda: prep.number_order_items(raw("clean_order_items"))})
+    # Other reports start from this one.
+    first = _write_all(database, {"base_revenue": lambda: pricing.base_revenue(co, ro, names)})
     numbered = raw("number_order_items")
     prepared += _write_all(database, {
         "explode_extras": lambda: prep.explode_extras(numbered),
         "explode_exclusions": lambda: prep.explode_exclusions(numbered),
     })
-    base = pricing.base_revenue(co, ro, names)
+    base = raw("base_revenue")
     reports = _write_all(database, {
         "items_ordered": lambda: orders.items_ordered(co),
         "orders_placed": lambda: orders.orders_placed(co),
@@ -136,23 +140,22 @@ def delivery_reports(spark: SparkSession, root: str) -> DataFrame:
         "volume_by_hour": lambda: orders.volume_by_hour(co),
         "volume_by_weekday": lambda: orders.volume_by_weekday(co),
         "courier_signups_by_week": lambda: couriers.courier_signups_by_week(runners),
-        "avg_pickup_minutes": lambda: couriers.avg_pickup_minutes(co, ro),
-        "prep_time_by_order_size": lambda: couriers.prep_time_by_order_size(co, ro),
-        "avg_distance_per_customer": lambda: couriers.avg_distance_per_customer(co, ro),
+        "avg_pickup_minutes": lambda: couriers.avg_pickup_minutes(co, runs),
+        "prep_time_by_order_size": lambda: couriers.prep_time_by_order_size(co, runs),
+        "avg_distance_per_customer": lambda: couriers.avg_distance_per_customer(co, runs),
         "delivery_time_spread": lambda: couriers.delivery_time_spread(ro),
-        "delivery_speed": lambda: couriers.delivery_speed(co, ro),
+        "delivery_speed": lambda: couriers.delivery_speed(co, runs),
         "courier_success_rate": lambda: couriers.courier_success_rate(ro),
         "standard_ingredients": lambda: ingredients.standard_ingredients(names, recipes, tops),
         "extra_frequency": lambda: ingredients.extra_frequency(co, tops),
         "exclusion_frequency": lambda: ingredients.exclusion_frequency(co, tops),
         "change_phrases": lambda: ingredients.change_phrases(numbered, tops),
         "order_item_labels": lambda: ingredients.order_item_labels(numbered, names, tops),
-        "base_revenue": lambda: base,
         "revenue_with_extras": lambda: pricing.revenue_with_extras(base, co, tops),
-        "delivery_report": lambda: pricing.delivery_report(co, ro, ratings),
-        "net_profit": lambda: pricing.net_profit(base, ro),
+        "delivery_report": lambda: pricing.delivery_report(co, runs, ratings),
+        "net_profit": lambda: pricing.net_profit(base, runs),
     })
-    return _counts(spark, database, ["ratings", *prepared, *reports], "report")
+    return _counts(spark, database, ["ratings", *prepared, *first, *reports], "report")
 
 
 def monthly_business_review(spark: SparkSession, root: str) -> DataFrame:

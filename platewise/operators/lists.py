@@ -37,11 +37,13 @@ def names_in_list(list_col: Column, lookup: Column) -> Column:
     the map (blanks, junk, unknown ids) are skipped; repeated ids repeat.
     """
     names = F.transform(list_pieces(list_col), lambda p: F.try_element_at(lookup, p))
-    return F.filter(names, lambda x: x.isNotNull())
+    # Most lists are empty, and need no look at the map.
+    return F.when(list_col == "", F.array().cast("array<string>")).otherwise(
+        F.filter(names, lambda x: x.isNotNull()))
 
 
 def with_list_names(df: DataFrame, lists: dict[str, str], lookup: DataFrame,
-                    max_lookup_rows: int = 100_000) -> DataFrame:
+                    max_lookup_rows: int = 100_000, sort_by: str | None = None) -> DataFrame:
     """Add, per ``list column -> output column``, the array of names of the
     pieces that match ``lookup`` (columns ``id_text``, ``name``), in list
     order, repeats kept.  The list columns must not be NULL.
@@ -50,11 +52,14 @@ def with_list_names(df: DataFrame, lists: dict[str, str], lookup: DataFrame,
     each row: ``df`` isn't shuffled.  A larger one is joined instead: the
     pieces of each distinct list are exploded with their positions, joined,
     and folded back in position order.
+
+    The result is sorted by ``sort_by``, if given.  A sort reads its rows twice, so
+    it comes before the names are looked up where no join follows.
     """
     if fits(lookup, max_lookup_rows):
         mapping = lookup.select(
             F.map_from_entries(F.collect_list(F.struct("id_text", "name")))).scalar()
-        out = df.withColumn("_lookup", mapping)
+        out = (df.orderBy(sort_by) if sort_by else df).withColumn("_lookup", mapping)
         for src, dst in lists.items():
             out = out.withColumn(dst, names_in_list(F.col(src), F.col("_lookup")))
         return out.drop("_lookup")
@@ -67,4 +72,4 @@ def with_list_names(df: DataFrame, lists: dict[str, str], lookup: DataFrame,
                .withColumn(dst, F.coalesce(F.transform("_named", lambda s: s["name"]),
                                            F.array().cast("array<string>")))
                .drop("_named"))
-    return out
+    return out.orderBy(sort_by) if sort_by else out

@@ -101,14 +101,15 @@ def delivery_speed(customer_orders: DataFrame, runner_orders: DataFrame) -> Data
     grouped = (runs.join(items, "order_id")
                .groupBy("runner_id", "order_id", "distance_exact", "duration")
                .agg(F.sum("_items").alias("count_pizza")))
+    # Speeds come after the sort, which reads its rows twice.
+    order = ["runner_id", "order_id", F.col("distance_exact").cast("double"), "duration"]
+    grouped = grouped.orderBy(*[F.asc_nulls_first(k) for k in order])
     tenths = speed_tenths(F.col("distance_exact"), F.col("duration"))
-    return (grouped.select(
+    return grouped.select(
         "runner_id", "order_id", F.col("distance_exact").cast("double").alias("distance"),
         "duration", "count_pizza",
         F.concat(F.coalesce(tenths_to_text(tenths), F.lit("")), F.lit(" km/h"))
         .alias("avg_runner_speed_for_each_delivery"))
-        .orderBy(*[F.asc_nulls_first(k) for k in ("runner_id", "order_id", "distance",
-                                                  "duration")]))
 
 
 def courier_success_rate(runner_orders: DataFrame) -> DataFrame:

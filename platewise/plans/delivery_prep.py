@@ -39,7 +39,10 @@ def clean_order_items(customer_orders: DataFrame, keep_received: bool = False) -
 
 
 def clean_runs(runner_orders: DataFrame) -> DataFrame:
-    """Typed courier records plus ``distance_exact``, the decimal distance."""
+    """Typed courier records plus ``distance_exact``, the decimal distance.  Records
+    that have it are clean already and stay as they are."""
+    if "distance_exact" in runner_orders.columns:
+        return runner_orders
     return runner_orders.select(
         "order_id", "runner_id",
         C.parse_pickup(F.col("pickup_time")).alias("pickup_time"),

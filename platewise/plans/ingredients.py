@@ -72,9 +72,10 @@ def most_removed_exclusion(customer_orders: DataFrame, pizza_toppings: DataFrame
     return _top(exclusion_frequency(customer_orders, pizza_toppings), "most_remove_exclusion")
 
 
-def _named_changes(numbered: DataFrame, pizza_toppings: DataFrame) -> DataFrame:
+def _named_changes(numbered: DataFrame, pizza_toppings: DataFrame, sort_by: str | None = None) -> DataFrame:
     lookup = topping_lookup(pizza_toppings).select("id_text", "name")
-    return with_list_names(numbered, {"exclusions": "_excluded", "extras": "_added"}, lookup)
+    return with_list_names(numbered, {"exclusions": "_excluded", "extras": "_added"}, lookup,
+                           sort_by=sort_by)
 
 
 def _phrase(prefix: str, names) -> F.Column:
@@ -99,13 +100,12 @@ def order_item_labels(numbered: DataFrame, pizza_names: DataFrame, pizza_topping
     """A label per numbered pizza of a named product:
     'name[ - Exclusion a, b][ - Extra c]', sorted by record_id."""
     named = _named_changes(numbered.join(bounded_broadcast(pizza_names), "pizza_id"),
-                           pizza_toppings)
+                           pizza_toppings, sort_by="record_id")
     info = F.concat_ws(" - ", F.col("pizza_name"),
                        _phrase(exclusion_prefix, F.col("_excluded")),
                        _phrase(EXTRA_PREFIX, F.col("_added")))
-    return (named.select("record_id", "order_id", "customer_id", "pizza_id", "order_time",
-                         info.alias("pizza_info"))
-            .orderBy("record_id"))
+    return named.select("record_id", "order_id", "customer_id", "pizza_id", "order_time",
+                        info.alias("pizza_info"))
 
 
 def kitchen_tickets(numbered: DataFrame, pizza_names: DataFrame, pizza_recipes: DataFrame,

@@ -81,8 +81,8 @@ def net_profit(base: DataFrame, runner_orders: DataFrame,
                rate: Decimal = COURIER_RATE_PER_KM) -> DataFrame:
     """Revenue, courier pay at ``rate`` per km over every recorded distance
     (rounded to 0.1), and what is left (unrounded)."""
-    total = exact_sum(exact(C.distance_decimal(F.col("distance"))))
-    km = runner_orders.agg(total.whole.alias("_whole"), total.fraction.alias("_fraction"))
+    total = exact_sum(exact(F.col("distance_exact")))
+    km = clean_runs(runner_orders).agg(total.whole.alias("_whole"), total.fraction.alias("_fraction"))
     money = base.select("money_earned").scalar()
     per_km, of = rate.as_integer_ratio()
     whole_pay = F.col("_whole").cast("decimal(30,0)") * F.lit(rate)
@@ -139,17 +139,17 @@ def delivery_report(customer_orders: DataFrame, runner_orders: DataFrame,
         F.sum(w * F.col("_cr")).alias("total_number_of_pizzas"),
         km.whole.alias("_whole"), km.fraction.alias("_fraction"),
         F.sum(w * F.col("_dn")).alias("_speeds"))
+    # Speeds come after the sort, which reads its rows twice.
+    grouped = grouped.orderBy(*[F.asc_nulls_first(k) for k in (
+        "order_id", "customer_id", "runner_id", "rating", "order_time", "pickup_time", "duration")])
     dur = F.col("duration")
     speed = tenths_to_double(tenths_half_up(Exact(F.col("_whole"), F.col("_fraction")), 60, F.col("_speeds") * dur))
-    return (grouped.select(
+    return grouped.select(
         "customer_id", "order_id", "runner_id", "rating", "order_time", "pickup_time",
         minute_boundaries(F.col("order_time"), F.col("pickup_time")).alias("time_to_delivery"),
         dur.alias("delivery_duration"),
         F.when(dur != 0, speed).alias("average_speed"),
         "total_number_of_pizzas")
-        .orderBy(*[F.asc_nulls_first(k) for k in (
-            "order_id", "customer_id", "runner_id", "rating", "order_time", "pickup_time",
-            "delivery_duration")]))
 
 
 def delivery_customer_value(customer_orders: DataFrame, status: DataFrame, ratings: DataFrame, pizza_names: DataFrame,

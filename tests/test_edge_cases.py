@@ -3,10 +3,12 @@
 from __future__ import annotations
 
 from datetime import date, datetime
+from fractions import Fraction
 
 from pyspark.sql import functions as F
 
 from platewise.functions import cleaning as C
+from platewise.functions.numeric import EXACT_DECIMAL, exact, exact_sum, tenths_half_up
 from platewise.functions.timecalc import minute_boundaries, sunday_week
 from platewise.plans import couriers, delivery_prep as prep, loyalty, orders
 from platewise.sources.tables import ddl
@@ -238,3 +240,17 @@ def test_weights_expand_to_exact_counts_across_chunks(spark):
         assert got == {"a": 2500, "b": 1024, "c": 1025, "d": 1}
     round_trip = compact(expand(df), ["k"])
     assert sorted(tuple(r) for r in round_trip.collect()) == sorted(tuple(r) for r in df.collect())
+
+
+def test_tenths_are_exact_for_small_and_large_numbers(spark):
+    texts = ["0.05", "12.345", "999.999999999999999999", "1000", "1000.000000000000000001",
+             "12345678901234567890.5", "0.000000000000000001"]
+    rows = [(text, weight) for text in texts for weight in (1, 3, 7, 999_999)]
+    df = spark.createDataFrame(rows, "text string, n bigint").withColumn("d", F.col("text").cast(EXACT_DECIMAL))
+    total = exact_sum(exact(F.col("d")), F.col("n"))
+    sums = df.groupBy("text").agg(total.whole.alias("whole"), total.fraction.alias("fraction"), F.sum("n").alias("n"))
+    for r in sums.collect():
+        assert Fraction(r.whole) + Fraction(r.fraction) == Fraction(r.text) * r.n
+        assert r.fraction < 1000
+    for r in df.select("text", "n", tenths_half_up(exact(F.col("d")), 60, F.col("n")).alias("tenths")).collect():
+        assert r.tenths == (Fraction(r.text) * 600 / r.n + Fraction(1, 2)) // 1

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from platewise.functions import cleaning
 from platewise.jobs import warehouse
 from platewise.sources.store import read_saved
 from platewise.sources.tables import DELIVERY_TABLES, read_table
@@ -24,3 +25,12 @@ def test_loyalty_reports_match_their_tables_and_rerun_identically(spark, sf0001)
     for name, count in first.items():
         assert read_saved(spark, database, name).count() == count
     assert as_dict(warehouse.loyalty_reports(spark, sf0001)) == first
+
+
+def test_delivery_reports_parse_distances_once(spark, sf0001, monkeypatch):
+    calls, parse = [], cleaning.distance_decimal
+    monkeypatch.setattr(cleaning, "distance_decimal", lambda c: calls.append(c) or parse(c))
+    counts = as_dict(warehouse.delivery_reports(spark, sf0001))
+    assert len(calls) == 1
+    assert counts["clean_deliveries"] == read_table(spark, sf0001, "runner_orders").count()
+    assert counts["base_revenue"] == counts["net_profit"] == 1
