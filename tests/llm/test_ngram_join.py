@@ -3,7 +3,9 @@
 import random
 import re
 
+import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 from platewise.llm import ngram_join
 
@@ -74,3 +76,43 @@ def test_one_document_of_each_group_stays(spark):
 def test_no_documents(spark):
     docs = spark.createDataFrame([], "doc_id long, text string")
     assert ngram_join.near_duplicates(docs).count() == 0
+
+
+def test_a_group_is_compared_in_several_tasks(spark):
+    """All sets of a group meet one centre; that must not put them into one task."""
+    words = [f"w{k}" for k in range(60)]
+    docs = spark.createDataFrame(
+        [(k, " ".join(words[:k % 60] + [f"x{k}"] + words[k % 60:])) for k in range(200)],
+        "doc_id long, text string")
+    changed = {"spark.sql.autoBroadcastJoinThreshold": "-1", "spark.sql.adaptive.enabled": "false"}
+    before = {name: spark.conf.get(name) for name in changed}
+    try:
+        for name, value in changed.items():
+            spark.conf.set(name, value)
+        table = ngram_join.set_table(docs, 3, 90, "text").select("doc_id", "text_hash", "node").cache()
+        sets = ngram_join._sets_of(table.select("node"), table, docs, 3, "text")
+        centre, *others = sorted(row.node for row in table.select("node").collect())
+        stars = spark.createDataFrame([(node, 1, centre) for node in others],
+                                      "node long, rank long, centre long")
+        compared = ngram_join._compared(stars, sets, 90)
+        tasks = compared.groupBy(F.spark_partition_id()).count().collect()
+    finally:
+        for name, value in before.items():
+            spark.conf.set(name, value)
+    assert sum(t["count"] for t in tasks) == 199
+    assert len(tasks) > 1
+
+
+def test_bucket_counts_never_overstate_differences():
+    rnd = np.random.default_rng(3)
+    pool = rnd.integers(0, 1 << 63, 3000, dtype=np.uint64)
+    sets = [np.unique(rnd.choice(pool[:most], size)) for most in (5, 300, 3000)
+            for size in (1, 2, 3, 60, 255, 256, 900)]
+    sets.append(np.arange(1000, dtype=np.uint64) << np.uint64(20))  # all in one bucket
+    counts = ngram_join.bucket_counts(np.concatenate(sets), np.cumsum([0, *map(len, sets)]))
+    for one, a in zip(sets, counts):
+        assert ngram_join.least_differences(a, a) == 0
+        for other, b in zip(sets, counts):
+            apart = len(set(one.tolist()) ^ set(other.tolist()))
+            assert ngram_join.differences(one.tobytes(), other.tobytes()) == apart
+            assert ngram_join.least_differences(a, b) <= apart
